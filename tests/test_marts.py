@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from ledgerline.operators import marts_sql as q
@@ -11,14 +13,19 @@ from tests.conftest import AS_OF
 from tests.helpers import assert_same_rows, duck
 
 
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def folder(request, data_root):
+    return os.path.join(data_root, request.param)
+
+
 @pytest.fixture(scope="module")
-def models(spark, sf_dir):
-    return Models.from_folder(spark, sf_dir, AS_OF)
+def models(spark, folder):
+    return Models.from_folder(spark, folder, AS_OF)
 
 
 @pytest.fixture(scope="module")
-def con(sf_dir):
-    return duck(sf_dir)
+def con(folder):
+    return duck(folder)
 
 
 def sql(text: str) -> str:
