@@ -35,7 +35,7 @@ def output_root(spark: SparkSession, job: str) -> str:
 
 
 # --------------------------------------------------------------- staging
-def staged_orders(spark, folder): return models(spark, folder).orders.drop("_loaded_at")
+def staged_orders(spark, folder): return models(spark, folder).orders
 def staged_customers(spark, folder): return models(spark, folder).customers
 def staged_order_items(spark, folder): return models(spark, folder).lines
 def staged_products(spark, folder): return models(spark, folder).products

@@ -33,7 +33,7 @@ def sql(text: str) -> str:
 
 
 CASES = [
-    ("stg_orders", lambda m: m.orders.drop("_loaded_at"), q.STAGED_ORDERS_SQL, ["order_id"]),
+    ("stg_orders", lambda m: m.orders, q.STAGED_ORDERS_SQL, ["order_id"]),
     ("stg_customers", lambda m: m.customers, q.STAGED_CUSTOMERS_SQL, ["customer_id"]),
     ("stg_order_items", lambda m: m.lines, q.STAGED_ORDER_ITEMS_SQL, ["order_item_id"]),
     ("stg_products", lambda m: m.products, q.STAGED_PRODUCTS_SQL, ["product_id"]),
