@@ -251,3 +251,55 @@ def approx_order_value_quantiles(spark, folder):
 def flagship(spark, folder) -> DataFrame:
     """Revenue by customer segment over the order fact: the headline report."""
     return revenue_by_dimension(spark, folder)
+
+
+# --------------------------------------------------------------- incremental & streaming
+def upsert_current_orders(spark, folder):
+    from ledgerline.plans import incremental as inc
+    target = inc.fresh_target(output_root(spark, "incremental"), "current_orders")
+    return inc.backfill_current_orders(Tables.from_folder(spark, folder)["shop_orders"], target)
+
+
+def incremental_movements_fact(spark, folder):
+    from ledgerline.plans import incremental as inc
+    t = Tables.from_folder(spark, folder)
+    target = inc.fresh_target(output_root(spark, "incremental"), "movements_fact")
+    return inc.backfill_movements_fact(t["inventory_movements"], t["products"], target)
+
+
+def incremental_orders_enriched(spark, folder):
+    from ledgerline.plans import incremental as inc
+    t = Tables.from_folder(spark, folder)
+    target = inc.fresh_target(output_root(spark, "incremental"), "orders_enriched")
+    return inc.backfill_orders_enriched(t["shop_orders"], t["order_items"], target)
+
+
+def _stream_root(spark, name):
+    from ledgerline.plans import incremental as inc
+    return inc.fresh_target(output_root(spark, "streaming"), name)
+
+
+def stream_inventory_movements(spark, folder):
+    from ledgerline.plans import incremental as inc
+    from ledgerline.streaming import jobs as sj
+    root = _stream_root(spark, "movements_fact")
+    products = Tables.from_folder(spark, folder)["products"]
+    sj.stream_movements_fact(sj.read_stream(spark, folder, "inventory_movements"), products,
+                             f"{root}/table", f"{root}/_checkpoint")
+    return inc.read_movements_fact(spark, f"{root}/table")
+
+
+def stream_stock_balance(spark, folder):
+    from ledgerline.streaming import jobs as sj
+    root = _stream_root(spark, "stock_balance")
+    sj.stream_stock_balance(sj.read_stream(spark, folder, "inventory_movements"), root, "balance",
+                            f"{root}/_checkpoint")
+    return store.read_table(spark, root, "balance")
+
+
+def stream_daily_order_revenue(spark, folder):
+    from ledgerline.streaming import jobs as sj
+    root = _stream_root(spark, "daily_order_revenue")
+    sj.stream_daily_order_revenue(sj.read_stream(spark, folder, "shop_orders"), f"{root}/state",
+                                  f"{root}/_checkpoint")
+    return store.read_table(spark, f"{root}/state", "daily").select(*sj.DAILY_COLUMNS)

@@ -49,10 +49,14 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}"
 
 
-def publish(df: DataFrame, root: str, name: str, partition_by: list[str] | None = None) -> str:
-    """Write ``df`` as a new committed version of table ``name`` and return its path."""
+def publish(df: DataFrame, root: str, name: str, partition_by: list[str] | None = None,
+            version: str | None = None) -> str:
+    """Write ``df`` as a new committed version of table ``name`` and return its path.
+
+    ``version`` overrides the generated label (labels must sort in commit order).
+    """
     base = table_path(root, name)
-    path = f"{base}/{VERSION_PREFIX}{new_version()}"
+    path = f"{base}/{VERSION_PREFIX}{version or new_version()}"
     writer = df.write.mode("errorifexists").format("parquet")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -60,6 +64,12 @@ def publish(df: DataFrame, root: str, name: str, partition_by: list[str] | None
     return path
 
 
+def latest_version(spark: SparkSession, root: str, name: str) -> str | None:
+    """Label of the newest committed version, or None."""
+    versions = _committed_versions(spark, table_path(root, name))
+    return versions[-1][len(VERSION_PREFIX):] if versions else None
+
+
 def latest_path(spark: SparkSession, root: str, name: str) -> str | None:
     versions = _committed_versions(spark, table_path(root, name))
     return f"{table_path(root, name)}/{versions[-1]}" if versions else None
