@@ -20,7 +20,7 @@ from ledgerline.operators import quality as dq
 from ledgerline.operators import staging as st
 from ledgerline.plans.models import MART_NAMES, Models
 from ledgerline.sources import store
-from ledgerline.sources.schemas import REQUIRED_REFERENCES, SOURCES, key_column
+from ledgerline.sources.schemas import RAW_SCHEMAS, REQUIRED_REFERENCES, SOURCES, key_column
 from ledgerline.sources.tables import Tables, read_source
 
 
@@ -44,52 +44,69 @@ def rejection_reason(source: str):
     return reason
 
 
+LOAD_STATUS = "load_status"
+ACCEPTED, REJECTED = "accepted", "rejected"
+
+
 def load_raw_sources(spark: SparkSession, folder: str, out_root: str, fmt: str = "parquet") -> DataFrame:
-    """Read each source with its declared schema, write accepted rows and a quarantine table.
+    """Read each source with its declared schema and write it once, split into accepted and rejected rows.
 
     A schema mismatch raises ``SchemaMismatch`` before anything is written.
-    Accepted rows are written unchanged, repeats included, one raw table per
-    source; rejected rows go to ``raw_quarantine`` with source, reason and the
-    row as JSON.
+    Each source is scanned and written in a single pass as table
+    ``raw_<source>`` partitioned by ``load_status``: the ``accepted`` partition
+    is the raw table (rows unchanged, repeats included), the ``rejected``
+    partition is that source's quarantine with its ``reject_reason``.
+    ``raw_quarantine`` reads all rejected rows across sources.
     """
     frames = {name: read_source(spark, folder, name, fmt) for name in SOURCES}
-    rejected = []
     for name, df in frames.items():
-        marked = df.withColumn("_reason", rejection_reason(name))
-        store.publish(marked.where(F.col("_reason").isNull()).drop("_reason"), out_root, f"raw_{name}")
-        rejected.append(
-            marked.where(F.col("_reason").isNotNull()).select(
+        reason = rejection_reason(name)
+        marked = df.select(
+            "*",
+            reason.alias("reject_reason"),
+            F.when(reason.isNull(), ACCEPTED).otherwise(REJECTED).alias(LOAD_STATUS),
+        )
+        store.publish(marked, out_root, f"raw_{name}", partition_by=[LOAD_STATUS])
+    return raw_load_summary(spark, out_root)
+
+
+def read_raw(spark: SparkSession, out_root: str, name: str) -> DataFrame:
+    """Accepted rows of a loaded source, with its declared columns (partition-pruned read)."""
+    table = store.read_table(spark, out_root, f"raw_{name}")
+    return table.where(F.col(LOAD_STATUS) == ACCEPTED).select(*RAW_SCHEMAS[name].fieldNames())
+
+
+def raw_quarantine(spark: SparkSession, out_root: str) -> DataFrame:
+    """All rejected rows across sources: source, reason and the row as JSON."""
+    parts = []
+    for name in SOURCES:
+        table = store.read_table(spark, out_root, f"raw_{name}")
+        parts.append(
+            table.where(F.col(LOAD_STATUS) == REJECTED).select(
                 F.lit(name).alias("source"),
-                F.col("_reason").alias("reason"),
-                F.to_json(F.struct(*df.columns)).alias("row_json"),
+                F.col("reject_reason").alias("reason"),
+                F.to_json(F.struct(*RAW_SCHEMAS[name].fieldNames())).alias("row_json"),
             )
         )
-    store.publish(_union(rejected), out_root, "raw_quarantine")
-    return raw_load_summary(spark, out_root)
+    return _union(parts)
 
 
 def raw_load_summary(spark: SparkSession, out_root: str) -> DataFrame:
-    quarantine = store.read_table(spark, out_root, "raw_quarantine")
-    rejected = quarantine.groupBy("source").agg(F.count(F.lit(1)).alias("rows_rejected"))
-    loaded = _union([
+    accepted = F.col(LOAD_STATUS) == ACCEPTED
+    return _union([
         store.read_table(spark, out_root, f"raw_{name}").agg(
-            F.count(F.lit(1)).alias("rows_loaded"), F.countDistinct(key_column(name)).alias("distinct_keys")
-        ).select(F.lit(name).alias("source"), "rows_loaded", "distinct_keys")
+            F.count(F.lit(1)).alias("rows_read"),
+            F.count(F.when(accepted, F.lit(1))).alias("rows_loaded"),
+            F.count(F.when(~accepted, F.lit(1))).alias("rows_rejected"),
+            F.countDistinct(F.when(accepted, F.col(key_column(name)))).alias("distinct_keys"),
+        ).select(F.lit(name).alias("source"), "rows_read", "rows_loaded", "rows_rejected", "distinct_keys")
         for name in SOURCES
     ])
-    zero = F.lit(0).cast("bigint")
-    return loaded.join(rejected, "source", "left").select(
-        "source",
-        (F.col("rows_loaded") + F.coalesce("rows_rejected", zero)).alias("rows_read"),
-        "rows_loaded",
-        F.coalesce("rows_rejected", zero).alias("rows_rejected"),
-        "distinct_keys",
-    )
 
 
 def raw_tables(spark: SparkSession, out_root: str) -> Tables:
     """The loaded raw tables as a ``Tables`` mapping (newest committed versions)."""
-    return Tables(spark, {name: store.read_table(spark, out_root, f"raw_{name}") for name in SOURCES})
+    return Tables(spark, {name: read_raw(spark, out_root, name) for name in SOURCES})
 
 
 # ---------------------------------------------------------------- staging
