@@ -422,12 +422,20 @@ def revenue_per_customer(fct: DataFrame, customer_dim: DataFrame) -> DataFrame:
 
 # -------------------------------------------------------------- approximate
 
-def approx_distinct_customers_by_month(fct: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct purchasing customers per order month."""
+def approx_distinct_customers_by_month(fct: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """HyperLogLog sketch estimate of distinct purchasing customers per order month.
+
+    Uses the DataSketches HLL aggregate: a fixed-size (2^lg_config_k registers)
+    mergeable sketch per group, built map-side and merged after the shuffle.
+    While a group is small the sketch keeps exact coupons, so small counts come
+    out exact; at lg_config_k=14 the relative standard error above that is
+    about 0.8%.
+    """
+    sketch = F.hll_sketch_agg("customer_id", lg_config_k)
     return (
         fct.where(revenue_order())
         .groupBy("order_month")
-        .agg(F.approx_count_distinct("customer_id", rsd).alias("approx_customers"))
+        .agg(F.hll_sketch_estimate(sketch).cast("bigint").alias("approx_customers"))
     )
 
 
