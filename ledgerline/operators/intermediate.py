@@ -660,8 +660,11 @@ def product_true_margin(products: DataFrame, revenue: DataFrame, runs: DataFrame
     out = out.withColumn(
         "true_margin_rate", F.when((asp > 0) & (tl > 0), F.round((asp - tl) / asp, 4))
     )
+    catalog = F.col("catalog_cost")
+    cost_variance = F.when(catalog > 0, ratio(F.col("true_landed_cost") - catalog.cast("double"), catalog, 4))
     return out.select(
         "*",
+        cost_variance.alias("cost_variance_pct"),
         F.round(F.col("catalog_margin_rate") - F.col("true_margin_rate"), 4).alias("margin_gap"),
         margin_health(F.col("true_margin_rate")).alias("margin_health"),
         flag(F.col("true_margin_rate") < 0.20).alias("margin_risk_flag"),

@@ -188,54 +188,85 @@ def dim_products(revenue: DataFrame, with_extras: bool = False) -> DataFrame:
     return _finish(df, DIM_PRODUCTS_COLUMNS, extras, with_extras)
 
 
-def dim_suppliers(perf: DataFrame, with_extras: bool = False) -> DataFrame:
+def supplier_flag_columns() -> list:
     tier = F.col("performance_tier")
-    extras = [
-        surrogate_key("supplier_id").alias("supplier_sk"),
-        "supplier_name",
+    return [
         flag(tier.isin("gold", "silver")).alias("is_high_performing"),
         flag(tier == "probation").alias("is_at_risk"),
         flag(F.col("avg_days_late") > 5).alias("is_chronically_late"),
     ]
+
+
+def dim_suppliers(perf: DataFrame, with_extras: bool = False) -> DataFrame:
+    extras = [surrogate_key("supplier_id").alias("supplier_sk"), "supplier_name", *supplier_flag_columns()]
     return _finish(perf, DIM_SUPPLIERS_COLUMNS, extras, with_extras)
 
 
-def dim_manufacturers(perf: DataFrame, with_extras: bool = False) -> DataFrame:
-    extras = [
-        surrogate_key("manufacturer_id").alias("manufacturer_sk"),
-        "manufacturer_name",
+def supplier_risk_flags(perf: DataFrame) -> DataFrame:
+    """Scorecard flags per supplier: high performing (gold/silver), at risk (probation), chronically late."""
+    return perf.select("supplier_id", "supplier_name", "performance_tier", "supplier_score", "avg_days_late",
+                       *supplier_flag_columns())
+
+
+def manufacturer_flag_columns() -> list:
+    return [
         flag(F.col("manufacturer_tier").isin("tier_1", "tier_2")).alias("is_preferred_manufacturer"),
         flag(F.col("actual_defect_rate") > F.col("defect_rate") * 1.5).alias("has_elevated_defects"),
         flag(F.col("yield_variance") < -0.05).alias("has_yield_shortfall"),
     ]
+
+
+def dim_manufacturers(perf: DataFrame, with_extras: bool = False) -> DataFrame:
+    extras = [surrogate_key("manufacturer_id").alias("manufacturer_sk"), "manufacturer_name",
+              *manufacturer_flag_columns()]
     return _finish(perf, DIM_MANUFACTURERS_COLUMNS, extras, with_extras)
 
 
-def fct_true_margin(margin: DataFrame, with_extras: bool = False) -> DataFrame:
-    extras = [
-        surrogate_key("product_id").alias("product_sk"),
-        "product_name",
-        flag(
-            (F.col("catalog_cost") > 0)
-            & ((F.col("true_landed_cost") - F.col("catalog_cost")) / F.col("catalog_cost") > 0.10)
-        ).alias("has_significant_cost_overrun"),
+def manufacturer_risk_flags(perf: DataFrame) -> DataFrame:
+    """Preferred (tier 1/2), elevated defects (over 1.5x quoted) and yield shortfall (over 5 points) per manufacturer."""
+    return perf.select("manufacturer_id", "manufacturer_name", "manufacturer_tier", "actual_defect_rate",
+                       "yield_variance", *manufacturer_flag_columns())
+
+
+def margin_flag_columns() -> list:
+    return [
+        flag(F.col("cost_variance_pct") > 0.10).alias("has_significant_cost_overrun"),
         flag(F.col("margin_gap") > 0.05).alias("catalog_overstates_margin"),
     ]
+
+
+def fct_true_margin(margin: DataFrame, with_extras: bool = False) -> DataFrame:
+    extras = [surrogate_key("product_id").alias("product_sk"), "product_name", "cost_variance_pct",
+              *margin_flag_columns()]
     return _finish(margin, FCT_TRUE_MARGIN_COLUMNS, extras, with_extras)
 
 
-def fct_inventory_health(health: DataFrame, with_extras: bool = False) -> DataFrame:
+def true_margin_flags(margin: DataFrame) -> DataFrame:
+    """Products whose landed cost overruns catalog cost by over 10%, or whose catalog margin overstates the true one."""
+    return margin.select("product_id", "product_name", "true_landed_cost", "catalog_cost", "cost_variance_pct",
+                         "margin_gap", *margin_flag_columns())
+
+
+def inventory_flag_columns() -> list:
     status = F.col("stock_health_status")
-    extras = [
-        surrogate_key("product_id").alias("product_sk"),
+    return [
         (F.col("current_stock_on_hand") + F.col("pending_units_in_production")).alias("total_available_stock"),
         flag(status == "stockout").alias("is_stockout"),
         flag(status == "critical").alias("is_critical"),
         flag(status == "overstock").alias("is_overstock"),
     ]
+
+
+def fct_inventory_health(health: DataFrame, with_extras: bool = False) -> DataFrame:
+    extras = [surrogate_key("product_id").alias("product_sk"), *inventory_flag_columns()]
     return _finish(health, FCT_INVENTORY_HEALTH_COLUMNS, extras, with_extras)
 
 
+def inventory_alert_flags(health: DataFrame) -> DataFrame:
+    """Stock available including pending production, and stockout / critical / overstock flags per product."""
+    return health.select("product_id", "stock_health_status", "needs_immediate_reorder", *inventory_flag_columns())
+
+
 def inventory_movement_facts(movements: DataFrame, products: DataFrame) -> DataFrame:
     """Movement rows (already one per movement_id) enriched with calendar, direction and value.
 

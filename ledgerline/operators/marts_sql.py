@@ -361,7 +361,7 @@ logistics AS (
   WHERE r.status = 'completed' GROUP BY r.product_id
 ),
 margin_base AS (
-  SELECT p.product_id, d.avg_selling_price, CAST(p.cost AS DECIMAL(18,2)) AS catalog_cost,
+  SELECT p.product_id, p.product_name, d.avg_selling_price, CAST(p.cost AS DECIMAL(18,2)) AS catalog_cost,
          CAST(p.price AS DECIMAL(18,2)) AS list_price,
          ma.material_cost_per_unit, l.avg_labor_cost_per_unit, lg.logistics_cost_per_unit,
          coalesce(ma.material_cost_per_unit, 0) + coalesce(l.avg_labor_cost_per_unit, 0)
@@ -383,9 +383,11 @@ margin_rates AS (
   FROM margin_base
 ),
 fct_true_margin AS (
-  SELECT product_id, avg_selling_price, catalog_cost, material_cost_per_unit, avg_labor_cost_per_unit,
+  SELECT product_id, product_name, avg_selling_price, catalog_cost, material_cost_per_unit, avg_labor_cost_per_unit,
          logistics_cost_per_unit, true_landed_cost, has_true_cost_data, catalog_margin_rate, true_margin_rate,
          round(catalog_margin_rate - true_margin_rate, 4) AS margin_gap,
+         CASE WHEN catalog_cost > 0 THEN round((true_landed_cost - catalog_cost) / catalog_cost, 4) END
+           AS cost_variance_pct,
          CASE WHEN true_margin_rate IS NULL THEN 'unknown' WHEN true_margin_rate < 0 THEN 'negative'
               WHEN true_margin_rate < 0.10 THEN 'critical' WHEN true_margin_rate < 0.20 THEN 'at_risk'
               WHEN true_margin_rate < 0.35 THEN 'acceptable' WHEN true_margin_rate < 0.50 THEN 'good'
@@ -440,7 +442,34 @@ MANUFACTURER_EFFICIENCY_SCORE_SQL = with_ctes(
     STAGED_RUNS, MANUFACTURER_PERFORMANCE, "SELECT * FROM manufacturer_efficiency_score"
 )
 TRUE_MARGIN_CTES = DIM_PRODUCTS_CTES + [STAGED_RUNS]
-FCT_TRUE_MARGIN_SQL = with_ctes(*TRUE_MARGIN_CTES, true_margin_ctes("reference"), "SELECT * FROM fct_true_margin")
-FCT_TRUE_MARGIN_RUN_GRAIN_SQL = with_ctes(
-    *TRUE_MARGIN_CTES, true_margin_ctes("run"), "SELECT * FROM fct_true_margin"
+TRUE_MARGIN_COLUMNS_SQL = (
+    "SELECT product_id, avg_selling_price, catalog_cost, material_cost_per_unit, avg_labor_cost_per_unit, "
+    "logistics_cost_per_unit, true_landed_cost, has_true_cost_data, catalog_margin_rate, true_margin_rate, "
+    "margin_gap, margin_health, margin_risk_flag FROM fct_true_margin"
 )
+FCT_TRUE_MARGIN_SQL = with_ctes(*TRUE_MARGIN_CTES, true_margin_ctes("reference"), TRUE_MARGIN_COLUMNS_SQL)
+FCT_TRUE_MARGIN_RUN_GRAIN_SQL = with_ctes(*TRUE_MARGIN_CTES, true_margin_ctes("run"), TRUE_MARGIN_COLUMNS_SQL)
+TRUE_MARGIN_FLAGS_SQL = with_ctes(*TRUE_MARGIN_CTES, true_margin_ctes("reference"), """
+SELECT product_id, product_name, true_landed_cost, catalog_cost, cost_variance_pct, margin_gap,
+       CASE WHEN cost_variance_pct > 0.10 THEN 1 ELSE 0 END AS has_significant_cost_overrun,
+       CASE WHEN margin_gap > 0.05 THEN 1 ELSE 0 END AS catalog_overstates_margin
+FROM fct_true_margin""")
+SUPPLIER_RISK_FLAGS_SQL = with_ctes(SUPPLIER_PERFORMANCE, """
+SELECT d.supplier_id, s.supplier_name, d.performance_tier, d.supplier_score, d.avg_days_late,
+       CASE WHEN d.performance_tier IN ('gold', 'silver') THEN 1 ELSE 0 END AS is_high_performing,
+       CASE WHEN d.performance_tier = 'probation' THEN 1 ELSE 0 END AS is_at_risk,
+       CASE WHEN d.avg_days_late > 5 THEN 1 ELSE 0 END AS is_chronically_late
+FROM dim_suppliers d JOIN suppliers s ON d.supplier_id = s.supplier_id""")
+MANUFACTURER_RISK_FLAGS_SQL = with_ctes(STAGED_RUNS, MANUFACTURER_PERFORMANCE, """
+SELECT d.manufacturer_id, m.manufacturer_name, d.manufacturer_tier, d.actual_defect_rate, d.yield_variance,
+       CASE WHEN d.manufacturer_tier IN ('tier_1', 'tier_2') THEN 1 ELSE 0 END AS is_preferred_manufacturer,
+       CASE WHEN d.actual_defect_rate > m.defect_rate * 1.5 THEN 1 ELSE 0 END AS has_elevated_defects,
+       CASE WHEN d.yield_variance < -0.05 THEN 1 ELSE 0 END AS has_yield_shortfall
+FROM dim_manufacturers d JOIN manufacturers m ON d.manufacturer_id = m.manufacturer_id""")
+INVENTORY_ALERT_FLAGS_SQL = with_ctes(*INVENTORY_CTES, """
+SELECT product_id, stock_health_status, needs_immediate_reorder,
+       current_stock_on_hand + pending_units_in_production AS total_available_stock,
+       CASE WHEN stock_health_status = 'stockout' THEN 1 ELSE 0 END AS is_stockout,
+       CASE WHEN stock_health_status = 'critical' THEN 1 ELSE 0 END AS is_critical,
+       CASE WHEN stock_health_status = 'overstock' THEN 1 ELSE 0 END AS is_overstock
+FROM fct_inventory_health""")

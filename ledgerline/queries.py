@@ -63,6 +63,26 @@ def fct_inventory_health(spark, folder): return models(spark, folder).fct_invent
 def fct_inventory_movements(spark, folder): return models(spark, folder).fct_inventory_movements()
 
 
+def supplier_risk_flags(spark, folder):
+    from ledgerline.operators.marts import supplier_risk_flags as flags
+    return flags(models(spark, folder).supplier_performance)
+
+
+def manufacturer_risk_flags(spark, folder):
+    from ledgerline.operators.marts import manufacturer_risk_flags as flags
+    return flags(models(spark, folder).manufacturer_performance)
+
+
+def true_margin_flags(spark, folder):
+    from ledgerline.operators.marts import true_margin_flags as flags
+    return flags(models(spark, folder).true_margin())
+
+
+def inventory_alert_flags(spark, folder):
+    from ledgerline.operators.marts import inventory_alert_flags as flags
+    return flags(models(spark, folder).inventory_health)
+
+
 def manufacturer_efficiency_score(spark, folder):
     from ledgerline.operators.intermediate import efficiency_score
     return efficiency_score(models(spark, folder).manufacturer_performance)
