@@ -181,6 +181,12 @@ def product_dimension(revenue: DataFrame) -> DataFrame:
     )
 
 
+def product_list_margins(product_dim: DataFrame) -> DataFrame:
+    """Catalog margin per product in currency and as a rate, with stock and availability flags."""
+    return product_dim.select("product_id", "list_price", "cost", "list_margin_dollars", "list_margin_rate",
+                              "is_in_stock", "is_available")
+
+
 def dim_products(revenue: DataFrame, with_extras: bool = False) -> DataFrame:
     df = product_dimension(revenue)
     extras = [surrogate_key("product_id").alias("product_sk"), "product_name", "subcategory",

@@ -473,3 +473,7 @@ SELECT product_id, stock_health_status, needs_immediate_reorder,
        CASE WHEN stock_health_status = 'critical' THEN 1 ELSE 0 END AS is_critical,
        CASE WHEN stock_health_status = 'overstock' THEN 1 ELSE 0 END AS is_overstock
 FROM fct_inventory_health""")
+PRODUCT_LIST_MARGINS_SQL = with_ctes(*DIM_PRODUCTS_CTES, """
+SELECT product_id, list_price, cost, CAST(round(list_price - cost, 2) AS DECIMAL(18,2)) AS list_margin_dollars,
+       list_margin_rate, is_in_stock, is_available
+FROM dim_products""")

@@ -63,6 +63,11 @@ def fct_inventory_health(spark, folder): return models(spark, folder).fct_invent
 def fct_inventory_movements(spark, folder): return models(spark, folder).fct_inventory_movements()
 
 
+def product_list_margins(spark, folder):
+    from ledgerline.operators.marts import product_list_margins as margins
+    return margins(models(spark, folder).product_dimension)
+
+
 def supplier_risk_flags(spark, folder):
     from ledgerline.operators.marts import supplier_risk_flags as flags
     return flags(models(spark, folder).supplier_performance)
