@@ -590,22 +590,51 @@ def labor_cost_per_unit(runs: DataFrame) -> DataFrame:
 LOGISTICS_SHARE = 0.08  # freight estimate: 8% of the material's average purchase price
 
 
-def logistics_cost_per_unit(runs: DataFrame, inputs: DataFrame, purchase_orders: DataFrame,
-                            po_items: DataFrame) -> DataFrame:
+def material_purchase_price(purchase_orders: DataFrame, po_items: DataFrame) -> DataFrame:
+    """Mean unit price per material over lines of received or partially received purchase orders."""
     delivered = purchase_orders.where(F.col("status").isin(*DELIVERED_PO_STATUSES)).select("purchase_order_id")
-    price = (
+    return (
         po_items.join(delivered, "purchase_order_id", "inner")
         .groupBy("material_id")
         .agg(F.avg(F.col("unit_price").cast("double")).alias("avg_purchase_price"))
     )
+
+
+def logistics_cost_per_unit(runs: DataFrame, inputs: DataFrame, purchase_orders: DataFrame,
+                            po_items: DataFrame) -> DataFrame:
     return (
         completed_run_inputs(runs, inputs)
-        .join(price, "material_id", "left")
+        .join(material_purchase_price(purchase_orders, po_items), "material_id", "left")
         .groupBy("product_id")
         .agg(F.avg(F.col("avg_purchase_price") * LOGISTICS_SHARE).alias("logistics_cost_per_unit"))
     )
 
 
+def input_line_costs(runs: DataFrame, inputs: DataFrame, purchase_orders: DataFrame,
+                     po_items: DataFrame) -> DataFrame:
+    """Material cost per unit (reference grain) and logistics per product in one pass.
+
+    Both are aggregates over the same completed-run input lines, so one join
+    and one shuffle by product serve them.
+    """
+    qty = F.coalesce("actual_quantity", F.lit(0))
+    agg = (
+        completed_run_inputs(runs, inputs)
+        .join(material_purchase_price(purchase_orders, po_items), "material_id", "left")
+        .groupBy("product_id")
+        .agg(
+            F.sum("total_material_cost").alias("material_cost"),
+            F.sum(qty).cast("bigint").alias("units"),
+            F.avg(F.col("avg_purchase_price") * LOGISTICS_SHARE).alias("logistics_cost_per_unit"),
+        )
+    )
+    return agg.select(
+        "product_id",
+        F.when(F.col("units") > 0, ratio("material_cost", "units", 4)).alias("material_cost_per_unit"),
+        "logistics_cost_per_unit",
+    )
+
+
 def margin_health(true_margin: Column) -> Column:
     return (
         F.when(true_margin.isNull(), "unknown")
@@ -625,15 +654,18 @@ def product_true_margin(products: DataFrame, revenue: DataFrame, runs: DataFrame
 
     ``revenue`` is the output of :func:`product_revenue` (for the selling price).
     """
-    material = material_cost_per_unit(runs, inputs, grain)
+    if grain == "reference":
+        line_costs = input_line_costs(runs, inputs, purchase_orders, po_items)
+    else:
+        line_costs = material_cost_per_unit(runs, inputs, grain).join(
+            logistics_cost_per_unit(runs, inputs, purchase_orders, po_items), "product_id", "full"
+        )
     labor = labor_cost_per_unit(runs)
-    logistics = logistics_cost_per_unit(runs, inputs, purchase_orders, po_items)
     base = (
         products.select("product_id", "product_name", "category", "list_price", "cost")
         .join(revenue.select("product_id", "avg_selling_price"), "product_id", "left")
-        .join(material, "product_id", "left")
+        .join(line_costs, "product_id", "left")
         .join(labor, "product_id", "left")
-        .join(logistics, "product_id", "left")
     )
     landed = (
         F.coalesce("material_cost_per_unit", F.lit(0.0))

@@ -168,13 +168,13 @@ def read_marts(spark: SparkSession, out_root: str) -> dict[str, DataFrame]:
 def run_data_tests(models: Models) -> DataFrame:
     """Failing-row counts of the four singular tests and the mart key tests (20 rows)."""
     tables = models.tables
-    fct = models.fct_orders()
+    enriched = models.orders_enriched
     results = [
         dq.count_test("orphan_order_items", dq.orphan_order_items(tables["order_items"], tables["shop_orders"])),
         dq.count_test("orders_without_items", dq.orders_without_items(models.orders, tables["order_items"])),
         dq.count_test("revenue_customers_without_orders",
-                      dq.revenue_customers_without_orders(models.customer_history, fct)),
-        dq.count_test("revenue_reconciles", dq.revenue_reconciles(fct, models.dim_customers())),
+                      dq.revenue_customers_without_orders(models.customer_history, enriched)),
+        dq.count_test("revenue_reconciles", dq.revenue_reconciles(enriched, models.customer_history)),
     ]
     for name, (_, key) in mt.MART_COLUMNS.items():
         results.append(dq.key_test_counts(name, models.mart(name).select(key), key))

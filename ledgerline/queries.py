@@ -34,6 +34,10 @@ def output_root(spark: SparkSession, job: str) -> str:
     return f"{store.work_root(spark)}/ledgerline/{job}"
 
 
+# Queries over the order fact that use no customer column read the enriched
+# orders instead: the fact is exactly those rows plus customer attributes, and
+# skipping the customer join saves a shuffle of every order.
+
 # --------------------------------------------------------------- staging
 def staged_orders(spark, folder): return models(spark, folder).orders
 def staged_customers(spark, folder): return models(spark, folder).customers
@@ -106,12 +110,12 @@ def orders_without_items(spark, folder):
 
 def revenue_customers_without_orders(spark, folder):
     m = models(spark, folder)
-    return dq.revenue_customers_without_orders(m.customer_history, m.fct_orders())
+    return dq.revenue_customers_without_orders(m.customer_history, m.orders_enriched)
 
 
 def revenue_reconciles(spark, folder):
     m = models(spark, folder)
-    return dq.revenue_reconciles(m.fct_orders(), m.dim_customers())
+    return dq.revenue_reconciles(m.orders_enriched, m.customer_history)
 
 
 def duplicate_keys(spark, folder): return dq.duplicate_keys(Tables.from_folder(spark, folder))
@@ -146,7 +150,7 @@ def mart_contract_check(spark, folder):
 
 # --------------------------------------------------------------- read API
 def orders_list(spark, folder): return reads.orders_list(models(spark, folder).fct_orders())
-def order_summary(spark, folder): return reads.order_summary(models(spark, folder).fct_orders())
+def order_summary(spark, folder): return reads.order_summary(models(spark, folder).orders_enriched)
 
 
 def revenue_by_dimension(spark, folder):
@@ -182,7 +186,7 @@ def lenient_product_dim(spark, folder):
 
 
 # --------------------------------------------------------------- reports
-def revenue_by_month(spark, folder): return reports.revenue_by_month(models(spark, folder).fct_orders())
+def revenue_by_month(spark, folder): return reports.revenue_by_month(models(spark, folder).orders_enriched)
 
 
 def revenue_by_month_segment_channel(spark, folder):
@@ -194,10 +198,10 @@ def latest_orders(spark, folder): return reports.latest_orders(models(spark, fol
 
 def kpi_cards(spark, folder):
     m = models(spark, folder)
-    return reports.kpi_cards(m.fct_orders(), m.dim_customers())
+    return reports.kpi_cards(m.orders_enriched, m.customer_history)
 
 
-def revenue_by_fiscal_quarter(spark, folder): return reports.revenue_by_fiscal_quarter(models(spark, folder).fct_orders())
+def revenue_by_fiscal_quarter(spark, folder): return reports.revenue_by_fiscal_quarter(models(spark, folder).orders_enriched)
 
 
 def new_customers_since(spark, folder):
@@ -226,7 +230,7 @@ def semantic_product_measures(spark, folder):
     return metrics.semantic_product_measures(models(spark, folder).product_dimension, "category")
 
 
-def order_domain_kpis(spark, folder): return metrics.order_domain_kpis(models(spark, folder).fct_orders())
+def order_domain_kpis(spark, folder): return metrics.order_domain_kpis(models(spark, folder).orders_enriched)
 def customer_domain_kpis(spark, folder): return metrics.customer_domain_kpis(models(spark, folder).customer_dimension)
 def product_domain_kpis(spark, folder): return metrics.product_domain_kpis(models(spark, folder).product_dimension)
 
@@ -243,10 +247,10 @@ def production_domain_kpis(spark, folder):
 
 def inventory_domain_kpis(spark, folder): return metrics.inventory_domain_kpis(models(spark, folder).inventory_health)
 def margin_domain_kpis(spark, folder): return metrics.margin_domain_kpis(models(spark, folder).fct_true_margin())
-def order_measures_by_month(spark, folder): return metrics.order_measures_by_month(models(spark, folder).fct_orders())
-def revenue_month_over_month(spark, folder): return metrics.revenue_month_over_month(models(spark, folder).fct_orders())
-def revenue_year_over_year(spark, folder): return metrics.revenue_year_over_year(models(spark, folder).fct_orders())
-def revenue_ytd(spark, folder): return metrics.revenue_ytd(models(spark, folder).fct_orders())
+def order_measures_by_month(spark, folder): return metrics.order_measures_by_month(models(spark, folder).orders_enriched)
+def revenue_month_over_month(spark, folder): return metrics.revenue_month_over_month(models(spark, folder).orders_enriched)
+def revenue_year_over_year(spark, folder): return metrics.revenue_year_over_year(models(spark, folder).orders_enriched)
+def revenue_ytd(spark, folder): return metrics.revenue_ytd(models(spark, folder).orders_enriched)
 
 
 def revenue_running_total(spark, folder):
@@ -266,11 +270,11 @@ def revenue_per_customer(spark, folder):
 
 
 def approx_distinct_customers_by_month(spark, folder):
-    return metrics.approx_distinct_customers_by_month(models(spark, folder).fct_orders())
+    return metrics.approx_distinct_customers_by_month(models(spark, folder).orders_enriched)
 
 
 def approx_order_value_quantiles(spark, folder):
-    return metrics.approx_order_value_quantiles(models(spark, folder).fct_orders())
+    return metrics.approx_order_value_quantiles(models(spark, folder).orders_enriched)
 
 
 def flagship(spark, folder) -> DataFrame:
