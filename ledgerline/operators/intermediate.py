@@ -157,15 +157,21 @@ def order_history_by_customer(enriched: DataFrame) -> DataFrame:
 
 def customer_order_history(customers: DataFrame, enriched: DataFrame,
                            as_of: dt.date | str | None = None) -> DataFrame:
-    """One row per customer (with or without orders) with counts, value, recency and segment."""
+    """One row per customer (with or without orders) with counts, value, recency and segment.
+
+    The customer's own columns are carried along, so the order fact and the
+    customer dimension take attributes and history from this one join.
+    """
     day = date_lit(as_of_date(as_of))
     history = order_history_by_customer(enriched)
     zero = F.lit(0).cast("bigint")
-    joined = customers.select("customer_id").join(history, "customer_id", "left")
+    joined = customers.join(history, "customer_id", "left")
     revenue_orders = F.coalesce(F.col("revenue_orders"), zero)
     days = F.datediff(day, F.col("most_recent_order_date"))
+    attributes = [c for c in customers.columns if c != "customer_id"]
     return joined.select(
         "customer_id",
+        *attributes,
         F.coalesce("total_orders", zero).alias("total_orders"),
         revenue_orders.alias("revenue_orders"),
         F.coalesce("cancelled_orders", zero).alias("cancelled_orders"),

@@ -92,9 +92,13 @@ def _finish(df: DataFrame, columns: list[str], extras: list, with_extras: bool)
     return df.select(*columns, *extras) if with_extras else df.select(*columns)
 
 
-def customer_attributes(customers: DataFrame, history: DataFrame) -> DataFrame:
-    """Customer columns denormalised onto orders: name, location, channel, segment."""
-    return customers.join(history.select("customer_id", "customer_segment"), "customer_id", "left").select(
+def customer_attributes(history: DataFrame) -> DataFrame:
+    """Customer columns denormalised onto orders: name, location, channel, segment.
+
+    ``history`` is the customer order history, which carries the staged
+    customer columns.
+    """
+    return history.select(
         "customer_id",
         F.col("first_name").alias("customer_first_name"),
         F.col("last_name").alias("customer_last_name"),
@@ -106,21 +110,20 @@ def customer_attributes(customers: DataFrame, history: DataFrame) -> DataFrame:
     )
 
 
-def fct_orders(enriched: DataFrame, customers: DataFrame, history: DataFrame,
-               with_extras: bool = False) -> DataFrame:
+def fct_orders(enriched: DataFrame, history: DataFrame, with_extras: bool = False) -> DataFrame:
     """Order fact: every current order once, with its customer's attributes (null if unknown).
 
     The join is on customer_id, whose distribution is skewed (one account holds
     about 2% of orders, and orders without a customer share the null key); AQE's
     skew-join handling splits the oversized partitions of the order side.
     """
-    df = enriched.join(customer_attributes(customers, history), "customer_id", "left")
+    df = enriched.join(customer_attributes(history), "customer_id", "left")
     extras = [surrogate_key("order_id").alias("order_sk")]
     return _finish(df, FCT_ORDERS_COLUMNS, extras, with_extras)
 
 
-def customer_dimension(customers: DataFrame, history: DataFrame, as_of: dt.date | str | None) -> DataFrame:
-    """Wide customer dimension (staged attributes + order history + flags)."""
+def customer_dimension(history: DataFrame, as_of: dt.date | str | None) -> DataFrame:
+    """Wide customer dimension (staged attributes + order history + flags) from the customer history."""
     day = as_of_date(as_of)
     created = F.col("created_at")
     tenure = (
@@ -128,7 +131,7 @@ def customer_dimension(customers: DataFrame, history: DataFrame, as_of: dt.date
         .when(created >= utc_midnight(day - dt.timedelta(days=365)), "established")
         .otherwise("long_term")
     )
-    return customers.join(history, "customer_id", "left").select(
+    return history.select(
         "customer_id",
         "email",
         "first_name",
@@ -160,9 +163,8 @@ def customer_dimension(customers: DataFrame, history: DataFrame, as_of: dt.date
     )
 
 
-def dim_customers(customers: DataFrame, history: DataFrame, as_of: dt.date | str | None,
-                  with_extras: bool = False) -> DataFrame:
-    df = customer_dimension(customers, history, as_of)
+def dim_customers(history: DataFrame, as_of: dt.date | str | None, with_extras: bool = False) -> DataFrame:
+    df = customer_dimension(history, as_of)
     extras = [surrogate_key("customer_id").alias("customer_sk"), "city", "state", "country",
               "first_order_date", "most_recent_order_date", "is_repeat_customer", "cancelled_orders"]
     return _finish(df, DIM_CUSTOMERS_COLUMNS, extras, with_extras)

@@ -122,7 +122,7 @@ class Models:
     # wide dimensions -----------------------------------------------------
     @cached_property
     def customer_dimension(self) -> DataFrame:
-        return mt.customer_dimension(self.customers, self.customer_history, self.as_of)
+        return mt.customer_dimension(self.customer_history, self.as_of)
 
     @cached_property
     def product_dimension(self) -> DataFrame:
@@ -130,10 +130,10 @@ class Models:
 
     # marts ---------------------------------------------------------------
     def fct_orders(self, with_extras: bool = False) -> DataFrame:
-        return mt.fct_orders(self.orders_enriched, self.customers, self.customer_history, with_extras)
+        return mt.fct_orders(self.orders_enriched, self.customer_history, with_extras)
 
     def dim_customers(self, with_extras: bool = False) -> DataFrame:
-        return mt.dim_customers(self.customers, self.customer_history, self.as_of, with_extras)
+        return mt.dim_customers(self.customer_history, self.as_of, with_extras)
 
     def dim_products(self, with_extras: bool = False) -> DataFrame:
         return mt.dim_products(self.product_revenue, with_extras)
