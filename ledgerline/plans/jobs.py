@@ -9,6 +9,7 @@ just-written tables back (Parquet row counts come from file footers).
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,6 +29,22 @@ def _union(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 
+def run_concurrently(tasks: dict, max_workers: int = 4) -> None:
+    """Submit independent write jobs from a few driver threads at once.
+
+    Spark schedules jobs from different threads side by side, so small tables
+    stop queueing behind each other and large ones share the cluster. Only the
+    job submission is threaded; data never passes through the driver. The
+    first failure is re-raised after all submitted jobs finish.
+    """
+    with ThreadPoolExecutor(max_workers=max_workers) as pool:
+        futures = [pool.submit(task) for task in tasks.values()]
+        errors = [f.exception() for f in futures]
+    for error in errors:
+        if error is not None:
+            raise error
+
+
 def _blank(c: str):
     return F.col(c).isNull() | (F.trim(F.col(c).cast("string")) == "")
 
@@ -59,14 +76,17 @@ def load_raw_sources(spark: SparkSession, folder: str, out_root: str, fmt: str =
     ``raw_quarantine`` reads all rejected rows across sources.
     """
     frames = {name: read_source(spark, folder, name, fmt) for name in SOURCES}
-    for name, df in frames.items():
+
+    def load(name: str, df: DataFrame):
         reason = rejection_reason(name)
         marked = df.select(
             "*",
             reason.alias("reject_reason"),
             F.when(reason.isNull(), ACCEPTED).otherwise(REJECTED).alias(LOAD_STATUS),
         )
-        store.publish(marked, out_root, f"raw_{name}", partition_by=[LOAD_STATUS])
+        return lambda: store.publish(marked, out_root, f"raw_{name}", partition_by=[LOAD_STATUS])
+
+    run_concurrently({name: load(name, df) for name, df in frames.items()})
     return raw_load_summary(spark, out_root)
 
 
@@ -114,8 +134,12 @@ def raw_tables(spark: SparkSession, out_root: str) -> Tables:
 def stage_all_sources(tables: Tables, out_root: str) -> DataFrame:
     """Write the twelve staged datasets; return row and key counts per dataset."""
     spark = tables.spark
-    for dataset, (source, fn) in st.STAGING.items():
-        store.publish(fn(tables[source]), out_root, dataset)
+
+    def stage(dataset: str, source: str, fn):
+        df = fn(tables[source])
+        return lambda: store.publish(df, out_root, dataset)
+
+    run_concurrently({d: stage(d, src, fn) for d, (src, fn) in st.STAGING.items()})
     return _union([
         store.read_table(spark, out_root, dataset).agg(
             F.count(F.lit(1)).alias("row_count"),
@@ -143,11 +167,15 @@ def build_marts(tables: Tables, as_of: dt.date | str | None, out_root: str) -> D
     spark = tables.spark
     build = store.new_version()
     shared_root = f"{out_root}/_shared/{build}"
-    for name in INTERMEDIATE_TABLES:
-        store.publish(getattr(models, name), shared_root, name)
+    # orders_enriched first: the other shared models are built from it.
+    store.publish(models.orders_enriched, shared_root, "orders_enriched")
+    models.__dict__["orders_enriched"] = store.read_table(spark, shared_root, "orders_enriched")
+    later = [n for n in INTERMEDIATE_TABLES if n != "orders_enriched"]
+    run_concurrently({n: (lambda n=n: store.publish(getattr(models, n), shared_root, n)) for n in later})
+    for name in later:
         models.__dict__[name] = store.read_table(spark, shared_root, name)
-    for name in MART_NAMES:
-        store.publish(models.mart(name, with_extras=True), out_root, name)
+    marts = {name: models.mart(name, with_extras=True) for name in MART_NAMES}
+    run_concurrently({name: (lambda name=name: store.publish(marts[name], out_root, name)) for name in MART_NAMES})
     return mart_row_counts(spark, out_root)
 
 
