@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from ledgerline.operators import intermediate as im
 from ledgerline.operators import marts as mt
 from ledgerline.operators import staging as st
-from ledgerline.sources.store import new_version
+from ledgerline.sources import store
 
 # Hash buckets of a keyed target. Size it so one bucket holds a few hundred MB
 # (a batch rewrites only the buckets it touches): 64 suits tests, thousands suit
@@ -39,14 +39,9 @@ def bucket_of(key: str, buckets: int = BUCKETS):
     return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
 
 
-def _path_exists(spark: SparkSession, path: str) -> bool:
+def target_exists(spark: SparkSession, path: str) -> bool:
     """True once a first batch has been written (dynamic overwrites leave no _SUCCESS marker)."""
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(jpath):
-        return False
-    return any(not s.getPath().getName().startswith((".", "_")) for s in fs.listStatus(jpath))
+    return store.has_data_entries(spark, path)
 
 
 def _touched_buckets(keys: DataFrame) -> list[int]:
@@ -68,7 +63,7 @@ def _write_buckets(df: DataFrame, path: str) -> None:
 def _merge_into(batch: DataFrame, path: str, key: str, merge) -> None:
     """Merge ``batch`` (already carrying BUCKET) into the bucketed table at ``path``."""
     spark = batch.sparkSession
-    if _path_exists(spark, path):
+    if target_exists(spark, path):
         buckets = _touched_buckets(batch)
         if not buckets:
             return
@@ -137,7 +132,7 @@ def append_new_movements(batch: DataFrame, products: DataFrame, path: str) -> No
     """
     spark = batch.sparkSession
     facts = movement_facts(batch, products)
-    if _path_exists(spark, path):
+    if target_exists(spark, path):
         months = facts.select("movement_month").distinct()
         existing = spark.read.parquet(path).select("movement_id", "movement_month").join(
             months, "movement_month", "left_semi"
@@ -186,7 +181,7 @@ def refresh_orders_enriched(batch_orders: DataFrame, batch_items: DataFrame, loa
         .withColumn(BUCKET, bucket_of("order_id"))
     )
     spark = batch_orders.sparkSession
-    if _path_exists(spark, path):
+    if target_exists(spark, path):
         buckets = _touched_buckets(touched)
         kept = (
             spark.read.parquet(path).where(F.col(BUCKET).isin(buckets))
@@ -216,4 +211,4 @@ def backfill_orders_enriched(shop_orders: DataFrame, order_items: DataFrame, pat
 
 def fresh_target(root: str, name: str) -> str:
     """A new, empty target location under ``root`` for one run."""
-    return f"{root.rstrip('/')}/{name}/run={new_version()}"
+    return f"{root.rstrip('/')}/{name}/run={store.new_version()}"

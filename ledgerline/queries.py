@@ -39,16 +39,28 @@ def output_root(spark: SparkSession, job: str) -> str:
 # skipping the customer join saves a shuffle of every order.
 
 # --------------------------------------------------------------- staging
-def staged_orders(spark, folder): return models(spark, folder).orders
-def staged_customers(spark, folder): return models(spark, folder).customers
-def staged_order_items(spark, folder): return models(spark, folder).lines
-def staged_products(spark, folder): return models(spark, folder).products
-def staged_purchase_order_items(spark, folder): return models(spark, folder).po_items
-def staged_production_runs(spark, folder): return models(spark, folder).runs
+def staged_orders(spark, folder):
+    return models(spark, folder).orders
+
+def staged_customers(spark, folder):
+    return models(spark, folder).customers
+
+def staged_order_items(spark, folder):
+    return models(spark, folder).lines
+
+def staged_products(spark, folder):
+    return models(spark, folder).products
+
+def staged_purchase_order_items(spark, folder):
+    return models(spark, folder).po_items
+
+def staged_production_runs(spark, folder):
+    return models(spark, folder).runs
 
 
 # --------------------------------------------------------------- models & marts
-def orders_enriched(spark, folder): return models(spark, folder).orders_enriched
+def orders_enriched(spark, folder):
+    return models(spark, folder).orders_enriched
 
 
 def customer_order_history(spark, folder):
@@ -56,15 +68,32 @@ def customer_order_history(spark, folder):
     return models(spark, folder).customer_history.select(*CUSTOMER_HISTORY_COLUMNS)
 
 
-def fct_orders(spark, folder): return models(spark, folder).fct_orders()
-def dim_customers(spark, folder): return models(spark, folder).dim_customers()
-def dim_products(spark, folder): return models(spark, folder).dim_products()
-def dim_suppliers(spark, folder): return models(spark, folder).dim_suppliers()
-def dim_manufacturers(spark, folder): return models(spark, folder).dim_manufacturers()
-def fct_true_margin(spark, folder): return models(spark, folder).fct_true_margin()
-def fct_true_margin_run_grain(spark, folder): return models(spark, folder).fct_true_margin(grain="run")
-def fct_inventory_health(spark, folder): return models(spark, folder).fct_inventory_health()
-def fct_inventory_movements(spark, folder): return models(spark, folder).fct_inventory_movements()
+def fct_orders(spark, folder):
+    return models(spark, folder).fct_orders()
+
+def dim_customers(spark, folder):
+    return models(spark, folder).dim_customers()
+
+def dim_products(spark, folder):
+    return models(spark, folder).dim_products()
+
+def dim_suppliers(spark, folder):
+    return models(spark, folder).dim_suppliers()
+
+def dim_manufacturers(spark, folder):
+    return models(spark, folder).dim_manufacturers()
+
+def fct_true_margin(spark, folder):
+    return models(spark, folder).fct_true_margin()
+
+def fct_true_margin_run_grain(spark, folder):
+    return models(spark, folder).fct_true_margin(grain="run")
+
+def fct_inventory_health(spark, folder):
+    return models(spark, folder).fct_inventory_health()
+
+def fct_inventory_movements(spark, folder):
+    return models(spark, folder).fct_inventory_movements()
 
 
 def product_list_margins(spark, folder):
@@ -118,11 +147,20 @@ def revenue_reconciles(spark, folder):
     return dq.revenue_reconciles(m.orders_enriched, m.customer_history)
 
 
-def duplicate_keys(spark, folder): return dq.duplicate_keys(Tables.from_folder(spark, folder))
-def null_keys(spark, folder): return dq.null_keys(Tables.from_folder(spark, folder))
-def broken_references(spark, folder): return dq.broken_references(Tables.from_folder(spark, folder))
-def unaccepted_values(spark, folder): return dq.unaccepted_values(Tables.from_folder(spark, folder))
-def run_data_tests(spark, folder): return jobs.run_data_tests(models(spark, folder))
+def duplicate_keys(spark, folder):
+    return dq.duplicate_keys(Tables.from_folder(spark, folder))
+
+def null_keys(spark, folder):
+    return dq.null_keys(Tables.from_folder(spark, folder))
+
+def broken_references(spark, folder):
+    return dq.broken_references(Tables.from_folder(spark, folder))
+
+def unaccepted_values(spark, folder):
+    return dq.unaccepted_values(Tables.from_folder(spark, folder))
+
+def run_data_tests(spark, folder):
+    return jobs.run_data_tests(models(spark, folder))
 
 
 def quarantine_bad_movements(spark, folder):
@@ -149,17 +187,25 @@ def mart_contract_check(spark, folder):
 
 
 # --------------------------------------------------------------- read API
-def orders_list(spark, folder): return reads.orders_list(models(spark, folder).fct_orders())
-def order_summary(spark, folder): return reads.order_summary(models(spark, folder).orders_enriched)
+def orders_list(spark, folder):
+    return reads.orders_list(models(spark, folder).fct_orders())
+
+def order_summary(spark, folder):
+    return reads.order_summary(models(spark, folder).orders_enriched)
 
 
 def revenue_by_dimension(spark, folder):
     return reads.revenue_by_dimension(models(spark, folder).fct_orders(), "customer_segment")
 
 
-def customers_list(spark, folder): return reads.customers_list(models(spark, folder).customer_dimension)
-def customer_segment_summary(spark, folder): return reads.customer_segment_summary(models(spark, folder).customer_history)
-def products_list(spark, folder): return reads.products_list(models(spark, folder).product_dimension)
+def customers_list(spark, folder):
+    return reads.customers_list(models(spark, folder).customer_dimension)
+
+def customer_segment_summary(spark, folder):
+    return reads.customer_segment_summary(models(spark, folder).customer_history)
+
+def products_list(spark, folder):
+    return reads.products_list(models(spark, folder).product_dimension)
 
 
 def dashboard(spark, folder):
@@ -186,14 +232,16 @@ def lenient_product_dim(spark, folder):
 
 
 # --------------------------------------------------------------- reports
-def revenue_by_month(spark, folder): return reports.revenue_by_month(models(spark, folder).orders_enriched)
+def revenue_by_month(spark, folder):
+    return reports.revenue_by_month(models(spark, folder).orders_enriched)
 
 
 def revenue_by_month_segment_channel(spark, folder):
     return reports.revenue_by_month_segment_channel(models(spark, folder).fct_orders())
 
 
-def latest_orders(spark, folder): return reports.latest_orders(models(spark, folder).fct_orders())
+def latest_orders(spark, folder):
+    return reports.latest_orders(models(spark, folder).fct_orders())
 
 
 def kpi_cards(spark, folder):
@@ -201,7 +249,8 @@ def kpi_cards(spark, folder):
     return reports.kpi_cards(m.orders_enriched, m.customer_history)
 
 
-def revenue_by_fiscal_quarter(spark, folder): return reports.revenue_by_fiscal_quarter(models(spark, folder).orders_enriched)
+def revenue_by_fiscal_quarter(spark, folder):
+    return reports.revenue_by_fiscal_quarter(models(spark, folder).orders_enriched)
 
 
 def new_customers_since(spark, folder):
@@ -230,9 +279,14 @@ def semantic_product_measures(spark, folder):
     return metrics.semantic_product_measures(models(spark, folder).product_dimension, "category")
 
 
-def order_domain_kpis(spark, folder): return metrics.order_domain_kpis(models(spark, folder).orders_enriched)
-def customer_domain_kpis(spark, folder): return metrics.customer_domain_kpis(models(spark, folder).customer_dimension)
-def product_domain_kpis(spark, folder): return metrics.product_domain_kpis(models(spark, folder).product_dimension)
+def order_domain_kpis(spark, folder):
+    return metrics.order_domain_kpis(models(spark, folder).orders_enriched)
+
+def customer_domain_kpis(spark, folder):
+    return metrics.customer_domain_kpis(models(spark, folder).customer_dimension)
+
+def product_domain_kpis(spark, folder):
+    return metrics.product_domain_kpis(models(spark, folder).product_dimension)
 
 
 def supplier_domain_kpis(spark, folder):
@@ -245,12 +299,23 @@ def production_domain_kpis(spark, folder):
     return metrics.production_domain_kpis(m.runs, m.run_inputs, m.staged("stg_manufacturers"))
 
 
-def inventory_domain_kpis(spark, folder): return metrics.inventory_domain_kpis(models(spark, folder).inventory_health)
-def margin_domain_kpis(spark, folder): return metrics.margin_domain_kpis(models(spark, folder).fct_true_margin())
-def order_measures_by_month(spark, folder): return metrics.order_measures_by_month(models(spark, folder).orders_enriched)
-def revenue_month_over_month(spark, folder): return metrics.revenue_month_over_month(models(spark, folder).orders_enriched)
-def revenue_year_over_year(spark, folder): return metrics.revenue_year_over_year(models(spark, folder).orders_enriched)
-def revenue_ytd(spark, folder): return metrics.revenue_ytd(models(spark, folder).orders_enriched)
+def inventory_domain_kpis(spark, folder):
+    return metrics.inventory_domain_kpis(models(spark, folder).inventory_health)
+
+def margin_domain_kpis(spark, folder):
+    return metrics.margin_domain_kpis(models(spark, folder).fct_true_margin())
+
+def order_measures_by_month(spark, folder):
+    return metrics.order_measures_by_month(models(spark, folder).orders_enriched)
+
+def revenue_month_over_month(spark, folder):
+    return metrics.revenue_month_over_month(models(spark, folder).orders_enriched)
+
+def revenue_year_over_year(spark, folder):
+    return metrics.revenue_year_over_year(models(spark, folder).orders_enriched)
+
+def revenue_ytd(spark, folder):
+    return metrics.revenue_ytd(models(spark, folder).orders_enriched)
 
 
 def revenue_running_total(spark, folder):
@@ -261,7 +326,8 @@ def customer_measures(spark, folder):
     return metrics.customer_measures(models(spark, folder).customer_dimension, by_segment=True)
 
 
-def product_measures(spark, folder): return metrics.product_measures(models(spark, folder).product_dimension)
+def product_measures(spark, folder):
+    return metrics.product_measures(models(spark, folder).product_dimension)
 
 
 def revenue_per_customer(spark, folder):

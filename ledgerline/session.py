@@ -2,7 +2,8 @@
 
 ``configure`` applies runtime SQL settings to an existing session (it never
 creates one): adaptive execution with partition coalescing and skew-join
-splitting, a UTC session clock (timestamps are UTC instants) and ANSI mode.
+splitting, a UTC session clock (timestamps are UTC instants), ANSI mode and the
+RocksDB state store for streaming state.
 ``local_session`` builds a local session for tests and examples.
 """
 
@@ -16,6 +17,10 @@ RUNTIME_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.ansi.enabled": "true",
+    # Streaming state (e.g. every movement id seen) lives in RocksDB on local disk
+    # and in the checkpoint, not on the JVM heap.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 

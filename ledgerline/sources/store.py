@@ -27,6 +27,24 @@ def _fs(spark: SparkSession, path: str):
     return fs, jpath, jvm
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    fs, jpath, _ = _fs(spark, path)
+    return bool(fs.exists(jpath))
+
+
+def is_dir(spark: SparkSession, path: str) -> bool:
+    fs, jpath, _ = _fs(spark, path)
+    return bool(fs.exists(jpath) and fs.getFileStatus(jpath).isDirectory())
+
+
+def has_data_entries(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` holds at least one visible entry (not ``_``/``.`` metadata)."""
+    fs, jpath, _ = _fs(spark, path)
+    if not fs.exists(jpath):
+        return False
+    return any(not st.getPath().getName().startswith((".", "_")) for st in fs.listStatus(jpath))
+
+
 def _committed_versions(spark: SparkSession, table_path: str) -> list[str]:
     fs, jpath, jvm = _fs(spark, table_path)
     if not fs.exists(jpath):

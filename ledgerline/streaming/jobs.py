@@ -25,7 +25,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.functions.columns import MONEY
+from ledgerline.functions.columns import MONEY, norm_label
 from ledgerline.operators import intermediate as im
 from ledgerline.operators import staging as st
 from ledgerline.plans import incremental as inc
@@ -44,18 +44,11 @@ def read_stream(spark: SparkSession, folder: str, name: str, files_per_trigger:
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     path = f"{folder.rstrip('/')}/{name}.parquet"
-    if _is_dir(spark, path):
+    if store.is_dir(spark, path):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)
 
 
-def _is_dir(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(jpath) and fs.getFileStatus(jpath).isDirectory()
-
-
 def _run(writer, available_now: bool, timeout_s: float | None = None):
     query = (writer.trigger(availableNow=True) if available_now else writer).start()
     if available_now:
@@ -81,7 +74,7 @@ def stream_movements_fact(movements: DataFrame, products: DataFrame, fact_path:
 def stock_balance(movements: DataFrame) -> DataFrame:
     """Per product balance and movement totals; works on a stream or a batch frame."""
     typed = movements.select(
-        "movement_id", "product_id", st.norm_label("movement_type").alias("movement_type"),
+        "movement_id", "product_id", norm_label("movement_type").alias("movement_type"),
         "quantity_change", "movement_date",
     )
     return im.movement_totals(typed.dropDuplicates(["movement_id"]))
@@ -129,7 +122,7 @@ def apply_order_batch(batch: DataFrame, batch_id: int, state_root: str) -> None:
     current_path = f"{state_root}/current_orders"
     if batch_id > _last_batch(spark, state_root, "daily"):
         incoming = inc._latest_typed_orders(batch)
-        if inc._path_exists(spark, current_path):
+        if inc.target_exists(spark, current_path):
             old = inc.read_current_orders(spark, current_path).join(
                 incoming.select("order_id"), "order_id", "left_semi"
             )
