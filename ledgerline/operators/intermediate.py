@@ -104,9 +104,11 @@ def enrich_orders(orders: DataFrame, summary: DataFrame) -> DataFrame:
 def orders_enriched(orders: DataFrame, lines: DataFrame) -> DataFrame:
     """One row per current order with its line summary (staged inputs).
 
-    ``orders`` comes from ``stg_orders`` (grouped by order_id) and ``lines`` from
-    ``stg_order_items`` (clustered by order_id), so the summary aggregate and the
-    join reuse one partitioning and add no shuffle of their own.
+    ``orders`` comes from ``stg_orders`` (grouped by order_id) and the line
+    summary is a partial + final aggregate by order_id, so both sides of the
+    join arrive hash-partitioned by order_id with one row per order: the join
+    adds no shuffle, and a very large order is reduced map-side to one summary
+    row per task before its key is shuffled.
     """
     return enrich_orders(orders, order_line_summary(lines))
 

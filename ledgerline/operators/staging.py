@@ -97,8 +97,14 @@ def stg_products(products: DataFrame) -> DataFrame:
 
 
 def distinct_order_lines(order_items: DataFrame) -> DataFrame:
-    """Order lines with exact repeats removed, clustered by order_id."""
-    return order_items.repartition("order_id").dropDuplicates(["order_id", "order_item_id"])
+    """Order lines with repeats of the same (order_id, order_item_id) removed.
+
+    A plain aggregate on the line key: each task drops the copies it holds
+    before the shuffle, and the shuffle spreads an order's lines over their
+    line ids, so neither a line repeated many times nor one very large order
+    lands whole on a single task.
+    """
+    return order_items.dropDuplicates(["order_id", "order_item_id"])
 
 
 def stg_order_items(order_items: DataFrame) -> DataFrame:
