@@ -205,16 +205,32 @@ def dashboard(fct: DataFrame, history: DataFrame, product_dim: DataFrame, top_n:
     }
 
 
+# Row order of each dashboard panel, as (column, descending) pairs: the order
+# its standalone read serves.
+DASHBOARD_ORDER = {
+    "order_summary": [],
+    "revenue_by_segment": [("total_revenue", True), ("dimension_value", False)],
+    "segment_summary": [("customer_count", True), ("customer_segment", False)],
+    "top_products": [("total_revenue", True), ("product_id", False)],
+}
+
+
+def panel_order(name: str) -> list[Column]:
+    return [F.col(c).desc() if desc else F.col(c).asc() for c, desc in DASHBOARD_ORDER.get(name, [])]
+
+
 def dashboard_rows(panels: Mapping[str, DataFrame]) -> DataFrame:
     """All dashboard panels as one frame: panel name, row position and the row as JSON.
 
-    Every panel is bounded in size (one summary row, one row per segment or
-    order-size value, five products), so numbering each panel's rows in a
-    single window partition is cheap at any data volume.
+    ``position`` numbers each panel's rows in the order its own read returns
+    them (largest revenue first, largest segment first); a panel without a
+    declared order is numbered by its columns. Every panel is bounded in size
+    (one summary row, one row per segment, five products), so numbering each
+    panel's rows in a single window partition is cheap at any data volume.
     """
     parts = []
     for name, df in panels.items():
-        order = [F.col(c) for c in df.columns]
+        order = panel_order(name) or [F.col(c) for c in df.columns]
         numbered = df.select(
             F.lit(name).alias("panel"),
             F.row_number().over(_window(order)).alias("position"),

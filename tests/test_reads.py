@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import os
 
 import pytest
@@ -82,3 +83,10 @@ def test_dashboard_panels(m):
     assert len(top) <= 5 and all(r["performance_tier"] == "top_seller" for r in top)
     rows = reads.dashboard_rows(panels)
     assert rows.select("panel").distinct().count() == 4 - (0 if top else 1)
+    # Each panel is numbered in the order its own read serves it.
+    records = {(r["panel"], r["position"]): json.loads(r["record"]) for r in rows.collect()}
+    keys = {"revenue_by_segment": "dimension_value", "segment_summary": "customer_segment",
+            "top_products": "product_id"}
+    for name, key in keys.items():
+        served = [r[key] for r in panels[name].orderBy(*reads.panel_order(name)).collect()]
+        assert [records[(name, i + 1)][key] for i in range(len(served))] == served
