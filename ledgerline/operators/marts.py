@@ -23,6 +23,7 @@ from ledgerline.functions.columns import (
     surrogate_key,
     utc_midnight,
 )
+from ledgerline.operators.joins import left_join_spreading_null_keys
 
 FCT_ORDERS_COLUMNS = [
     "order_id", "customer_id", "order_date", "order_month", "order_year", "status",
@@ -113,11 +114,12 @@ def customer_attributes(history: DataFrame) -> DataFrame:
 def fct_orders(enriched: DataFrame, history: DataFrame, with_extras: bool = False) -> DataFrame:
     """Order fact: every current order once, with its customer's attributes (null if unknown).
 
-    The join is on customer_id, whose distribution is skewed (one account holds
-    about 2% of orders, and orders without a customer share the null key); AQE's
-    skew-join handling splits the oversized partitions of the order side.
+    The join is on customer_id, whose distribution is skewed: orders without a
+    customer are spread by order_id instead of sharing the null key's partition
+    (they match nothing either way), and AQE's skew-join handling splits the
+    oversized partitions a very large account gives the order side.
     """
-    df = enriched.join(customer_attributes(history), "customer_id", "left")
+    df = left_join_spreading_null_keys(enriched, customer_attributes(history), "customer_id", "order_id")
     extras = [surrogate_key("order_id").alias("order_sk")]
     return _finish(df, FCT_ORDERS_COLUMNS, extras, with_extras)
 

@@ -24,6 +24,7 @@ from ledgerline.functions.columns import (
     sum_if,
 )
 from ledgerline.operators.intermediate import mean4
+from ledgerline.operators.joins import left_join_spreading_null_keys
 
 def revenue_order() -> Column:
     """Predicate selecting revenue orders of the order fact."""
@@ -123,7 +124,7 @@ def metric_query(frames: Mapping[str, DataFrame], measures: Sequence[str], by: S
         if owner != "orders" or any(d not in CUSTOMERS.dimensions for d in extra):
             raise ValueError(f"{owner} has no dimensions {extra}")
         customers = frames["customers"].select("customer_id", *[F.col(d) for d in extra])
-        df = df.join(customers, "customer_id", "left")
+        df = left_join_spreading_null_keys(df, customers, "customer_id", "order_id")
     if where is not None:
         df = df.where(where)
     aggs = [sem.measures[m].build().alias(m) for m in measures]

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.columns import MONEY, count_if, ratio_or_zero
 from ledgerline.operators import intermediate as im
+from ledgerline.operators.joins import left_join_spreading_null_keys
 from ledgerline.operators import staging as st
 
 DEFAULT_LIMIT = 100
@@ -294,7 +295,7 @@ def lenient_customer_dim(customers: DataFrame, orders: DataFrame, as_of: dt.date
 
 def lenient_orders_fact(customers: DataFrame, orders: DataFrame, as_of: dt.date | str | None) -> DataFrame:
     segments = im.customer_order_history(customers, orders, as_of).select("customer_id", "customer_segment")
-    return orders.join(segments, "customer_id", "left").select(
+    return left_join_spreading_null_keys(orders, segments, "customer_id", "order_id").select(
         "order_id", "customer_id", "order_date", "order_year", "status", "is_revenue_order",
         "order_size_segment", "total_amount", "net_revenue", "item_count", "total_units",
         "distinct_product_count", "customer_segment",
