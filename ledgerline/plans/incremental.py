@@ -27,25 +27,45 @@ from ledgerline.operators import marts as mt
 from ledgerline.operators import staging as st
 from ledgerline.sources import store
 
-# Hash buckets of a keyed target. Size it so one bucket holds a few hundred MB
-# (a batch rewrites only the buckets it touches): 64 suits tests, thousands suit
-# tables of many terabytes.
-BUCKETS = 64
+# Hash buckets of a new keyed target, from the session setting below. Size it so
+# one bucket holds a few hundred MB (a batch rewrites only the buckets it
+# touches): the default suits tests, thousands suit tables of many terabytes.
+# A target keeps the count it was created with (recorded in the target folder),
+# so changing the setting never splits a key over two buckets.
+BUCKETS_SETTING = "spark.ledgerline.merge.buckets"
+DEFAULT_BUCKETS = 64
+BUCKET_COUNT_FILE = "_bucket_count"
 # Partition column; it must not start with "_" or "." (Spark skips such folders when listing).
 BUCKET = "key_bucket"
 
 
-def bucket_of(key: str, buckets: int = BUCKETS):
+def bucket_of(key: str, buckets: int = DEFAULT_BUCKETS):
     return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
 
 
+def target_buckets(spark: SparkSession, path: str) -> int:
+    """Bucket count of the keyed target at ``path``, fixed when its first batch is written.
+
+    The count is recorded before the first write, so a first write that fails
+    midway leaves a count that the retry reuses.
+    """
+    stored = store.read_marker(spark, f"{path}/{BUCKET_COUNT_FILE}")
+    if stored:
+        return int(stored)
+    buckets = int(spark.conf.get(BUCKETS_SETTING, str(DEFAULT_BUCKETS)))
+    if buckets < 1:
+        raise ValueError(f"{BUCKETS_SETTING} must be positive, not {buckets}")
+    store.write_marker(spark, f"{path}/{BUCKET_COUNT_FILE}", str(buckets))
+    return buckets
+
+
 def target_exists(spark: SparkSession, path: str) -> bool:
     """True once a first batch has been written (dynamic overwrites leave no _SUCCESS marker)."""
     return store.has_data_entries(spark, path)
 
 
 def _touched_buckets(keys: DataFrame) -> list[int]:
-    """Bucket numbers present in a batch: at most ``BUCKETS`` small integers."""
+    """Bucket numbers present in a batch: at most the target's bucket count of small integers."""
     return sorted(r[0] for r in keys.select(BUCKET).distinct().collect())
 
 
@@ -89,7 +109,8 @@ def _latest_typed_orders(rows: DataFrame) -> DataFrame:
 
 def upsert_current_orders(batch: DataFrame, path: str) -> None:
     """Merge raw ``shop_orders`` rows into the current-orders table at ``path``."""
-    incoming = _latest_typed_orders(batch).withColumn(BUCKET, bucket_of("order_id"))
+    buckets = target_buckets(batch.sparkSession, path)
+    incoming = _latest_typed_orders(batch).withColumn(BUCKET, bucket_of("order_id", buckets))
     _merge_into(
         incoming, path, "order_id",
         lambda df: st.latest_order_versions(df).select(*CURRENT_ORDER_COLUMNS, BUCKET),
@@ -168,19 +189,20 @@ def refresh_orders_enriched(batch_orders: DataFrame, batch_items: DataFrame, loa
     Orders touched only through a line are recomputed too; rows of untouched
     orders stay as they are.
     """
+    spark = batch_orders.sparkSession
+    count = target_buckets(spark, path)
     touched = (
         batch_orders.select("order_id").unionByName(batch_items.select("order_id"))
         .where(F.col("order_id").isNotNull()).distinct()
-        .withColumn(BUCKET, bucket_of("order_id"))
+        .withColumn(BUCKET, bucket_of("order_id", count))
     ).checkpoint()
     orders = st.stg_orders(loaded_orders.join(touched.select("order_id"), "order_id", "left_semi"))
     lines = st.stg_order_items(loaded_items.join(touched.select("order_id"), "order_id", "left_semi"))
     fresh = (
         im.orders_enriched(orders, lines)
         .select(*INCREMENTAL_ENRICHED_COLUMNS)
-        .withColumn(BUCKET, bucket_of("order_id"))
+        .withColumn(BUCKET, bucket_of("order_id", count))
     )
-    spark = batch_orders.sparkSession
     if target_exists(spark, path):
         buckets = _touched_buckets(touched)
         kept = (

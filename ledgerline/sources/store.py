@@ -45,6 +45,29 @@ def has_data_entries(spark: SparkSession, path: str) -> bool:
     return any(not st.getPath().getName().startswith((".", "_")) for st in fs.listStatus(jpath))
 
 
+def read_marker(spark: SparkSession, path: str) -> str | None:
+    """Text of a small metadata file, or None when it does not exist."""
+    fs, jpath, jvm = _fs(spark, path)
+    if not fs.exists(jpath):
+        return None
+    stream = fs.open(jpath)
+    try:
+        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
+        return reader.readLine()
+    finally:
+        stream.close()
+
+
+def write_marker(spark: SparkSession, path: str, text: str) -> None:
+    """Write a one-line metadata file (replacing it); Spark readers skip ``_``-prefixed names."""
+    fs, jpath, _ = _fs(spark, path)
+    stream = fs.create(jpath, True)
+    try:
+        stream.write(bytearray(text.encode("utf-8")))
+    finally:
+        stream.close()
+
+
 def _committed_versions(spark: SparkSession, table_path: str) -> list[str]:
     fs, jpath, jvm = _fs(spark, table_path)
     if not fs.exists(jpath):

@@ -51,6 +51,25 @@ def test_upsert_is_independent_of_batch_order_and_repeats(spark, tables, work):
     assert_same(inc.read_current_orders(spark, path), expected, "order_id")
 
 
+def test_target_keeps_its_bucket_count_when_the_setting_changes(spark, tables, work):
+    orders = tables["shop_orders"]
+    expected = st.stg_orders(orders).select(*inc.CURRENT_ORDER_COLUMNS)
+    periods = inc.load_periods(orders)
+    path = f"{work}/buckets"
+    try:
+        spark.conf.set(inc.BUCKETS_SETTING, "7")
+        inc.upsert_current_orders(orders.where(inc.in_period("_loaded_at", periods[0])), path)
+        spark.conf.set(inc.BUCKETS_SETTING, "13")
+        for start in periods[1:]:
+            inc.upsert_current_orders(orders.where(inc.in_period("_loaded_at", start)), path)
+    finally:
+        spark.conf.unset(inc.BUCKETS_SETTING)
+    assert inc.target_buckets(spark, path) == 7
+    stored = spark.read.parquet(path)
+    assert stored.select(inc.BUCKET).distinct().count() <= 7
+    assert_same(inc.read_current_orders(spark, path), expected, "order_id")
+
+
 def test_incremental_movements_fact_matches_full_build(spark, tables, work):
     path = f"{work}/mv"
     got = inc.backfill_movements_fact(tables["inventory_movements"], tables["products"], path)
