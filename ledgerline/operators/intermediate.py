@@ -49,14 +49,34 @@ def is_revenue_status(status: str | Column) -> Column:
 
 # --------------------------------------------------------------------------- orders
 
+def order_product_lines(lines: DataFrame) -> DataFrame:
+    """Staged lines reduced to one row per (order, product): counts and exact sums.
+
+    Both the per-order summary and the per-product sales start from this
+    narrow aggregate, so the lines themselves are shuffled once (by their line
+    key, when repeats are removed) and everything after moves at most one row
+    per order and product. Its map-side partial aggregate also collapses a very
+    large order to a few rows per task before any shuffle by order_id.
+    """
+    return lines.groupBy("order_id", "product_id").agg(
+        F.count("order_item_id").alias("line_ids"),
+        F.count(F.lit(1)).alias("line_rows"),
+        F.sum("quantity").alias("quantity"),
+        F.sum("line_total").alias("line_total"),
+        F.sum("discount_amount").alias("discount_amount"),
+        F.sum("unit_price").alias("unit_price_sum"),
+        F.count("unit_price").alias("unit_price_n"),
+    )
+
+
 def order_line_summary(lines: DataFrame) -> DataFrame:
     """Per order: line count, units, line totals, line discounts, distinct products."""
-    return lines.groupBy("order_id").agg(
-        F.count("order_item_id").alias("item_count"),
+    return order_product_lines(lines).groupBy("order_id").agg(
+        F.sum("line_ids").alias("item_count"),
         F.sum("quantity").cast("bigint").alias("total_units"),
         F.sum("line_total").cast(MONEY).alias("items_subtotal"),
         F.sum("discount_amount").cast(MONEY).alias("items_discount_total"),
-        F.countDistinct("product_id").alias("distinct_product_count"),
+        F.count("product_id").alias("distinct_product_count"),
     )
 
 
@@ -194,22 +214,24 @@ def customer_order_history(customers: DataFrame, enriched: DataFrame,
 # ------------------------------------------------------------------------- products
 
 def revenue_order_lines(lines: DataFrame, enriched: DataFrame) -> DataFrame:
-    """Distinct lines of revenue orders, with the order date."""
+    """Lines of revenue orders per (order, product) (see ``order_product_lines``), with the order date."""
     revenue_orders = enriched.where(F.col("is_revenue_order") == 1).select("order_id", "order_date")
-    return lines.join(revenue_orders, "order_id", "inner")
+    return order_product_lines(lines).join(revenue_orders, "order_id", "inner")
 
 
 def product_sales(lines: DataFrame, enriched: DataFrame, as_of: dt.date | str | None) -> DataFrame:
     since = date_lit(as_of_date(as_of) - dt.timedelta(days=30))
     recent = F.col("order_date") >= since
+    priced = F.sum("unit_price_n")
     return (
         revenue_order_lines(lines, enriched)
         .groupBy("product_id")
         .agg(
-            F.count(F.lit(1)).alias("total_line_items"),
+            F.sum("line_rows").alias("total_line_items"),
             F.sum("quantity").cast("bigint").alias("total_units_sold"),
             F.sum("line_total").alias("total_revenue"),
-            mean4("unit_price").alias("avg_selling_price"),
+            F.when(priced > 0, F.round(F.sum("unit_price_sum").cast("double") / priced, 4))
+            .alias("avg_selling_price"),
             F.sum("discount_amount").alias("total_discounts"),
             F.min("order_date").alias("first_sale_date"),
             F.max("order_date").alias("last_sale_date"),
