@@ -1,4 +1,4 @@
-"""Join helpers for keys that are often missing.
+"""Join helpers: keys that are often missing, and one-row aggregates side by side.
 
 A left join on a nullable key sends every left row whose key is null to the
 single partition the null hash lands in, although none of them can match. When
@@ -13,6 +13,8 @@ columns. The result equals ``left.join(right, key, "left")``.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StringType
@@ -48,3 +50,17 @@ def left_join_spreading_null_keys(left: DataFrame, right: DataFrame, key: str, s
     joined = salted.join(keyed, [_JOIN_KEY, _KEY_MISSING], "left")
     left_rest = [c for c in left.columns if c != key]
     return joined.select(key, *left_rest, *others)
+
+
+def side_by_side(*one_row_frames: DataFrame) -> DataFrame:
+    """Put the columns of several one-row aggregates into a single row, without a join.
+
+    Each frame must be a global aggregate (exactly one row) and the frames
+    must not share column names. The frames are stacked with the columns they
+    lack set to null, and one global aggregate keeps each column's only value.
+    """
+    names = [c for df in one_row_frames for c in df.columns]
+    if len(names) != len(set(names)):
+        raise ValueError(f"one-row frames share column names: {sorted(names)}")
+    stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), one_row_frames)
+    return stacked.agg(*[F.max(c).alias(c) for c in names])

@@ -24,7 +24,7 @@ from ledgerline.functions.columns import (
     sum_if,
 )
 from ledgerline.operators.intermediate import mean4
-from ledgerline.operators.joins import left_join_spreading_null_keys
+from ledgerline.operators.joins import left_join_spreading_null_keys, side_by_side
 
 def revenue_order() -> Column:
     """Predicate selecting revenue orders of the order fact."""
@@ -202,7 +202,7 @@ def product_domain_kpis(product_dim: DataFrame) -> DataFrame:
 
 
 def supplier_domain_kpis(purchase_orders: DataFrame, po_items: DataFrame, materials: DataFrame) -> DataFrame:
-    """Supply KPIs over all purchase orders; three one-row aggregates joined 1 x 1."""
+    """Supply KPIs over all purchase orders, from two one-row aggregates placed side by side."""
     from ledgerline.operators.intermediate import cost_variance
 
     actual, expected = F.col("actual_delivery_date"), F.col("expected_delivery_date")
@@ -217,7 +217,7 @@ def supplier_domain_kpis(purchase_orders: DataFrame, po_items: DataFrame, materi
         F.avg(cost_variance(F.col("unit_price"), F.col("standard_cost"))).alias("variance"),
         F.sum("total_cost").cast(MONEY).alias("total_po_spend"),
     )
-    return pos.crossJoin(lines).select(
+    return side_by_side(pos, lines).select(
         ratio("on_time", "received", 4).alias("on_time_delivery_rate"),
         ratio("qty_received", "qty_ordered", 4).alias("actual_fill_rate"),
         F.round("variance", 4).alias("supplier_cost_variance"),
@@ -240,7 +240,7 @@ def production_domain_kpis(runs: DataFrame, inputs: DataFrame, manufacturers: Da
         F.avg("quoted_yield").alias("mean_quoted"),
     )
     material = inputs.agg(F.coalesce(F.sum("total_material_cost"), F.lit(0)).alias("material"))
-    return run_totals.crossJoin(material).select(
+    return side_by_side(run_totals, material).select(
         ratio("actual", "planned", 4).alias("overall_yield_rate"),
         ratio("defects", "actual", 4).alias("actual_defect_rate"),
         ratio(F.col("labor") + F.col("material"), "actual", 4).alias("true_cost_per_unit"),

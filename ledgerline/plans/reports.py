@@ -21,6 +21,7 @@ from ledgerline.functions.columns import (
     ratio_or_zero,
     sum_if,
 )
+from ledgerline.operators.joins import side_by_side
 
 def revenue_order() -> Column:
     """Predicate selecting revenue orders of the order fact."""
@@ -63,13 +64,13 @@ def latest_orders(fct: DataFrame, n: int = 20) -> DataFrame:
 
 
 def kpi_cards(fct: DataFrame, dim_customers: DataFrame) -> DataFrame:
-    """Headline cards. Both sides are global one-row aggregates, so the cross join is 1 x 1."""
+    """Headline cards from two global one-row aggregates placed side by side."""
     orders = fct.where(revenue_order()).agg(
         _money_or_zero(F.sum("net_revenue")).alias("total_revenue"),
         F.count(F.lit(1)).alias("revenue_order_count"),
     )
     customers = dim_customers.agg(F.count(F.lit(1)).alias("customer_count"))
-    return orders.crossJoin(customers).select(
+    return side_by_side(orders, customers).select(
         "total_revenue",
         "revenue_order_count",
         ratio_or_zero("total_revenue", "revenue_order_count", 4).alias("average_order_value"),

@@ -1,11 +1,11 @@
-"""The null-spreading left join returns exactly what the plain left join returns."""
+"""Join helpers: the null-spreading left join equals the plain one; one-row aggregates combine exactly."""
 
 from __future__ import annotations
 
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerline.operators.joins import left_join_spreading_null_keys
+from ledgerline.operators.joins import left_join_spreading_null_keys, side_by_side
 
 
 def _rows(df):
@@ -45,3 +45,18 @@ def test_other_key_types_are_refused(spark):
     right = spark.createDataFrame([], "customer_id date, name string")
     with pytest.raises(TypeError):
         left_join_spreading_null_keys(left, right, "customer_id", "order_id")
+
+
+def test_side_by_side_places_one_row_aggregates_in_one_row(spark):
+    orders = spark.createDataFrame([(1, 10.0), (2, None), (3, 5.5)], "order_id int, amount double")
+    empty = spark.createDataFrame([], "customer_id string")
+    combined = side_by_side(
+        orders.agg(F.count(F.lit(1)).alias("orders"), F.sum("amount").alias("amount")),
+        empty.agg(F.count(F.lit(1)).alias("customers"), F.max("customer_id").alias("last_customer")),
+    )
+    assert combined.columns == ["orders", "amount", "customers", "last_customer"]
+    assert [tuple(r) for r in combined.collect()] == [(3, 15.5, 0, None)]
+    assert dict(combined.dtypes) == {"orders": "bigint", "amount": "double", "customers": "bigint",
+                                     "last_customer": "string"}
+    with pytest.raises(ValueError):
+        side_by_side(orders.agg(F.count(F.lit(1)).alias("n")), empty.agg(F.count(F.lit(1)).alias("n")))
