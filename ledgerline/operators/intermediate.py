@@ -575,16 +575,16 @@ def completed_run_inputs(runs: DataFrame, inputs: DataFrame) -> DataFrame:
     return inputs.join(completed, "production_run_id", "inner")
 
 
-def material_cost_per_unit(runs: DataFrame, inputs: DataFrame, grain: str = "reference") -> DataFrame:
+def material_cost_per_unit(runs: DataFrame, inputs: DataFrame, grain: str = "input_line") -> DataFrame:
     """Material cost per produced unit and product.
 
-    ``grain="reference"`` carries each run's quantity on every one of its input
-    lines (a run with three inputs counts its quantity three times), as the
-    original model does. ``grain="run"`` totals inputs per run first, so each
-    run's quantity counts once.
+    ``grain="input_line"`` carries each run's quantity on every one of its
+    input lines (a run with three inputs counts its quantity three times), the
+    definition the published true-margin mart uses. ``grain="run"`` totals
+    inputs per run first, so each run's quantity counts once.
     """
     qty = F.coalesce("actual_quantity", F.lit(0))
-    if grain == "reference":
+    if grain == "input_line":
         lines = completed_run_inputs(runs, inputs)
         agg = lines.groupBy("product_id").agg(
             F.sum("total_material_cost").alias("material_cost"),
@@ -602,7 +602,7 @@ def material_cost_per_unit(runs: DataFrame, inputs: DataFrame, grain: str = "ref
             F.sum(qty).cast("bigint").alias("units"),
         )
     else:
-        raise ValueError(f"grain must be 'reference' or 'run', not {grain!r}")
+        raise ValueError(f"grain must be 'input_line' or 'run', not {grain!r}")
     return agg.select(
         "product_id",
         F.when(F.col("units") > 0, ratio("material_cost", "units", 4)).alias("material_cost_per_unit"),
@@ -642,7 +642,7 @@ def logistics_cost_per_unit(runs: DataFrame, inputs: DataFrame, purchase_orders:
 
 def input_line_costs(runs: DataFrame, inputs: DataFrame, purchase_orders: DataFrame,
                      po_items: DataFrame) -> DataFrame:
-    """Material cost per unit (reference grain) and logistics per product in one pass.
+    """Material cost per unit (input-line grain) and logistics per product in one pass.
 
     Both are aggregates over the same completed-run input lines, so one join
     and one shuffle by product serve them.
@@ -679,12 +679,12 @@ def margin_health(true_margin: Column) -> Column:
 
 def product_true_margin(products: DataFrame, revenue: DataFrame, runs: DataFrame, inputs: DataFrame,
                         purchase_orders: DataFrame, po_items: DataFrame,
-                        grain: str = "reference") -> DataFrame:
+                        grain: str = "input_line") -> DataFrame:
     """True landed cost (material + labour + logistics) against price and catalog cost.
 
     ``revenue`` is the output of :func:`product_revenue` (for the selling price).
     """
-    if grain == "reference":
+    if grain == "input_line":
         line_costs = input_line_costs(runs, inputs, purchase_orders, po_items)
     else:
         line_costs = material_cost_per_unit(runs, inputs, grain).join(

@@ -325,7 +325,7 @@ manufacturer_efficiency_score AS (
 
 
 def true_margin_ctes(grain: str) -> str:
-    if grain == "reference":
+    if grain == "input_line":
         material = """
 material AS (
   SELECT r.product_id, CASE WHEN sum(coalesce(r.actual_quantity, 0)) > 0 THEN
@@ -447,9 +447,9 @@ TRUE_MARGIN_COLUMNS_SQL = (
     "logistics_cost_per_unit, true_landed_cost, has_true_cost_data, catalog_margin_rate, true_margin_rate, "
     "margin_gap, margin_health, margin_risk_flag FROM fct_true_margin"
 )
-FCT_TRUE_MARGIN_SQL = with_ctes(*TRUE_MARGIN_CTES, true_margin_ctes("reference"), TRUE_MARGIN_COLUMNS_SQL)
+FCT_TRUE_MARGIN_SQL = with_ctes(*TRUE_MARGIN_CTES, true_margin_ctes("input_line"), TRUE_MARGIN_COLUMNS_SQL)
 FCT_TRUE_MARGIN_RUN_GRAIN_SQL = with_ctes(*TRUE_MARGIN_CTES, true_margin_ctes("run"), TRUE_MARGIN_COLUMNS_SQL)
-TRUE_MARGIN_FLAGS_SQL = with_ctes(*TRUE_MARGIN_CTES, true_margin_ctes("reference"), """
+TRUE_MARGIN_FLAGS_SQL = with_ctes(*TRUE_MARGIN_CTES, true_margin_ctes("input_line"), """
 SELECT product_id, product_name, true_landed_cost, catalog_cost, cost_variance_pct, margin_gap,
        CASE WHEN cost_variance_pct > 0.10 THEN 1 ELSE 0 END AS has_significant_cost_overrun,
        CASE WHEN margin_gap > 0.05 THEN 1 ELSE 0 END AS catalog_overstates_margin

@@ -96,7 +96,7 @@ SELECT CAST(sum(inventory_value_at_cost) AS DECIMAL(18,2)) AS total_inventory_va
             AS DECIMAL(18,2)) AS overstock_value
 FROM fct_inventory_health""")
 
-MARGIN_DOMAIN_KPIS_SQL = with_ctes(*TRUE_MARGIN_CTES, true_margin_ctes("reference"), """
+MARGIN_DOMAIN_KPIS_SQL = with_ctes(*TRUE_MARGIN_CTES, true_margin_ctes("input_line"), """
 SELECT round(avg(true_margin_rate) FILTER (WHERE has_true_cost_data = 1), 4) AS avg_true_margin_rate,
        count(*) FILTER (WHERE margin_risk_flag = 1) AS margin_at_risk_count,
        round(avg(catalog_margin_rate), 4) AS avg_catalog_margin_rate,

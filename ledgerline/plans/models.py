@@ -110,7 +110,7 @@ class Models:
     def manufacturer_performance(self) -> DataFrame:
         return im.manufacturer_performance(self.staged("stg_manufacturers"), self.runs, self.run_inputs)
 
-    def true_margin(self, grain: str = "reference") -> DataFrame:
+    def true_margin(self, grain: str = "input_line") -> DataFrame:
         return self._memo(
             f"true_margin:{grain}",
             lambda: im.product_true_margin(
@@ -144,7 +144,7 @@ class Models:
     def dim_manufacturers(self, with_extras: bool = False) -> DataFrame:
         return mt.dim_manufacturers(self.manufacturer_performance, with_extras)
 
-    def fct_true_margin(self, with_extras: bool = False, grain: str = "reference") -> DataFrame:
+    def fct_true_margin(self, with_extras: bool = False, grain: str = "input_line") -> DataFrame:
         return mt.fct_true_margin(self.true_margin(grain), with_extras)
 
     def fct_inventory_health(self, with_extras: bool = False) -> DataFrame:
