@@ -6,9 +6,12 @@ The folder holds Parquet tables: ``documents`` (doc_id, text, lang, source, n_ch
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ledgerline.llm import exact_dedup, mixing
+from ledgerline.llm import bpe, exact_dedup, mixing, storage, token_files, top_k
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -24,3 +27,32 @@ def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
 def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """For each document the newest document with the same text, which stays."""
     return exact_dedup.duplicate_groups(_table(spark, folder, "documents"), keep="largest")
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest of all other vectors for every vector whose id 20 divides."""
+    vectors = _table(spark, folder, "embeddings")
+    return top_k.top_k(vectors.where("vec_id % 20 = 0"), vectors, k=20)
+
+
+def token_files_digest(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the token files of all documents and describe each document as read back."""
+    out = storage.new_folder(spark, "tokens")
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    token_files.write_tokens(_table(spark, folder, "documents"), out, tokenizer, end_id=0, vocabulary=50_257)
+    read = token_files.read_documents(spark, out, token_files.ids_crc32, "long")
+    return read.withColumnRenamed("value", "ids_crc32")
+
+
+def byte_bpe_digest(docs: DataFrame) -> DataFrame:
+    """Digests of each text's token ids and of the bytes decoded from them."""
+    ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+    coded = bpe.decode(bpe.encode(docs.select("doc_id", "text"), ranks).drop("text"), ranks)
+    return coded.select(
+        "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def byte_bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Encode and decode every document."""
+    return byte_bpe_digest(_table(spark, folder, "documents"))
