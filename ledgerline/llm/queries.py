@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm import bpe, exact_dedup, mixing, storage, token_files, top_k
+from ledgerline.llm import bpe, exact_dedup, jaccard_join, mixing, storage, token_files, top_k
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -56,3 +56,8 @@ def byte_bpe_digest(docs: DataFrame) -> DataFrame:
 def byte_bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Encode and decode every document."""
     return byte_bpe_digest(_table(spark, folder, "documents"))
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's number of shingles and the group of near copies it belongs to."""
+    return jaccard_join.similar_documents(_table(spark, folder, "documents"))
