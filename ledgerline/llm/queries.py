@@ -8,10 +8,21 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm import bpe, exact_dedup, jaccard_join, mixing, storage, token_files, top_k
+from ledgerline.llm import (
+    bpe,
+    domain_scores as domains,
+    exact_dedup,
+    jaccard_join,
+    language_id,
+    mixing,
+    quality,
+    storage,
+    token_files,
+    top_k,
+)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -61,3 +72,31 @@ def byte_bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's number of shingles and the group of near copies it belongs to."""
     return jaccard_join.similar_documents(_table(spark, folder, "documents"))
+
+
+def _remainder(n: int) -> Column:
+    """A fold number from the document id: crc32 of its digits modulo ``n``."""
+    return F.crc32(F.col("doc_id").cast("string")) % n
+
+
+def languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's language, learnt from three quarters of the labelled documents."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text", "lang")
+    models = language_id.train(docs.where(_remainder(4) != 2))
+    return language_id.identify(docs.select("doc_id", "text"), models).select(
+        "doc_id", (_remainder(4) == 2).alias("held_out"), "lang_pred", "score", "accepted")
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's quality, learnt from four fifths of the labels."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    weights = quality.train(docs, _table(spark, folder, "labels").where(_remainder(5) != 0))
+    return quality.score(docs, weights).select(
+        "doc_id", (_remainder(5) == 0).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def domain_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How much more each document resembles the ones labelled good than all documents."""
+    good = _table(spark, folder, "labels").where("quality = 1 AND toxic = 0").select("doc_id", F.lit(True).alias("target"))
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    return domains.domain_scores(docs.join(good, "doc_id", "left"))
