@@ -18,6 +18,7 @@ from ledgerline.llm import (
     jaccard_join,
     language_id,
     mixing,
+    passages,
     quality,
     storage,
     token_files,
@@ -100,3 +101,9 @@ def domain_scores(spark: SparkSession, folder: str) -> DataFrame:
     good = _table(spark, folder, "labels").where("quality = 1 AND toxic = 0").select("doc_id", F.lit(True).alias("target"))
     docs = _table(spark, folder, "documents").select("doc_id", "text")
     return domains.domain_scores(docs.join(good, "doc_id", "left"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document without the passages that an earlier document has."""
+    return passages.remove_repeats(_table(spark, folder, "documents")).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
