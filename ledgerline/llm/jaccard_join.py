@@ -11,10 +11,12 @@ The join is exact and runs in these steps:
    prefix shingles a pair must have before it is verified. Shingles that occur once can
    match nothing and are left out.
 3. Documents with equal sets are one node from here on.
-4. In every group of nodes that share a prefix shingle, compare all with the node that has
-   the fewest shingles of its own. This settles a large group of near copies in as many
-   comparisons as it has nodes.
-5. Only pairs that are still in different components are counted and verified.
+4. In every group of nodes that share a prefix shingle, compare all with the node whose
+   shingles are the most common ones. In a group of near copies that is the text they
+   derive from, or one close to it, so as many comparisons as nodes settle the group.
+5. Only pairs that are still in different components are counted and verified. The two
+   sizes say how many shingles a pair must share, and so how far up in both prefixes the
+   common ones must lie.
 
 A null text, or one without words, has no shingles and links with nothing.
 """
@@ -36,60 +38,74 @@ from ledgerline.llm.words import chunks, mixed, shingle_sets
 PERCENT = 80
 WORDS = 5
 LEVELS = 1 << 25
-RANGES = 256
+RANGE_BYTES = 16 << 20
+COUNTED_SHINGLES = 3 << 20
 LONGEST_REQUIREMENT = 4
 
 
-def _texts(batch: pa.RecordBatch) -> list[bytes]:
-    return [(t.as_py() or "").encode().lower() for t in batch.column("text")]  # lowers A-Z only
+def _texts(batch: pa.RecordBatch) -> Iterator[bytes]:
+    return ((t.as_py() or "").encode().lower() for t in batch.column("text"))  # lowers A-Z only
 
 
 def shingle_levels(rows: DataFrame) -> np.ndarray:
     """log2 of the number of documents with a shingle, by the first bits of its hash.
 
-    Tasks count their own shingles and send each range of hashes as one packed row.
+    Tasks count their own shingles and send each range of hashes as one packed row. There
+    are as many ranges as hold about ``RANGE_BYTES`` of text each.
     """
-    width = np.uint64(64 - (LEVELS.bit_length() - 1))
-    per_range = LEVELS // RANGES
+    size = rows.select(F.sum(F.octet_length("text"))).first()[0] or 0
+    bits = min(max(8, (size // RANGE_BYTES).bit_length()), 16)
+    ranges, per_range = 1 << bits, LEVELS >> bits
+
+    def packed(parts: list[np.ndarray]) -> pa.RecordBatch:
+        found, counts = np.unique(np.concatenate(parts), return_counts=True)
+        numbers = found >> np.uint64(64 - bits)
+        cuts = np.searchsorted(numbers, np.arange(ranges + 1, dtype=np.uint64))
+        # 32 bits within a range tell shingles apart well enough for an estimate.
+        short, counts = (found >> np.uint64(32 - bits)).astype("<u4"), counts.astype("<u4")
+        used = np.flatnonzero(np.diff(cuts))
+        return pa.RecordBatch.from_pydict({
+            "range": pa.array(used, pa.int32()),
+            "shingles": pa.array([short[cuts[r]:cuts[r + 1]].tobytes() for r in used], pa.binary()),
+            "counts": pa.array([counts[cuts[r]:cuts[r + 1]].tobytes() for r in used], pa.binary()),
+        })
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = []
         for batch in batches:
-            for texts in chunks(_texts(batch), 32 << 20):
-                found, counts = np.unique(shingle_sets(texts, WORDS)[0], return_counts=True)
-                cuts = np.searchsorted(found, np.arange(RANGES + 1, dtype=np.uint64) << np.uint64(56)) if len(found) else [0] * (RANGES + 1)
-                cuts[-1] = len(found)
-                # 40 bits tell shingles apart well enough for an estimate; 8 of them name the range.
-                short = (found >> np.uint64(24)).astype("<u4")
-                yield pa.RecordBatch.from_pydict({
-                    "range": pa.array(range(RANGES), pa.int32()),
-                    "shingles": [short[a:b].tobytes() for a, b in zip(cuts, cuts[1:])],
-                    "counts": [counts[a:b].astype("<u4").tobytes() for a, b in zip(cuts, cuts[1:])],
-                })
+            for texts in chunks(_texts(batch)):
+                held.append(shingle_sets(texts, WORDS)[0])
+                if sum(map(len, held)) > COUNTED_SHINGLES:
+                    yield packed(held)
+                    held = []
+        if held:
+            yield packed(held)
 
     def combine(key: tuple, frame: pd.DataFrame) -> pd.DataFrame:
         shingles = np.frombuffer(b"".join(frame["shingles"]), "<u4")
         counts = np.frombuffer(b"".join(frame["counts"]), "<u4")
         order = np.argsort(shingles, kind="stable")
         shingles, sums = shingles[order], np.cumsum(counts[order], dtype=np.int64)
-        last = np.flatnonzero(np.append(shingles[1:] != shingles[:-1], True)) if len(shingles) else np.array([], int)
+        last = np.flatnonzero(np.append(shingles[1:] != shingles[:-1], True))
         total = np.diff(sums[last], prepend=0)
         table = np.zeros(per_range, np.uint8)
-        np.maximum.at(table, shingles[last] >> np.uint32(32 - (per_range.bit_length() - 1)), np.ceil(np.log2(total)).astype(np.uint8))
+        entry = shingles[last] >> np.uint32(32 - (per_range.bit_length() - 1))
+        np.maximum.at(table, entry, np.ceil(np.log2(total)).astype(np.uint8))
         return pd.DataFrame({"range": [key[0]], "levels": [table.tobytes()]})
 
-    packed = rows.select("text").mapInArrow(count, "range int, shingles binary, counts binary")
-    levels = np.zeros((RANGES, per_range), np.uint8)
-    for row in packed.groupBy("range").applyInPandas(combine, "range int, levels binary").toLocalIterator():
+    levels = np.zeros((ranges, per_range), np.uint8)
+    counted = rows.select("text").mapInArrow(count, "range int, shingles binary, counts binary")
+    for row in counted.groupBy("range").applyInPandas(combine, "range int, levels binary").toLocalIterator():
         levels[row["range"]] = np.frombuffer(row["levels"], np.uint8)
-    assert int(width) == 64 - 8 - (per_range.bit_length() - 1)
     return levels.ravel()
 
 
 def _prefixes(rows: DataFrame, levels: np.ndarray) -> DataFrame:
     """Per document its number of shingles, a digest of the set, and its prefix.
 
-    ``required`` is how many prefix shingles it must share with a partner, ``own`` the
-    number of shingles that no other document has.
+    ``required`` is how many prefix shingles it must share with a partner; ``rarity`` is
+    lower the more common all its shingles are. ``places`` are those of the prefix
+    shingles in the order from rare to common.
     """
     table = rows.sparkSession.sparkContext.broadcast(levels)
     shift = np.uint64(64 - (LEVELS.bit_length() - 1))
@@ -111,9 +127,10 @@ def _prefixes(rows: DataFrame, levels: np.ndarray) -> DataFrame:
                 hashes, level = hashes[order], level[order]
                 cost = np.concatenate([[0.0], np.cumsum(np.where(level > 0, 2.0 ** level, 0.0))])
                 least = (PERCENT * n + 99) // 100  # shingles shared with any partner
+                equal = -(-2 * PERCENT * n // (100 + PERCENT))  # and with one of its size
                 best, required = np.full(len(n), np.inf), np.ones(len(n), int)
                 for k in range(1, LONGEST_REQUIREMENT + 1):
-                    end = starts + np.minimum(n, n - least + k)
+                    end = starts + np.minimum(n, n - equal + k)
                     reads = cost[end] - cost[starts]
                     total = np.where(k <= np.maximum(least, 1), reads * (1 + 8 / k), np.inf)
                     required = np.where(total < best * 0.999, k, required)
@@ -123,11 +140,13 @@ def _prefixes(rows: DataFrame, levels: np.ndarray) -> DataFrame:
                 cuts = np.concatenate([[0], np.cumsum(np.bincount(of[chosen], minlength=len(n)))])
                 yield pa.RecordBatch.from_arrays([
                     ids, pa.array(n, pa.int64()), *[pa.array(d.view(np.int64)) for d in digest],
-                    pa.array(required.astype(np.int32)), pa.array(np.bincount(of[level == 0], minlength=len(n)), pa.int64()),
+                    pa.array(required.astype(np.int32)), pa.array(-np.bincount(of, level, minlength=len(n)) / np.maximum(n, 1)),
                     pa.ListArray.from_arrays(pa.array(cuts.astype(np.int32)), pa.array(hashes[chosen].view(np.int64))),
-                ], ["id", "n", "digest", "digest2", "required", "own", "prefix"])
+                    pa.ListArray.from_arrays(pa.array(cuts.astype(np.int32)), pa.array(place[chosen].astype(np.int32))),
+                ], ["id", "n", "digest", "digest2", "required", "rarity", "prefix", "places"])
 
-    return rows.mapInArrow(run, "id long, n long, digest long, digest2 long, required int, own long, prefix array<long>")
+    return rows.mapInArrow(run, "id long, n long, digest long, digest2 long, required int, rarity double, "
+                                "prefix array<long>, places array<int>")
 
 
 def _sets(rows: DataFrame) -> DataFrame:
@@ -168,14 +187,15 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     documents = written(_prefixes(rows, shingle_levels(rows)), "prefixes")
     usable = documents.where("n > 0 AND id IS NOT NULL")
     nodes = written(
-        usable.groupBy("digest", "digest2", "n", "required", "own", "prefix")
+        usable.groupBy("digest", "digest2", "n", "required", "rarity", "prefix", "places")
         .agg(F.min("id").alias("node"), F.count("*").alias("copies")), "nodes")
 
-    postings = nodes.select("node", "n", "required", "own", F.explode("prefix").alias("shingle"))
+    postings = nodes.select("node", "n", "required", "rarity", F.inline(F.arrays_zip("prefix", "places"))) \
+        .withColumnsRenamed({"prefix": "shingle", "places": "place"})
     groups = postings.groupBy("shingle").agg(
-        F.min(F.struct("own", "node", "n")).alias("centre"), F.count("*").alias("nodes")).where("nodes > 1")
+        F.min(F.struct("rarity", "node", "n")).alias("centre"), F.count("*").alias("nodes")).where("nodes > 1")
     groups = groups.select("shingle", F.col("centre.node").alias("centre"), F.col("centre.n").alias("centre_n")).checkpoint()
-    postings = written(postings.drop("own").join(groups, "shingle"), "postings")
+    postings = written(postings.drop("rarity").join(groups, "shingle"), "postings")
     sets = written(_sets(rows.join(postings.select(F.col("node").alias("id")).distinct(), "id", "left_semi")).dropDuplicates(["id"]), "sets")
 
     def sizes_fit(x: str, y: str) -> Column:
@@ -193,10 +213,13 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     # What is outside the component of its group's centre may still link with any other node.
     placed = written(labelled(labelled(postings, "node", "component"), "centre", "centre_component")
                      .withColumn("outside", F.col("component") != F.col("centre_component")), "placed")
-    others = placed.select("shingle", *[F.col(c).alias(f"other_{c}") for c in ("node", "n", "required", "component", "outside")])
+    others = placed.select("shingle", *[F.col(c).alias(f"other_{c}") for c in ("node", "n", "required", "place", "component", "outside")])
+    shared = F.ceil(PERCENT * (F.col("n") + F.col("other_n")) / (100 + PERCENT))
+    further = F.least("required", "other_required") - shared
     rest = (
         placed.where("outside").join(others, "shingle")
         .where((F.col("component") != F.col("other_component")) & sizes_fit("n", "other_n")
+               & (F.col("place") < F.col("n") + further) & (F.col("other_place") < F.col("other_n") + further)
                & (~F.col("other_outside") | (F.col("node") < F.col("other_node"))))
         .groupBy(*_ordered(F.col("node"), F.col("other_node")))
         .agg(F.count("*").alias("matches"), F.min(F.least("required", "other_required")).alias("required"))

@@ -11,7 +11,7 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
-CHUNK_BYTES = 8 << 20
+CHUNK_BYTES = 4 << 20
 
 
 def byte_classes(**classes: bytes) -> np.ndarray:
