@@ -316,7 +316,7 @@ def pending_production(runs: DataFrame) -> DataFrame:
 def inventory_health(products: DataFrame, movements: DataFrame, runs: DataFrame,
                      as_of: dt.date | str | None = None) -> DataFrame:
     """Per product stock position, sales velocity, cover and health status."""
-    totals = movement_totals(movements, as_of)
+    totals = movement_totals(movements, as_of_date(as_of))
     pending = pending_production(runs)
     zero = F.lit(0).cast("bigint")
     base = (

@@ -177,7 +177,7 @@ def stg_purchase_orders(purchase_orders: DataFrame) -> DataFrame:
         "expected_delivery_date",
         "actual_delivery_date",
         norm_label("status").alias("status"),
-        F.upper(F.trim("currency")).alias("currency"),
+        "currency",
         "notes",
     )
 

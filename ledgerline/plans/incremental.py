@@ -70,14 +70,9 @@ def _touched_buckets(keys: DataFrame) -> list[int]:
 
 
 def _write_buckets(df: DataFrame, path: str) -> None:
-    spark = df.sparkSession
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        # One task per bucket writes that bucket's file, instead of every task one file per bucket.
-        df.repartition(BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(path)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    # One task per bucket writes that bucket's file, instead of every task one file per bucket.
+    df.repartition(BUCKET).write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
+        .partitionBy(BUCKET).parquet(path)
 
 
 def _merge_into(batch: DataFrame, path: str, key: str, merge) -> None:

@@ -61,67 +61,54 @@ def rejection_reason(source: str):
     return reason
 
 
-LOAD_STATUS = "load_status"
-ACCEPTED, REJECTED = "accepted", "rejected"
+QUARANTINE = "raw_quarantine"
 
 
 def load_raw_sources(spark: SparkSession, folder: str, out_root: str, fmt: str = "parquet") -> DataFrame:
-    """Read each source with its declared schema and write it once, split into accepted and rejected rows.
-
-    A schema mismatch raises ``SchemaMismatch`` before anything is written.
-    Each source is scanned and written in a single pass as table
-    ``raw_<source>`` partitioned by ``load_status``: the ``accepted`` partition
-    is the raw table (rows unchanged, repeats included), the ``rejected``
-    partition is that source's quarantine with its ``reject_reason``.
-    ``raw_quarantine`` reads all rejected rows across sources.
+    """Read each source with its declared schema; write accepted rows and quarantine the others.
+
+    A schema mismatch raises ``SchemaMismatch`` before anything is written. Accepted rows
+    go unchanged, repeats included, to one table ``raw_<source>`` each; rejected rows of
+    all sources go to ``raw_quarantine`` with their source, reason and content.
     """
     frames = {name: read_source(spark, folder, name, fmt) for name in SOURCES}
+    rejected = _union([
+        df.withColumn("reason", rejection_reason(name)).where("reason IS NOT NULL").select(
+            F.lit(name).alias("source"), "reason", F.to_json(F.struct(*df.columns)).alias("row_json"))
+        for name, df in frames.items()
+    ])
 
     def load(name: str, df: DataFrame):
-        reason = rejection_reason(name)
-        marked = df.select(
-            "*",
-            reason.alias("reject_reason"),
-            F.when(reason.isNull(), ACCEPTED).otherwise(REJECTED).alias(LOAD_STATUS),
-        )
-        return lambda: store.publish(marked, out_root, f"raw_{name}", partition_by=[LOAD_STATUS])
+        return lambda: store.publish(df.where(rejection_reason(name).isNull()), out_root, f"raw_{name}")
 
-    run_concurrently({name: load(name, df) for name, df in frames.items()})
+    run_concurrently({name: load(name, df) for name, df in frames.items()}
+                     | {QUARANTINE: lambda: store.publish(rejected, out_root, QUARANTINE)})
     return raw_load_summary(spark, out_root)
 
 
 def read_raw(spark: SparkSession, out_root: str, name: str) -> DataFrame:
-    """Accepted rows of a loaded source, with its declared columns (partition-pruned read)."""
-    table = store.read_table(spark, out_root, f"raw_{name}")
-    return table.where(F.col(LOAD_STATUS) == ACCEPTED).select(*RAW_SCHEMAS[name].fieldNames())
+    """Accepted rows of a loaded source."""
+    return store.read_table(spark, out_root, f"raw_{name}")
 
 
 def raw_quarantine(spark: SparkSession, out_root: str) -> DataFrame:
     """All rejected rows across sources: source, reason and the row as JSON."""
-    parts = []
-    for name in SOURCES:
-        table = store.read_table(spark, out_root, f"raw_{name}")
-        parts.append(
-            table.where(F.col(LOAD_STATUS) == REJECTED).select(
-                F.lit(name).alias("source"),
-                F.col("reject_reason").alias("reason"),
-                F.to_json(F.struct(*RAW_SCHEMAS[name].fieldNames())).alias("row_json"),
-            )
-        )
-    return _union(parts)
+    return store.read_table(spark, out_root, QUARANTINE)
 
 
 def raw_load_summary(spark: SparkSession, out_root: str) -> DataFrame:
-    accepted = F.col(LOAD_STATUS) == ACCEPTED
-    return _union([
-        store.read_table(spark, out_root, f"raw_{name}").agg(
-            F.count(F.lit(1)).alias("rows_read"),
-            F.count(F.when(accepted, F.lit(1))).alias("rows_loaded"),
-            F.count(F.when(~accepted, F.lit(1))).alias("rows_rejected"),
-            F.countDistinct(F.when(accepted, F.col(key_column(name)))).alias("distinct_keys"),
-        ).select(F.lit(name).alias("source"), "rows_read", "rows_loaded", "rows_rejected", "distinct_keys")
+    """Per source the rows read, loaded and rejected, and its distinct keys."""
+    loaded = _union([
+        read_raw(spark, out_root, name).agg(
+            F.count("*").alias("rows_loaded"), F.countDistinct(key_column(name)).alias("distinct_keys"),
+        ).select(F.lit(name).alias("source"), "rows_loaded", "distinct_keys")
         for name in SOURCES
     ])
+    rejected = raw_quarantine(spark, out_root).groupBy("source").agg(F.count("*").alias("n"))
+    rows_rejected = F.coalesce("n", F.lit(0)).cast("bigint")
+    return loaded.join(rejected, "source", "left").select(
+        "source", (F.col("rows_loaded") + rows_rejected).alias("rows_read"), "rows_loaded",
+        rows_rejected.alias("rows_rejected"), "distinct_keys")
 
 
 def raw_tables(spark: SparkSession, out_root: str) -> Tables:

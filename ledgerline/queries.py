@@ -68,32 +68,37 @@ def customer_order_history(spark, folder):
     return models(spark, folder).customer_history.select(*CUSTOMER_HISTORY_COLUMNS)
 
 
+def _replaced(spark: SparkSession, mart: str, df: DataFrame) -> DataFrame:
+    """Write the mart as a new version, which replaces the last one whole, and read that version."""
+    return spark.read.parquet(store.publish(df, output_root(spark, "marts"), mart))
+
+
 def fct_orders(spark, folder):
-    return models(spark, folder).fct_orders()
+    return _replaced(spark, "fct_orders", models(spark, folder).fct_orders())
 
 def dim_customers(spark, folder):
-    return models(spark, folder).dim_customers()
+    return _replaced(spark, "dim_customers", models(spark, folder).dim_customers())
 
 def dim_products(spark, folder):
-    return models(spark, folder).dim_products()
+    return _replaced(spark, "dim_products", models(spark, folder).dim_products())
 
 def dim_suppliers(spark, folder):
-    return models(spark, folder).dim_suppliers()
+    return _replaced(spark, "dim_suppliers", models(spark, folder).dim_suppliers())
 
 def dim_manufacturers(spark, folder):
-    return models(spark, folder).dim_manufacturers()
+    return _replaced(spark, "dim_manufacturers", models(spark, folder).dim_manufacturers())
 
 def fct_true_margin(spark, folder):
-    return models(spark, folder).fct_true_margin()
+    return _replaced(spark, "fct_true_margin", models(spark, folder).fct_true_margin())
 
 def fct_true_margin_run_grain(spark, folder):
     return models(spark, folder).fct_true_margin(grain="run")
 
 def fct_inventory_health(spark, folder):
-    return models(spark, folder).fct_inventory_health()
+    return _replaced(spark, "fct_inventory_health", models(spark, folder).fct_inventory_health())
 
 def fct_inventory_movements(spark, folder):
-    return models(spark, folder).fct_inventory_movements()
+    return _replaced(spark, "fct_inventory_movements", models(spark, folder).fct_inventory_movements())
 
 
 def product_list_margins(spark, folder):

@@ -51,6 +51,7 @@ def read_source(spark: SparkSession, folder: str, name: str, fmt: str = "parquet
         return (
             spark.read.schema(RAW_SCHEMAS[name])
             .option("header", True)
+            .option("enforceSchema", False)  # the header must name the declared columns, in order
             .option("mode", "FAILFAST")
             .csv(path)
         )
