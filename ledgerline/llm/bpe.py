@@ -3,7 +3,7 @@
 The tokenizers library encodes; Arrow batches carry the texts. Pre-tokens never cross
 the start of a space-led word, so a text is encoded as its words, each looked up in a
 bounded cache of words already encoded: the library sees a frequent word once per
-worker. Texts where a cut at spaces could fall inside a run of white space go to the
+task. Texts where a cut at spaces could fall inside a run of white space go to the
 library whole.
 
 A null text counts as an empty one and has no ids.
@@ -27,7 +27,7 @@ from tokenizers import Regex, Tokenizer, decoders, models, pre_tokenizers
 # The split pattern published with byte-level BPE rank files.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 INSIDE_SPACE_RUN = re.compile(r"\s (?!\S)")
-CACHED_WORDS = 800_000
+CACHED_WORDS = 300_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -72,11 +72,27 @@ class WordEncoder:
         tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
         self.tokenizer, self.dtype, self.cached_words = tokenizer, dtype, cached_words
         self.known: dict[str, bytes] = {}
+        shown_space = byte_characters()[ord(" ")]
+        vocabulary = tokenizer.get_vocab()
+        self.begins_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.begins_word[[i for token, i in vocabulary.items() if token.startswith(shown_space)]] = True
 
     def _bytes(self, texts: list[str]) -> list[bytes]:
         encoded = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(e.ids, self.dtype).tobytes() for e in encoded]
 
+    def _learn(self, words: list[str]) -> None:
+        """Cache words, which follow a space. One text holds many: a token with a space in front begins the next."""
+        plain = [w for w in words if w and not w[0].isspace()]
+        for at in range(0, len(plain), 1000):
+            part = plain[at:at + 1000]
+            ids = np.array(self.tokenizer.encode_batch_fast([" " + " ".join(part)], add_special_tokens=False)[0].ids)
+            cuts = (np.append(np.flatnonzero(self.begins_word[ids]), len(ids)) * np.dtype(self.dtype).itemsize).tolist()
+            raw = ids.astype(self.dtype).tobytes()
+            self.known.update(zip(part, [raw[a:b] for a, b in zip(cuts, cuts[1:])], strict=True))
+        others = [w for w in words if not w or w[0].isspace()]
+        self.known.update(zip(others, self._bytes([" " + w for w in others])))
+
     def encode(self, text: str) -> bytes:
         if INSIDE_SPACE_RUN.search(text):
             return self._bytes([text])[0]
@@ -92,19 +108,18 @@ class WordEncoder:
         if len(known) + len(missing) > self.cached_words:
             known.clear()
             missing = list(dict.fromkeys(words))
-        known.update(zip(missing, self._bytes([" " + w for w in missing])))
+        self._learn(missing)
         return head + b"".join(map(known.__getitem__, words))
 
 
-@functools.lru_cache(maxsize=2)
-def encoder(path: str, dtype: str = "<u4") -> WordEncoder:
-    """The worker's encoder for a tokenizer file, ``.json`` or ``.tiktoken`` ranks."""
+def encoder(path: str, dtype: str = "<u4", cached_words: int = CACHED_WORDS) -> WordEncoder:
+    """An encoder for a tokenizer file, ``.json`` or ``.tiktoken`` ranks."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     if path.endswith(".json"):
         filesystem, local = pa.fs.FileSystem.from_uri(path if "://" in path else "file://" + os.path.abspath(path))
         with filesystem.open_input_stream(local) as f:
-            return WordEncoder(Tokenizer.from_buffer(f.read()), dtype)
-    return WordEncoder(tokenizer_from_ranks(read_ranks(path)), dtype)
+            return WordEncoder(Tokenizer.from_buffer(f.read()), dtype, cached_words)
+    return WordEncoder(tokenizer_from_ranks(read_ranks(path)), dtype, cached_words)
 
 
 @functools.lru_cache(maxsize=2)
