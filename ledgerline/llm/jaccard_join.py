@@ -37,9 +37,10 @@ from ledgerline.llm.words import chunks, mixed, shingle_sets
 
 PERCENT = 80
 WORDS = 5
-LEVELS = 1 << 25
+LEVELS = 1 << 24
 RANGE_BYTES = 16 << 20
-COUNTED_SHINGLES = 3 << 20
+TEXT_BYTES = 2 << 20
+COUNTED_SHINGLES = 3 << 19
 LONGEST_REQUIREMENT = 4
 
 
@@ -73,7 +74,7 @@ def shingle_levels(rows: DataFrame) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = []
         for batch in batches:
-            for texts in chunks(_texts(batch)):
+            for texts in chunks(_texts(batch), TEXT_BYTES):
                 held.append(shingle_sets(texts, WORDS)[0])
                 if sum(map(len, held)) > COUNTED_SHINGLES:
                     yield packed(held)
@@ -113,7 +114,7 @@ def _prefixes(rows: DataFrame, levels: np.ndarray) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             at = 0
-            for texts in chunks(_texts(batch)):
+            for texts in chunks(_texts(batch), TEXT_BYTES):
                 ids = batch.column("id").slice(at, len(texts))
                 at += len(texts)
                 hashes, offsets = shingle_sets(texts, WORDS)
@@ -154,7 +155,7 @@ def _sets(rows: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             at = 0
-            for texts in chunks(_texts(batch)):
+            for texts in chunks(_texts(batch), TEXT_BYTES):
                 hashes, offsets = shingle_sets(texts, WORDS)
                 lists = pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(hashes.view(np.int64)))
                 yield pa.RecordBatch.from_arrays([batch.column("id").slice(at, len(texts)), lists], ["id", "shingles"])

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from ledgerline.llm.words import MULTIPLIER, byte_classes, chunks, span_hashes, spans
 
 ORDER = 5
-SAMPLE = 2000
+SAMPLE = 1000
 UNKNOWN = "und"
 LETTER = re.compile(r"[^\W\d_]")
 #: Bytes of words in lower-case text: letters of ASCII and all parts of other characters.
@@ -156,8 +156,13 @@ def cross_entropies(models: CharacterModels, texts: list[bytes]) -> np.ndarray:
         return sums[:, :-1] / sums[:, -1:]
 
 
-def _lowered(texts: pa.Array) -> list[bytes]:
-    return [(t.as_py() or "").lower().encode() for t in texts]
+def _lowered(texts: pa.Array) -> Iterator[bytes]:
+    return ((t.as_py() or "").lower().encode() for t in texts)
+
+
+def _batch_entropies(models: CharacterModels, texts: pa.Array) -> np.ndarray:
+    parts = [cross_entropies(models, part) for part in chunks(_lowered(texts), 2 << 20)]
+    return np.concatenate(parts or [np.zeros((0, len(models.languages)))])
 
 
 def _sampled(docs: DataFrame, sample: int, id_col: str, text_col: str, lang_col: str) -> DataFrame:
@@ -178,7 +183,7 @@ def train(docs: DataFrame, sample: int = SAMPLE, id_col: str = "doc_id", text_co
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             langs = np.array(batch.column("lang").to_pylist(), object)
-            texts = _lowered(batch.column("text"))
+            texts = list(_lowered(batch.column("text")))
             for lang in sorted(set(langs)):
                 words, of, _, _ = text_words([texts[i] for i in np.flatnonzero(langs == lang)])
                 yield pa.RecordBatch.from_pydict({"lang": [lang] * len(words), "word": words, "n": np.bincount(of, minlength=len(words))})
@@ -192,14 +197,14 @@ def train(docs: DataFrame, sample: int = SAMPLE, id_col: str = "doc_id", text_co
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            bits = cross_entropies(models, _lowered(batch.column("text")))
+            bits = _batch_entropies(models, batch.column("text"))
             own = [models.languages.index(x) if x in models.languages else 0 for x in batch.column("lang").to_pylist()]
             yield pa.RecordBatch.from_pydict({"lang": batch.column("lang"), "bits": bits[np.arange(len(own)), own]})
 
     seen = labels.mapInArrow(measure, "lang string, bits double").where("NOT isnan(bits)") \
         .groupBy("lang").agg(F.max("bits").alias("most")).toPandas().set_index("lang")["most"]
-    # A tenth above the least likely labelled text; a language without one takes the highest limit.
-    models.limits = np.array([1.1 * seen.get(x, seen.max() if len(seen) else np.inf) for x in models.languages])
+    # Half above the least likely labelled text; a language without one takes the highest limit.
+    models.limits = np.array([1.5 * seen.get(x, seen.max() if len(seen) else np.inf) for x in models.languages])
     return models
 
 
@@ -216,8 +221,7 @@ def identify(docs: DataFrame, models: CharacterModels, text_col: str = "text") -
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
         for batch in batches:
-            bits = np.concatenate([cross_entropies(model, t) for t in chunks(_lowered(batch.column(text_col)))]
-                                  or [np.zeros((0, len(model.languages)))])
+            bits = _batch_entropies(model, batch.column(text_col))
             known = np.array([bool(LETTER.search(t.as_py() or "")) for t in batch.column(text_col)], bool)
             best = np.where(known, np.argmin(np.nan_to_num(bits), axis=1), 0)
             relative = np.where(known, bits[np.arange(len(best)), best] / model.limits[best], np.inf)
