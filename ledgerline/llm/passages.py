@@ -3,17 +3,17 @@
 A byte is repeated when a string of ``LENGTH`` bytes covers it that also starts in a document
 with a smaller id. Every such string is found, and compared byte for byte:
 
-1. Each string of ``LENGTH`` bytes is named by the least hash of the 16-byte pieces in it, so
+1. Each string of ``LENGTH`` bytes is named by the least hash of the ``PIECE``-byte pieces in it, so
    equal strings have one name. Neighbouring strings of one name form a segment.
 2. Names are counted. A bit table of fixed size keeps the ones that occur more than once;
    segments of all other names can repeat nothing.
-3. Equal segments are combined, keeping the smallest document id. What is left of a range of
-   names is split into shards, each sorted into its Burrows-Wheeler transform. The transforms
+3. Equal segments are combined, keeping the smallest document id. Segments that differ but
+   have strings of one hash are split into shards, each sorted into its Burrows-Wheeler transform. The transforms
    are merged by refining how their rows interleave: each step sorts all rows by one more
    character without comparing suffixes, and after ``LENGTH`` steps the rows still together
    are the equal strings.
-4. Every segment learns the smallest document id of each of its strings, and the repeated
-   bytes of a document follow.
+4. Every segment, found by a 64-bit hash, learns the smallest document id of each of its
+   strings, and the repeated bytes of a document follow.
 
 A null text counts as an empty one. Rows without an id keep all their bytes and remove none.
 Rows that share an id do not repeat each other.
@@ -21,7 +21,6 @@ Rows that share an id do not repeat each other.
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -34,7 +33,7 @@ from ledgerline.llm.storage import written
 from ledgerline.llm.words import MULTIPLIER, chunks, mixed
 
 LENGTH = 50
-PIECE = 16
+PIECE = 24  # a multiple of 8
 STRINGS = 32  # at most so many strings in a segment
 TABLE_BITS = 28
 RANGE_BYTES = 16 << 20
@@ -49,7 +48,11 @@ def _segments(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, n
     if strings <= 0:
         return (np.array([], np.uint64), *(np.array([], int),) * 3)
     eights = np.ndarray((len(joined) - 7,), "<u8", joined, strides=(1,))
-    least = mixed(eights[:strings + LENGTH - PIECE] * MULTIPLIER ^ mixed(eights[8:strings + LENGTH - PIECE + 8]))
+    pieces = strings + LENGTH - PIECE
+    least = np.zeros(pieces, np.uint64)
+    for at in range(0, PIECE, 8):
+        least = (least + eights[at:at + pieces]) * MULTIPLIER
+    least = mixed(least)
     span = 1
     while 2 * span <= LENGTH - PIECE + 1:
         least = np.minimum(least[:-span], least[span:])
@@ -65,7 +68,8 @@ def _segments(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, n
     first = np.flatnonzero((place % STRINGS == 0) & inside)
     following = np.flatnonzero((place % STRINGS == 0) | ~inside)
     until = np.append(following, strings)[np.searchsorted(following, first, side="right")]
-    return least[first], of[first], first - (ends - [len(t) for t in texts])[of[first]], until - first
+    # Least hashes are small numbers; hashed again they fill all ranges evenly.
+    return mixed(least[first] + MULTIPLIER), of[first], first - (ends - [len(t) for t in texts])[of[first]], until - first
 
 
 def _encoded(batch: pa.RecordBatch) -> Iterator[bytes]:
@@ -101,8 +105,8 @@ def repeated_names(rows: DataFrame, bits: int) -> np.ndarray:
     return found.ravel()
 
 
-def _shared_segments(rows: DataFrame, table: np.ndarray, with_bytes: bool) -> DataFrame:
-    """Segments whose name occurs more than once, with their bytes or where they are."""
+def _shared_segments(rows: DataFrame, table: np.ndarray) -> DataFrame:
+    """Segments whose name occurs more than once: (name, id, start, segment)."""
     shared = rows.sparkSession.sparkContext.broadcast(table)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -113,18 +117,13 @@ def _shared_segments(rows: DataFrame, table: np.ndarray, with_bytes: bool) -> Da
                 bit = names >> np.uint64(64 - TABLE_BITS)
                 kept = (shared.value[bit >> np.uint64(3)] >> (np.uint64(7) - (bit & np.uint64(7))).astype(np.uint8)) & 1 == 1
                 names, of, start, strings = (x[kept] for x in (names, of, start, strings))
-                pieces = [texts[t][a:a + n + LENGTH - 1] for t, a, n in zip(of.tolist(), start.tolist(), strings.tolist())]
-                columns = {"name": pa.array(names.view(np.int64)), "id": pa.array(ids[at + of], pa.int64())}
-                if with_bytes:
-                    columns["segment"] = pa.array(pieces, pa.binary())
-                else:
-                    digests = [int.from_bytes(hashlib.blake2b(x, digest_size=8).digest(), "little", signed=True) for x in pieces]
-                    columns |= {"digest": pa.array(digests, pa.int64()), "start": pa.array(start, pa.int64())}
-                yield pa.RecordBatch.from_pydict(columns)
+                ends = (start + strings + LENGTH - 1).tolist()
+                yield pa.RecordBatch.from_pydict({
+                    "name": pa.array(names.view(np.int64)), "id": pa.array(ids[at + of], pa.int64()), "start": pa.array(start, pa.int64()),
+                    "segment": pa.array([texts[t][a:b] for t, a, b in zip(of.tolist(), start.tolist(), ends)], pa.binary())})
                 at += len(texts)
 
-    return rows.where("id IS NOT NULL").mapInArrow(
-        run, "name long, id long, " + ("segment binary" if with_bytes else "digest long, start long"))
+    return rows.where("id IS NOT NULL").mapInArrow(run, "name long, id long, start long, segment binary")
 
 
 def transform(segments: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -149,7 +148,7 @@ def transform(segments: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         step *= 2
     rows = np.argsort(rank, kind="stable")
     before = np.concatenate([[0], symbols[:-1]])
-    return before[rows].astype(np.uint16), rows
+    return before[rows].astype(np.uint16), rows.astype(np.int32)
 
 
 def merge(transforms: list[np.ndarray], steps: int = LENGTH) -> tuple[np.ndarray, np.ndarray]:
@@ -159,7 +158,9 @@ def merge(transforms: list[np.ndarray], steps: int = LENGTH) -> tuple[np.ndarray
     order), and whether it differs from the row before within these characters.
     """
     source = np.repeat(np.arange(len(transforms), dtype=np.uint8), [len(t) for t in transforms])
-    symbols, group = np.concatenate(transforms), np.zeros(len(source), np.int32)
+    used, symbols = np.unique(np.concatenate(transforms), return_inverse=True)
+    symbols = symbols.astype(np.uint8 if len(used) <= 256 else np.uint16)  # few symbols sort faster
+    group = np.zeros(len(source), np.int32)
     starts = np.zeros(len(source), bool)
     for _ in range(steps):
         now = np.empty_like(symbols)
@@ -194,16 +195,37 @@ def smallest_ids(segments: list[bytes], ids: np.ndarray) -> list[np.ndarray]:
     return found
 
 
+def may_share(segments: list[bytes]) -> np.ndarray:
+    """Whether a segment has a string whose hash occurs in another one as well."""
+    joined = np.frombuffer(b"".join(segments) + b"\0" * LENGTH, np.uint8)
+    eights = np.ndarray((len(joined) - 7,), "<u8", joined, strides=(1,))
+    strings = np.array([len(x) - LENGTH + 1 for x in segments])
+    of = np.repeat(np.arange(len(segments)), strings)
+    at = np.arange(len(of)) + of * (LENGTH - 1)
+    hashes = np.zeros(len(at), np.uint64)
+    for k in [*range(0, LENGTH - 8, 8), LENGTH - 8]:
+        hashes = (hashes ^ eights[at + k]) * MULTIPLIER
+        hashes ^= hashes >> np.uint64(32)
+    order = np.argsort(hashes)
+    same = np.concatenate([[False], hashes[order[1:]] == hashes[order[:-1]], [False]])
+    found = np.zeros(len(segments), bool)
+    found[of[order[same[1:] | same[:-1]]]] = True
+    return found
+
+
 def _owners(frame: pd.DataFrame) -> pd.DataFrame:
     segments, ids = frame["segment"].tolist(), frame["id"].to_numpy()
     alone = ~frame["name"].duplicated(keep=False).to_numpy()  # no other segment of the name
     found = [np.full(len(s) - LENGTH + 1, i) for s, i in zip(segments, ids)]
     rest = np.flatnonzero(~alone)
+    if len(rest):
+        rest = rest[may_share([segments[i] for i in rest])]
     if len(rest):
         for i, least in zip(rest.tolist(), smallest_ids([segments[i] for i in rest], ids[rest])):
             found[i] = least
-    digests = [int.from_bytes(hashlib.blake2b(x, digest_size=8).digest(), "little", signed=True) for x in segments]
-    return pd.DataFrame({"name": frame["name"], "digest": digests, "owners": found})
+    # A segment that occurs once and owns all its strings has nothing to remove.
+    useful = [n > 1 or bool((least < i).any()) for n, least, i in zip(frame["n"], found, ids)]
+    return pd.DataFrame({"digest": frame["digest"], "owners": found})[useful]
 
 
 def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -216,12 +238,14 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     size = rows.select(F.sum(F.octet_length("text"))).first()[0] or 0
     bits = min(max(6, (size // RANGE_BYTES).bit_length()), 16)
     table = repeated_names(rows, bits)
-    segments = _shared_segments(rows, table, True).groupBy("name", "segment").agg(F.min("id").alias("id"))
+    shared = _shared_segments(rows, table)
+    digest = F.xxhash64("segment").alias("digest")
+    segments = shared.groupBy("name", "segment").agg(F.min("id").alias("id"), F.count("*").alias("n")).select("*", digest)
     group = F.shiftrightunsigned("name", 64 - bits)
     owners = written(segments.groupBy(group).applyInPandas(
-        lambda frame: _owners(frame), "name long, digest long, owners array<long>"), "owners")
+        lambda frame: _owners(frame), "digest long, owners array<long>"), "owners")
     removed = (
-        _shared_segments(rows, table, False).join(owners, ["name", "digest"])
+        shared.select("id", "start", digest).join(owners, "digest")
         .withColumn("owned", F.transform("owners", lambda x: x < F.col("id"))).where(F.exists("owned", lambda x: x))
         .groupBy("id").agg(F.collect_list(F.struct("start", "owned")).alias("repeats"))  # at most the document's strings
     )

@@ -109,10 +109,10 @@ def test_words_encode_like_whole_texts():
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
     library = tiktoken.Encoding("own", pat_str=bpe.PATTERN, mergeable_ranks=bpe.read_ranks(path), special_tokens={})
     rng, parts = random.Random(1), [" ", "  ", "\n", "\t", "\xa0", "x", "xx", "'s", "00", "é", "日本", "😀", "==", "the", "."]
-    table = bpe.token_bytes(path)
+    table, encoder = bpe.token_bytes(path), bpe.encoder(path)
     for _ in range(3000):
         text = "".join(rng.choices(parts, k=rng.randint(0, 25)))
-        ids = bpe.encoder(path).encode(text)
+        ids = encoder.encode(text)
         assert np.frombuffer(ids, "<u4").tolist() == library.encode_ordinary(text)
         spans = bpe.token_spans(ids, table)
         assert not spans or spans[-1][1] == len(text)
