@@ -3,7 +3,7 @@
 The tokenizers library encodes; Arrow batches carry the texts. Pre-tokens never cross
 the start of a space-led word, so a text is encoded as its words, each looked up in a
 bounded cache of words already encoded: the library sees a frequent word once per
-task. Texts where a cut at spaces could fall inside a run of white space go to the
+worker. Texts where a cut at spaces could fall inside a run of white space go to the
 library whole.
 
 A null text counts as an empty one and has no ids.
@@ -27,7 +27,7 @@ from tokenizers import Regex, Tokenizer, decoders, models, pre_tokenizers
 # The split pattern published with byte-level BPE rank files.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 INSIDE_SPACE_RUN = re.compile(r"\s (?!\S)")
-CACHED_WORDS = 300_000
+CACHED_WORDS = 200_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -112,8 +112,9 @@ class WordEncoder:
         return head + b"".join(map(known.__getitem__, words))
 
 
+@functools.lru_cache(maxsize=1)
 def encoder(path: str, dtype: str = "<u4", cached_words: int = CACHED_WORDS) -> WordEncoder:
-    """An encoder for a tokenizer file, ``.json`` or ``.tiktoken`` ranks."""
+    """The worker's encoder for a tokenizer file, ``.json`` or ``.tiktoken`` ranks."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     if path.endswith(".json"):
         filesystem, local = pa.fs.FileSystem.from_uri(path if "://" in path else "file://" + os.path.abspath(path))

@@ -20,7 +20,6 @@ id are ordered by text.
 
 from __future__ import annotations
 
-import functools
 import uuid
 import zlib
 from collections.abc import Callable, Iterator
@@ -32,19 +31,13 @@ import pyarrow.fs
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerline.llm.bpe import WordEncoder, encoder
+from ledgerline.llm.bpe import encoder
 
 NULL_ID = np.iinfo("<i8").min
 SHARD_TEXT_BYTES = 32 << 20
 CACHED_WORDS = 1_000_000
 
 
-@functools.lru_cache(maxsize=1)
-def _worker_encoder(tokenizer: str, dtype: str) -> WordEncoder:
-    """Kept between the tasks of a worker, which then share the words they have learnt."""
-    return encoder(tokenizer, dtype, CACHED_WORDS)
-
-
 def _open_folder(folder: str) -> tuple[pa.fs.FileSystem, str]:
     return pa.fs.FileSystem.from_uri(folder if "://" in folder or folder.startswith("file:") else f"file://{folder}")
 
@@ -62,7 +55,7 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer: str, end_id: int = 0,
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         filesystem, root = _open_folder(folder)
         filesystem.create_dir(root, recursive=True)
-        enc, shard = _worker_encoder(tokenizer, dtype), uuid.uuid4().hex
+        enc, shard = encoder(tokenizer, dtype, CACHED_WORDS), uuid.uuid4().hex
         lengths, keys = [], []
         with filesystem.open_output_stream(f"{root}/{shard}.ids") as out:
             for batch in batches:
