@@ -236,6 +236,7 @@ def product_sales(lines: DataFrame, enriched: DataFrame, as_of: dt.date | str |
             F.min("order_date").alias("first_sale_date"),
             F.max("order_date").alias("last_sale_date"),
             sum_if(recent, "quantity").cast("bigint").alias("units_last_30_days"),
+            sum_if(recent, "line_rows").alias("line_items_last_30_days"),
         )
     )
 
@@ -273,6 +274,8 @@ def product_revenue(products: DataFrame, lines: DataFrame, enriched: DataFrame,
         revenue.alias("total_revenue"),
         "avg_selling_price",
         F.coalesce("total_line_items", zero).alias("total_line_items"),
+        F.coalesce("line_items_last_30_days", zero).alias("line_items_last_30_days"),
+        F.coalesce(F.col("total_discounts"), F.lit(0)).cast(MONEY).alias("total_discounts"),
         "first_sale_date",
         "last_sale_date",
         recent_units.alias("units_last_30_days"),
@@ -326,8 +329,13 @@ def inventory_health(products: DataFrame, movements: DataFrame, runs: DataFrame,
     )
     on_hand = (F.coalesce("net_quantity_change", zero) + F.col("catalog_stock_quantity")).cast("bigint")
     sold = F.coalesce("units_sold_last_30_days", zero)
+    breakdown = ["units_received", "units_sold", "units_returned", "units_written_off", "net_adjustments", "movement_count"]
     pos = base.select(
         "product_id",
+        "product_name",
+        "category",
+        *[F.coalesce(c, zero).alias(c) for c in breakdown],
+        "last_movement_date",
         on_hand.alias("current_stock_on_hand"),
         sold.alias("units_sold_last_30_days"),
         (sold.cast("double") / F.lit(30.0)).alias("avg_daily_sales_rate"),
@@ -368,6 +376,7 @@ def po_delivery(purchase_orders: DataFrame) -> DataFrame:
     return purchase_orders.groupBy("supplier_id").agg(
         F.count(F.lit(1)).alias("total_pos"),
         count_if(F.col("status") == "received").alias("received_pos"),
+        count_if(F.col("status").isin(*DELIVERED_PO_STATUSES)).alias("fulfilled_po_count"),
         count_if(F.col("status") == "cancelled").alias("cancelled_pos"),
         count_if(actual <= expected).alias("on_time_deliveries"),
         count_if(late).alias("late_deliveries"),
@@ -438,8 +447,13 @@ def supplier_performance(suppliers: DataFrame, purchase_orders: DataFrame, po_it
         "quoted_fill_rate",
         "quality_rating",
         "is_preferred",
+        "payment_terms_days",
+        F.col("avg_lead_time_days").alias("quoted_lead_time_days"),
+        "first_po_date",
+        "most_recent_po_date",
         F.coalesce("total_pos", zero).alias("total_pos"),
         received.alias("received_pos"),
+        F.coalesce("fulfilled_po_count", zero).alias("fulfilled_po_count"),
         F.coalesce("cancelled_pos", zero).alias("cancelled_pos"),
         F.coalesce("on_time_deliveries", zero).alias("on_time_deliveries"),
         F.coalesce("late_deliveries", zero).alias("late_deliveries"),
@@ -480,6 +494,9 @@ def run_summary(runs: DataFrame) -> DataFrame:
         F.sum(F.coalesce("defects_found", F.lit(0))).cast("bigint").alias("total_defects"),
         F.sum(F.coalesce(F.col("total_production_cost"), F.lit(0))).cast(MONEY).alias("total_labor_cost"),
         F.countDistinct("product_id").alias("distinct_products_made"),
+        F.avg(F.datediff("actual_end_date", "planned_start_date")).alias("avg_run_duration_days"),
+        F.min("planned_start_date").alias("first_run_date"),
+        F.max(F.coalesce("actual_end_date", "planned_start_date")).alias("most_recent_run_date"),
     )
 
 
@@ -521,6 +538,12 @@ def manufacturer_performance(manufacturers: DataFrame, runs: DataFrame, inputs:
         "avg_yield_rate",
         "defect_rate",
         "cost_per_unit_labor",
+        "production_capacity_units",
+        "quality_certification",
+        "avg_run_duration_days",
+        "first_run_date",
+        "most_recent_run_date",
+        "distinct_products_made",
         F.coalesce("total_runs", zero).alias("total_runs"),
         F.coalesce("completed_runs", zero).alias("completed_runs"),
         F.coalesce("cancelled_runs", zero).alias("cancelled_runs"),
@@ -534,6 +557,7 @@ def manufacturer_performance(manufacturers: DataFrame, runs: DataFrame, inputs:
         material.alias("total_material_cost"),
         (labor + material).cast(MONEY).alias("total_manufacturing_cost"),
         F.when(actual > 0, ratio(labor + material, actual, 4)).alias("true_cost_per_unit"),
+        ratio(labor, actual, 4).alias("avg_labor_cost_per_unit"),
         F.coalesce("distinct_materials_used", zero).alias("distinct_materials_used"),
     )
     return perf.withColumn(

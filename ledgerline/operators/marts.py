@@ -120,7 +120,8 @@ def fct_orders(enriched: DataFrame, history: DataFrame, with_extras: bool = Fals
     oversized partitions a very large account gives the order side.
     """
     df = left_join_spreading_null_keys(enriched, customer_attributes(history), "customer_id", "order_id")
-    extras = [surrogate_key("order_id").alias("order_sk")]
+    extras = [surrogate_key("order_id").alias("order_sk"), "order_week", "order_day_of_week", "items_subtotal",
+              "gross_merchandise_value", "header_discount_amount", "items_discount_total"]
     return _finish(df, FCT_ORDERS_COLUMNS, extras, with_extras)
 
 
@@ -194,7 +195,8 @@ def product_list_margins(product_dim: DataFrame) -> DataFrame:
 def dim_products(revenue: DataFrame, with_extras: bool = False) -> DataFrame:
     df = product_dimension(revenue)
     extras = [surrogate_key("product_id").alias("product_sk"), "product_name", "subcategory",
-              "is_in_stock", "list_margin_dollars"]
+              "is_in_stock", "list_margin_dollars", "total_line_items", "line_items_last_30_days", "total_discounts",
+              "first_sale_date", "last_sale_date"]
     return _finish(df, DIM_PRODUCTS_COLUMNS, extras, with_extras)
 
 
@@ -208,7 +210,9 @@ def supplier_flag_columns() -> list:
 
 
 def dim_suppliers(perf: DataFrame, with_extras: bool = False) -> DataFrame:
-    extras = [surrogate_key("supplier_id").alias("supplier_sk"), "supplier_name", *supplier_flag_columns()]
+    extras = [surrogate_key("supplier_id").alias("supplier_sk"), "supplier_name", "supplier_type", "country",
+              "payment_terms_days", "quoted_lead_time_days", "avg_actual_lead_time_days", "fulfilled_po_count",
+              "cancelled_pos", "first_po_date", "most_recent_po_date", "total_po_spend", *supplier_flag_columns()]
     return _finish(perf, DIM_SUPPLIERS_COLUMNS, extras, with_extras)
 
 
@@ -227,7 +231,11 @@ def manufacturer_flag_columns() -> list:
 
 
 def dim_manufacturers(perf: DataFrame, with_extras: bool = False) -> DataFrame:
-    extras = [surrogate_key("manufacturer_id").alias("manufacturer_sk"), "manufacturer_name",
+    extras = [surrogate_key("manufacturer_id").alias("manufacturer_sk"), "manufacturer_name", "country",
+              "production_capacity_units", "quality_certification", "cancelled_runs", "in_progress_runs",
+              "total_planned_units", "total_actual_units", "total_defects", "avg_run_duration_days",
+              "avg_labor_cost_per_unit", "total_manufacturing_cost", "first_run_date", "most_recent_run_date",
+              "distinct_products_made", "distinct_materials_used",
               *manufacturer_flag_columns()]
     return _finish(perf, DIM_MANUFACTURERS_COLUMNS, extras, with_extras)
 
@@ -268,7 +276,9 @@ def inventory_flag_columns() -> list:
 
 
 def fct_inventory_health(health: DataFrame, with_extras: bool = False) -> DataFrame:
-    extras = [surrogate_key("product_id").alias("product_sk"), *inventory_flag_columns()]
+    extras = [surrogate_key("product_id").alias("product_sk"), "product_name", "category", "units_received",
+              "units_sold", "units_returned", "units_written_off", "net_adjustments", "movement_count",
+              "last_movement_date", *inventory_flag_columns()]
     return _finish(health, FCT_INVENTORY_HEALTH_COLUMNS, extras, with_extras)
 
 

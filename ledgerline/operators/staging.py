@@ -8,10 +8,6 @@ grain of dirty sources:
   aggregate, so each task pre-reduces its versions before the shuffle.
 * ``order_items`` and ``inventory_movements`` carry exact repeats; staging keeps
   each key once.
-
-Order lines are clustered by ``order_id`` before de-duplication (copies share
-their order), so the later per-order summary and the join with orders reuse the
-same partitioning instead of shuffling again.
 """
 
 from __future__ import annotations
@@ -197,6 +193,11 @@ def stg_purchase_order_items(purchase_order_items: DataFrame) -> DataFrame:
     )
 
 
+def stg_supplier_materials(supplier_materials: DataFrame) -> DataFrame:
+    """Supplier contracts: who sells which material at what quoted price, and for how long."""
+    return supplier_materials.withColumn("quoted_unit_price", money("quoted_unit_price", 10, 4))
+
+
 def stg_production_runs(production_runs: DataFrame) -> DataFrame:
     planned, actual = F.col("planned_quantity"), F.col("actual_quantity")
     cost = money("cost_per_unit", 10, 2)

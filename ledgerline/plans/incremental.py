@@ -1,25 +1,26 @@
 """Incremental maintenance: merge arriving rows instead of rebuilding whole tables.
 
-Keyed targets (current orders, enriched orders) are Parquet tables partitioned
-by a hash bucket of their key. A batch touches only the buckets of its keys:
-those buckets are read, merged with the batch, materialised with
-``checkpoint()`` (so the write no longer depends on the files it replaces) and
-written back with dynamic partition overwrite. Untouched buckets are never read
-or rewritten. Merges keep, per key, the version with the greatest
-``updated_at``, so applying batches in any order or more than once gives the
-same table.
-
-Append-only facts (movements) are partitioned by month; a batch appends only
-ids not yet present, checked by an anti-join against the months the batch
-touches (a repeated movement is an identical row, so it falls in the same
-month).
+A keyed target (current orders, order versions, enriched orders) is a folder with two
+published tables. Every batch writes its own rows as a version of ``deltas`` and reads
+nothing of the target. Once ``MAX_DELTAS`` of them wait, they are merged with the newest
+version of ``base`` into the next one. Readers merge ``base`` with the deltas after it.
+
+Merging keeps the newest row of a key, so batches may come in any order and more than
+once. A version counts only once its write is committed: after a stop the batch is
+either in the target or not, and applying it again gives the same table. One job at a
+time may write a target.
+
+The movements fact only grows. It is partitioned by month; a batch appends the ids that
+the months it touches do not have yet (a repeated movement is an identical row, so it
+falls in the same month).
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerline.operators import intermediate as im
@@ -27,66 +28,62 @@ from ledgerline.operators import marts as mt
 from ledgerline.operators import staging as st
 from ledgerline.sources import store
 
-# Hash buckets of a new keyed target, from the session setting below. Size it so
-# one bucket holds a few hundred MB (a batch rewrites only the buckets it
-# touches): the default suits tests, thousands suit tables of many terabytes.
-# A target keeps the count it was created with (recorded in the target folder),
-# so changing the setting never splits a key over two buckets.
-BUCKETS_SETTING = "spark.ledgerline.merge.buckets"
-DEFAULT_BUCKETS = 64
-BUCKET_COUNT_FILE = "_bucket_count"
-# Partition column; it must not start with "_" or "." (Spark skips such folders when listing).
-BUCKET = "key_bucket"
+MAX_DELTAS = 16
+Merge = Callable[[DataFrame], DataFrame]
 
 
-def bucket_of(key: str, buckets: int = DEFAULT_BUCKETS):
-    return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
+def _waiting(spark: SparkSession, path: str) -> tuple[str | None, list[str]]:
+    """Newest version of ``base``, and the versions of ``deltas`` that it does not hold."""
+    base = store.latest_version(spark, path, "base")
+    held = base.split("_")[0] if base else ""
+    return base, [v for v in store.versions(spark, path, "deltas") if v > held]
 
 
-def target_buckets(spark: SparkSession, path: str) -> int:
-    """Bucket count of the keyed target at ``path``, fixed when its first batch is written.
+def target_exists(spark: SparkSession, path: str) -> bool:
+    base, deltas = _waiting(spark, path)
+    return bool(base or deltas)
 
-    The count is recorded before the first write, so a first write that fails
-    midway leaves a count that the retry reuses.
-    """
-    stored = store.read_marker(spark, f"{path}/{BUCKET_COUNT_FILE}")
-    if stored:
-        return int(stored)
-    buckets = int(spark.conf.get(BUCKETS_SETTING, str(DEFAULT_BUCKETS)))
-    if buckets < 1:
-        raise ValueError(f"{BUCKETS_SETTING} must be positive, not {buckets}")
-    store.write_marker(spark, f"{path}/{BUCKET_COUNT_FILE}", str(buckets))
-    return buckets
 
+def read_target(spark: SparkSession, path: str, merge: Merge) -> DataFrame:
+    """All rows applied so far, merged."""
+    base, deltas = _waiting(spark, path)
+    if not base and not deltas:
+        raise FileNotFoundError(f"nothing has been written to {path}")
+    folders = [store.version_path(path, "deltas", v) for v in deltas]
+    if base:
+        folders.insert(0, store.version_path(path, "base", base))
+    rows = spark.read.parquet(*folders)
+    return merge(rows) if len(folders) > 1 else rows
 
-def target_exists(spark: SparkSession, path: str) -> bool:
-    """True once a first batch has been written (dynamic overwrites leave no _SUCCESS marker)."""
-    return store.has_data_entries(spark, path)
 
+def compact(spark: SparkSession, path: str, merge: Merge) -> None:
+    """Merge the waiting deltas into a new version of ``base``."""
+    _, deltas = _waiting(spark, path)
+    if deltas:
+        # The name says which deltas are in it, and is new for each attempt.
+        store.publish(read_target(spark, path, merge), path, "base", version=f"{deltas[-1]}_{store.new_version()}")
 
-def _touched_buckets(keys: DataFrame) -> list[int]:
-    """Bucket numbers present in a batch: at most the target's bucket count of small integers."""
-    return sorted(r[0] for r in keys.select(BUCKET).distinct().collect())
 
+def apply_batch(batch: DataFrame, path: str, merge: Merge) -> None:
+    """Add ``batch``, which has the target's columns, to the target at ``path``."""
+    store.publish(merge(batch), path, "deltas")
+    if len(_waiting(batch.sparkSession, path)[1]) >= MAX_DELTAS:
+        compact(batch.sparkSession, path, merge)
 
-def _write_buckets(df: DataFrame, path: str) -> None:
-    # One task per bucket writes that bucket's file, instead of every task one file per bucket.
-    df.repartition(BUCKET).write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
-        .partitionBy(BUCKET).parquet(path)
 
+def load_periods(df: DataFrame, column: str = "_loaded_at", unit: str = "year") -> list[dt.date]:
+    """Distinct load periods present in ``df`` (a handful of dates), in load order."""
+    period = F.date_trunc(unit, F.col(column)).cast("date").alias("period")
+    return sorted(r[0] for r in df.select(period).distinct().collect())
+
+
+def _period_end(start: dt.date, unit: str) -> Column:
+    return F.expr(f"CAST(DATE'{start.isoformat()}' + INTERVAL 1 {unit} AS TIMESTAMP)")
 
-def _merge_into(batch: DataFrame, path: str, key: str, merge) -> None:
-    """Merge ``batch`` (already carrying BUCKET) into the bucketed table at ``path``."""
-    spark = batch.sparkSession
-    if target_exists(spark, path):
-        buckets = _touched_buckets(batch)
-        if not buckets:
-            return
-        current = spark.read.parquet(path).where(F.col(BUCKET).isin(buckets))
-        merged = merge(current.unionByName(batch, allowMissingColumns=False))
-    else:
-        merged = merge(batch)
-    _write_buckets(merged.checkpoint(), path)
+
+def in_period(column: str, start: dt.date, unit: str = "year") -> Column:
+    """Whether a timestamp lies in the period; a plain range, which the Parquet scan can skip by."""
+    return (F.col(column) >= F.lit(start).cast("timestamp")) & (F.col(column) < _period_end(start, unit))
 
 
 # ------------------------------------------------------------- current orders
@@ -97,33 +94,17 @@ CURRENT_ORDER_COLUMNS = [
 ]
 
 
-def _latest_typed_orders(rows: DataFrame) -> DataFrame:
-    typed = st.type_orders(rows).select(*CURRENT_ORDER_COLUMNS)
-    return st.latest_order_versions(typed).select(*CURRENT_ORDER_COLUMNS)
+def newest_orders(typed: DataFrame) -> DataFrame:
+    return st.latest_order_versions(typed.select(*CURRENT_ORDER_COLUMNS)).select(*CURRENT_ORDER_COLUMNS)
 
 
 def upsert_current_orders(batch: DataFrame, path: str) -> None:
     """Merge raw ``shop_orders`` rows into the current-orders table at ``path``."""
-    buckets = target_buckets(batch.sparkSession, path)
-    incoming = _latest_typed_orders(batch).withColumn(BUCKET, bucket_of("order_id", buckets))
-    _merge_into(
-        incoming, path, "order_id",
-        lambda df: st.latest_order_versions(df).select(*CURRENT_ORDER_COLUMNS, BUCKET),
-    )
+    apply_batch(st.type_orders(batch), path, newest_orders)
 
 
 def read_current_orders(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).select(*CURRENT_ORDER_COLUMNS)
-
-
-def load_periods(df: DataFrame, column: str = "_loaded_at", unit: str = "year") -> list:
-    """Distinct load periods present in ``df`` (a handful of dates), in load order."""
-    period = F.date_trunc(unit, F.col(column)).cast("date").alias("period")
-    return sorted(r[0] for r in df.select(period).distinct().collect())
-
-
-def in_period(column: str, start: dt.date, unit: str = "year"):
-    return F.date_trunc(unit, F.col(column)).cast("date") == F.lit(start)
+    return read_target(spark, path, newest_orders)
 
 
 def backfill_current_orders(shop_orders: DataFrame, path: str, unit: str = "year") -> DataFrame:
@@ -133,6 +114,40 @@ def backfill_current_orders(shop_orders: DataFrame, path: str, unit: str = "year
     return read_current_orders(shop_orders.sparkSession, path)
 
 
+# ------------------------------------------------------------- order versions
+
+ORDER_HISTORY_COLUMNS = [
+    "order_id", "version_number", "valid_from", "valid_to", "is_current", "customer_id", "order_date",
+    "status", "total_amount", "shipping_amount", "discount_amount",
+]
+
+
+def with_validity(versions: DataFrame) -> DataFrame:
+    """Each version of an order once, numbered and valid until the next one begins."""
+    by_time = Window.partitionBy("order_id").orderBy("valid_from")
+    return (
+        versions.drop("version_number", "valid_to", "is_current").dropDuplicates(["order_id", "valid_from"])
+        .withColumn("version_number", F.row_number().over(by_time))
+        .withColumn("valid_to", F.lead("valid_from").over(by_time))
+        .withColumn("is_current", F.col("valid_to").isNull())
+        .select(*ORDER_HISTORY_COLUMNS)
+    )
+
+
+def add_order_versions(batch: DataFrame, path: str) -> None:
+    """Fit raw ``shop_orders`` rows into the version history at ``path``, however late they come."""
+    apply_batch(st.type_orders(batch).drop("_loaded_at").withColumnRenamed("updated_at", "valid_from"), path, with_validity)
+
+
+def backfill_order_versions(shop_orders: DataFrame, path: str, unit: str = "year") -> DataFrame:
+    """Apply the whole order history batch by batch; write and return the version history."""
+    spark = shop_orders.sparkSession
+    for start in load_periods(shop_orders, unit=unit):
+        add_order_versions(shop_orders.where(in_period("_loaded_at", start, unit)), path)
+    compact(spark, path, with_validity)
+    return read_target(spark, path, with_validity)
+
+
 # ------------------------------------------------------------- movements fact
 
 def movement_facts(batch: DataFrame, products: DataFrame) -> DataFrame:
@@ -142,20 +157,18 @@ def movement_facts(batch: DataFrame, products: DataFrame) -> DataFrame:
 def append_new_movements(batch: DataFrame, products: DataFrame, path: str) -> None:
     """Append the batch's movements whose movement_id is not yet in the fact at ``path``.
 
-    Repeats inside the batch collapse first; repeats of earlier batches are
-    removed by an anti-join restricted to the months the batch touches.
-    Re-running a batch after a stop appends nothing twice.
+    Repeats inside the batch collapse first. Repeats of earlier batches are removed by
+    an anti-join that reads the batch's months only. Re-running a batch after a stop
+    appends nothing twice.
     """
     spark = batch.sparkSession
     facts = movement_facts(batch, products)
-    if target_exists(spark, path):
-        months = facts.select("movement_month").distinct()
-        existing = spark.read.parquet(path).select("movement_id", "movement_month").join(
-            months, "movement_month", "left_semi"
-        )
-        facts = facts.join(existing, ["movement_id", "movement_month"], "left_anti")
-    facts = facts.checkpoint()
-    facts.write.mode("append").partitionBy("movement_month").parquet(path)
+    if store.has_data_entries(spark, path):
+        months = [r[0] for r in batch.select(F.trunc("movement_date", "month")).distinct().collect()]
+        existing = spark.read.parquet(path).where(F.col("movement_month").isin(months)).select("movement_id")
+        facts = facts.join(existing, "movement_id", "left_anti")
+    # A month's rows meet in few files; Spark splits large months and merges small ones.
+    facts.checkpoint().hint("rebalance", "movement_month").write.mode("append").partitionBy("movement_month").parquet(path)
 
 
 def read_movements_fact(spark: SparkSession, path: str) -> DataFrame:
@@ -176,6 +189,13 @@ INCREMENTAL_ENRICHED_COLUMNS = [
 ]
 
 
+def newest_enriched(rows: DataFrame) -> DataFrame:
+    """Per order the row that was computed from the most rows, i.e. up to the latest load."""
+    others = [c for c in INCREMENTAL_ENRICHED_COLUMNS if c != "order_id"]
+    newest = F.max(F.struct("loaded_until", *others)).alias("row")
+    return rows.groupBy("order_id").agg(newest).select("order_id", "row.*")
+
+
 def refresh_orders_enriched(batch_orders: DataFrame, batch_items: DataFrame, loaded_orders: DataFrame,
                             loaded_items: DataFrame, path: str) -> None:
     """Recompute the enriched rows of every order the batch touches, from all rows loaded so far.
@@ -184,40 +204,25 @@ def refresh_orders_enriched(batch_orders: DataFrame, batch_items: DataFrame, loa
     Orders touched only through a line are recomputed too; rows of untouched
     orders stay as they are.
     """
-    spark = batch_orders.sparkSession
-    count = target_buckets(spark, path)
     touched = (
-        batch_orders.select("order_id").unionByName(batch_items.select("order_id"))
-        .where(F.col("order_id").isNotNull()).distinct()
-        .withColumn(BUCKET, bucket_of("order_id", count))
+        batch_orders.select("order_id", "_loaded_at").unionByName(batch_items.select("order_id", "_loaded_at"))
+        .where("order_id IS NOT NULL").groupBy("order_id").agg(F.max("_loaded_at").alias("loaded_until"))
     ).checkpoint()
-    orders = st.stg_orders(loaded_orders.join(touched.select("order_id"), "order_id", "left_semi"))
-    lines = st.stg_order_items(loaded_items.join(touched.select("order_id"), "order_id", "left_semi"))
-    fresh = (
-        im.orders_enriched(orders, lines)
-        .select(*INCREMENTAL_ENRICHED_COLUMNS)
-        .withColumn(BUCKET, bucket_of("order_id", count))
-    )
-    if target_exists(spark, path):
-        buckets = _touched_buckets(touched)
-        kept = (
-            spark.read.parquet(path).where(F.col(BUCKET).isin(buckets))
-            .join(touched.select("order_id"), "order_id", "left_anti")
-        )
-        fresh = kept.unionByName(fresh)
-    _write_buckets(fresh.checkpoint(), path)
+    orders = st.stg_orders(loaded_orders.join(touched, "order_id", "left_semi"))
+    lines = st.stg_order_items(loaded_items.join(touched, "order_id", "left_semi"))
+    fresh = im.orders_enriched(orders, lines).select(*INCREMENTAL_ENRICHED_COLUMNS)
+    apply_batch(fresh.join(touched, "order_id"), path, newest_enriched)
 
 
 def read_orders_enriched(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).select(*INCREMENTAL_ENRICHED_COLUMNS)
+    return read_target(spark, path, newest_enriched).select(*INCREMENTAL_ENRICHED_COLUMNS)
 
 
 def backfill_orders_enriched(shop_orders: DataFrame, order_items: DataFrame, path: str,
                              unit: str = "year") -> DataFrame:
     periods = sorted(set(load_periods(shop_orders, unit=unit)) | set(load_periods(order_items, unit=unit)))
     for start in periods:
-        end = F.lit(start)
-        loaded = F.date_trunc(unit, F.col("_loaded_at")).cast("date") <= end
+        loaded = F.col("_loaded_at") < _period_end(start, unit)
         refresh_orders_enriched(
             shop_orders.where(in_period("_loaded_at", start, unit)),
             order_items.where(in_period("_loaded_at", start, unit)),

@@ -82,6 +82,10 @@ class Models:
     def po_items(self) -> DataFrame:
         return self.staged("stg_purchase_order_items")
 
+    @property
+    def contracts(self) -> DataFrame:
+        return self._memo("contracts", lambda: st.stg_supplier_materials(self.tables["supplier_materials"]))
+
     # intermediate --------------------------------------------------------
     @cached_property
     def orders_enriched(self) -> DataFrame:

@@ -13,6 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerline.operators import behaviour, histories, purchasing
 from ledgerline.operators import quality as dq
 from ledgerline.plans import jobs, metrics, reads, reports
 from ledgerline.plans.models import Models
@@ -57,6 +58,9 @@ def staged_purchase_order_items(spark, folder):
 def staged_production_runs(spark, folder):
     return models(spark, folder).runs
 
+def staged_supplier_materials(spark, folder):
+    return models(spark, folder).contracts
+
 
 # --------------------------------------------------------------- models & marts
 def orders_enriched(spark, folder):
@@ -131,6 +135,46 @@ def manufacturer_efficiency_score(spark, folder):
     return efficiency_score(models(spark, folder).manufacturer_performance)
 
 
+# --------------------------------------------------------------- histories and purchasing
+def supplier_purchase_history(spark, folder):
+    return histories.supplier_purchase_history(models(spark, folder).supplier_performance)
+
+def manufacturer_run_history(spark, folder):
+    return histories.manufacturer_run_history(models(spark, folder).manufacturer_performance)
+
+def product_sales_history(spark, folder):
+    return histories.product_sales_history(models(spark, folder).product_revenue)
+
+
+def month_end_inventory_value(spark, folder):
+    m = models(spark, folder)
+    return histories.month_end_inventory_value(m.products, m.movements, m.as_of)
+
+
+def supplier_material_coverage(spark, folder):
+    m = models(spark, folder)
+    return purchasing.supplier_material_coverage(m.tables["suppliers"], m.contracts)
+
+
+def cheapest_material_source(spark, folder):
+    m = models(spark, folder)
+    return purchasing.cheapest_material_source(m.tables["raw_materials"], m.contracts, m.tables["suppliers"], m.as_of)
+
+
+def purchase_prices_against_quotes(spark, folder):
+    m = models(spark, folder)
+    return purchasing.purchase_prices_against_quotes(m.purchase_orders, m.po_items, m.contracts)
+
+
+def customer_cohort_retention(spark, folder):
+    return behaviour.customer_cohort_retention(models(spark, folder).orders)
+
+
+def products_bought_together(spark, folder):
+    m = models(spark, folder)
+    return behaviour.products_bought_together(m.orders, m.tables["order_items"])
+
+
 # --------------------------------------------------------------- data quality
 def orphan_order_items(spark, folder):
     t = Tables.from_folder(spark, folder)
@@ -360,6 +404,12 @@ def upsert_current_orders(spark, folder):
     return inc.backfill_current_orders(Tables.from_folder(spark, folder)["shop_orders"], target)
 
 
+def order_version_history(spark, folder):
+    from ledgerline.plans import incremental as inc
+    target = inc.fresh_target(output_root(spark, "incremental"), "order_versions")
+    return inc.backfill_order_versions(Tables.from_folder(spark, folder)["shop_orders"], target)
+
+
 def incremental_movements_fact(spark, folder):
     from ledgerline.plans import incremental as inc
     t = Tables.from_folder(spark, folder)

@@ -1,4 +1,4 @@
-"""Declared schemas of the twelve raw extracts.
+"""Declared schemas of the raw extracts.
 
 Raw tables keep the loader's types (DOUBLE money, UTC timestamps); staging casts
 them. The first column of every source is its key.
@@ -85,9 +85,15 @@ RAW_SCHEMAS: dict[str, StructType] = {
         ("reference_id", S), ("movement_date", D), ("unit_cost", DB), ("notes", S),
         ("_loaded_at", TS),
     ),
+    "supplier_materials": _schema(
+        ("supplier_material_id", S), ("supplier_id", S), ("material_id", S), ("quoted_unit_price", DB),
+        ("min_order_quantity", I), ("lead_time_days", I), ("is_primary_supplier", B),
+        ("contract_start_date", D), ("contract_end_date", D), ("_loaded_at", TS),
+    ),
 }
 
-SOURCES: list[str] = list(RAW_SCHEMAS)
+# The extracts of the regular load. Supplier contracts come apart from it.
+SOURCES: list[str] = [name for name in RAW_SCHEMAS if name != "supplier_materials"]
 
 
 def key_column(source: str) -> str:

@@ -45,29 +45,6 @@ def has_data_entries(spark: SparkSession, path: str) -> bool:
     return any(not st.getPath().getName().startswith((".", "_")) for st in fs.listStatus(jpath))
 
 
-def read_marker(spark: SparkSession, path: str) -> str | None:
-    """Text of a small metadata file, or None when it does not exist."""
-    fs, jpath, jvm = _fs(spark, path)
-    if not fs.exists(jpath):
-        return None
-    stream = fs.open(jpath)
-    try:
-        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
-        return reader.readLine()
-    finally:
-        stream.close()
-
-
-def write_marker(spark: SparkSession, path: str, text: str) -> None:
-    """Write a one-line metadata file (replacing it); Spark readers skip ``_``-prefixed names."""
-    fs, jpath, _ = _fs(spark, path)
-    stream = fs.create(jpath, True)
-    try:
-        stream.write(bytearray(text.encode("utf-8")))
-    finally:
-        stream.close()
-
-
 def _committed_versions(spark: SparkSession, table_path: str) -> list[str]:
     fs, jpath, jvm = _fs(spark, table_path)
     if not fs.exists(jpath):
@@ -96,8 +73,7 @@ def publish(df: DataFrame, root: str, name: str, partition_by: list[str] | None
 
     ``version`` overrides the generated label (labels must sort in commit order).
     """
-    base = table_path(root, name)
-    path = f"{base}/{VERSION_PREFIX}{version or new_version()}"
+    path = version_path(root, name, version or new_version())
     writer = df.write.mode("errorifexists").format("parquet")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -105,15 +81,23 @@ def publish(df: DataFrame, root: str, name: str, partition_by: list[str] | None
     return path
 
 
+def versions(spark: SparkSession, root: str, name: str) -> list[str]:
+    """Labels of all committed versions, oldest first."""
+    return [v[len(VERSION_PREFIX):] for v in _committed_versions(spark, table_path(root, name))]
+
+
 def latest_version(spark: SparkSession, root: str, name: str) -> str | None:
     """Label of the newest committed version, or None."""
-    versions = _committed_versions(spark, table_path(root, name))
-    return versions[-1][len(VERSION_PREFIX):] if versions else None
+    return next(reversed(versions(spark, root, name)), None)
+
+
+def version_path(root: str, name: str, version: str) -> str:
+    return f"{table_path(root, name)}/{VERSION_PREFIX}{version}"
 
 
 def latest_path(spark: SparkSession, root: str, name: str) -> str | None:
-    versions = _committed_versions(spark, table_path(root, name))
-    return f"{table_path(root, name)}/{versions[-1]}" if versions else None
+    version = latest_version(spark, root, name)
+    return version_path(root, name, version) if version else None
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:

@@ -9,7 +9,7 @@
   time later) feeding a streaming aggregation per product; every trigger
   publishes the complete, bounded per-product result as a new table version.
 * ``stream_daily_order_revenue``: keeps the current version of every order in
-  a bucketed table and the per-day totals in a small table. Each micro-batch
+  a merged table and the per-day totals in a small table. Each micro-batch
   retracts the old version of every order it supersedes and adds the new
   one; the day table is versioned by batch id, so a replayed batch is detected
   and not counted twice.
@@ -121,14 +121,13 @@ def apply_order_batch(batch: DataFrame, batch_id: int, state_root: str) -> None:
     spark = batch.sparkSession
     current_path = f"{state_root}/current_orders"
     if batch_id > _last_batch(spark, state_root, "daily"):
-        incoming = inc._latest_typed_orders(batch)
+        incoming = inc.newest_orders(st.type_orders(batch)).checkpoint()
         if inc.target_exists(spark, current_path):
-            old = inc.read_current_orders(spark, current_path).join(
-                incoming.select("order_id"), "order_id", "left_semi"
-            )
-            winners = st.latest_order_versions(old.unionByName(incoming)).select(*inc.CURRENT_ORDER_COLUMNS)
-            changed = winners.join(old.select("order_id", "updated_at"), ["order_id", "updated_at"], "left_anti")
-            retracted = old.join(changed.select("order_id"), "order_id", "left_semi")
+            old = inc.read_current_orders(spark, current_path).join(incoming, "order_id", "left_semi").checkpoint()
+            known = old.select("order_id", F.col("updated_at").alias("known_at"))
+            changed = incoming.join(known, "order_id", "left").where("known_at IS NULL OR updated_at > known_at") \
+                .drop("known_at").checkpoint()
+            retracted = old.join(changed, "order_id", "left_semi")
             delta = _contribution(changed, 1).unionByName(_contribution(retracted, -1))
         else:
             delta = _contribution(incoming, 1)

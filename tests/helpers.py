@@ -12,7 +12,7 @@ import duckdb
 SOURCE_TABLES = [
     "shop_orders", "order_items", "customers", "products", "suppliers", "raw_materials",
     "manufacturers", "purchase_orders", "purchase_order_items", "production_runs",
-    "production_run_inputs", "inventory_movements",
+    "production_run_inputs", "inventory_movements", "supplier_materials",
 ]
 
 

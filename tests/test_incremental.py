@@ -51,25 +51,51 @@ def test_upsert_is_independent_of_batch_order_and_repeats(spark, tables, work):
     assert_same(inc.read_current_orders(spark, path), expected, "order_id")
 
 
-def test_target_keeps_its_bucket_count_when_the_setting_changes(spark, tables, work):
+def test_stopped_merge_loses_nothing(spark, tables, work, monkeypatch):
+    """A batch whose write, or whose merge into the base, stops midway is applied again."""
     orders = tables["shop_orders"]
     expected = st.stg_orders(orders).select(*inc.CURRENT_ORDER_COLUMNS)
-    periods = inc.load_periods(orders)
-    path = f"{work}/buckets"
-    try:
-        spark.conf.set(inc.BUCKETS_SETTING, "7")
-        inc.upsert_current_orders(orders.where(inc.in_period("_loaded_at", periods[0])), path)
-        spark.conf.set(inc.BUCKETS_SETTING, "13")
-        for start in periods[1:]:
-            inc.upsert_current_orders(orders.where(inc.in_period("_loaded_at", start)), path)
-    finally:
-        spark.conf.unset(inc.BUCKETS_SETTING)
-    assert inc.target_buckets(spark, path) == 7
-    stored = spark.read.parquet(path)
-    assert stored.select(inc.BUCKET).distinct().count() <= 7
+    batches = [orders.where(inc.in_period("_loaded_at", p)) for p in inc.load_periods(orders)]
+    path = f"{work}/stopped"
+    monkeypatch.setattr(inc, "MAX_DELTAS", 2)
+    publish = store.publish
+    for batch in batches:
+        for table in ("deltas", "base"):
+            def stop(df, root, name, *args, table=table, **more):
+                written = publish(df, root, name, *args, **more)
+                if name == table:
+                    os.remove(f"{written}/_SUCCESS")  # as if the job had stopped before its commit
+                    raise InterruptedError
+                return written
+
+            monkeypatch.setattr(store, "publish", stop)
+            try:
+                inc.upsert_current_orders(batch, path)
+            except InterruptedError:
+                pass
+            monkeypatch.setattr(store, "publish", publish)
+        inc.upsert_current_orders(batch, path)
+    assert store.exists(spark, path, "base")
     assert_same(inc.read_current_orders(spark, path), expected, "order_id")
 
 
+def test_late_versions_take_their_place_in_the_history(spark, tables, work):
+    orders = tables["shop_orders"]
+    want = sorted(map(tuple, inc.backfill_order_versions(orders, f"{work}/in-order").collect()), key=repr)
+    path = f"{work}/late"
+    for start in [*reversed(inc.load_periods(orders)), inc.load_periods(orders)[0]]:
+        inc.add_order_versions(orders.where(inc.in_period("_loaded_at", start)), path)
+    assert sorted(map(tuple, inc.read_target(spark, path, inc.with_validity).collect()), key=repr) == want
+
+
+def test_load_periods_are_ranges_that_reach_the_scan(spark, tables):
+    orders = tables["shop_orders"]
+    spark.conf.set("spark.sql.maxMetadataStringLength", 1000)
+    plan = orders.where(inc.in_period("_loaded_at", inc.load_periods(orders)[0]))._jdf.queryExecution().toString()
+    spark.conf.unset("spark.sql.maxMetadataStringLength")
+    assert "GreaterThanOrEqual(_loaded_at," in plan and "LessThan(_loaded_at," in plan
+
+
 def test_incremental_movements_fact_matches_full_build(spark, tables, work):
     path = f"{work}/mv"
     got = inc.backfill_movements_fact(tables["inventory_movements"], tables["products"], path)
