@@ -26,6 +26,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -213,19 +214,70 @@ def may_share(segments: list[bytes]) -> np.ndarray:
     return found
 
 
-def _owners(frame: pd.DataFrame) -> pd.DataFrame:
-    segments, ids = frame["segment"].tolist(), frame["id"].to_numpy()
-    alone = ~frame["name"].duplicated(keep=False).to_numpy()  # no other segment of the name
-    found = [np.full(len(s) - LENGTH + 1, i) for s, i in zip(segments, ids)]
-    rest = np.flatnonzero(~alone)
+def _owners(group: pa.Table) -> pa.Table:
+    """Segments that something repeats: their smallest id, and the smallest of each string where these differ."""
+    ids = group["id"].to_numpy()
+    useful, owners = group["n"].to_numpy() > 1, {}
+    _, name, count = np.unique(group["name"].to_numpy(), return_inverse=True, return_counts=True)
+    rest = np.flatnonzero(count[name] > 1)  # other segments have the same name
     if len(rest):
-        rest = rest[may_share([segments[i] for i in rest])]
-    if len(rest):
-        for i, least in zip(rest.tolist(), smallest_ids([segments[i] for i in rest], ids[rest])):
-            found[i] = least
-    # A segment that occurs once and owns all its strings has nothing to remove.
-    useful = [n > 1 or bool((least < i).any()) for n, least, i in zip(frame["n"], found, ids)]
-    return pd.DataFrame({"digest": frame["digest"], "owners": found})[useful]
+        segments = group["segment"].take(pa.array(rest)).to_pylist()
+        near = np.flatnonzero(may_share(segments))
+        if len(near):
+            rest = rest[near]
+            for i, least in zip(rest.tolist(), smallest_ids([segments[k] for k in near], ids[rest])):
+                if (least < ids[i]).any():
+                    owners[i], useful[i] = least, True
+    rows = np.flatnonzero(useful)
+    return pa.table({
+        "digest": group["digest"].take(pa.array(rows)), "first": pa.array(ids[rows]),
+        "owners": pa.array([owners.get(i) for i in rows.tolist()], pa.list_(pa.int64()))})
+
+
+def _covered(repeats: pa.ListArray, lengths: np.ndarray) -> np.ndarray:
+    """Which bytes of texts of these lengths, one after the other, lie in repeated strings."""
+    of = np.repeat(np.arange(len(lengths)), pc.fill_null(pc.list_value_length(repeats), 0).to_numpy())
+    start, strings, owned = repeats.flatten().flatten()
+    start, strings = start.to_numpy(), strings.to_numpy()
+    whole = owned.is_null().to_numpy(zero_copy_only=False)
+    sizes = pc.fill_null(pc.list_value_length(owned), 0).to_numpy()
+    single = np.flatnonzero(owned.flatten().to_numpy(zero_copy_only=False))  # strings of partly repeated segments
+    segment = np.repeat(np.arange(len(sizes)), sizes)[single]
+    first = np.concatenate([start[whole], start[segment] + single - (np.cumsum(sizes) - sizes)[segment]])
+    until = first + LENGTH + np.concatenate([strings[whole] - 1, np.zeros(len(single), int)])
+    of = np.concatenate([of[whole], of[segment]])
+    inside = until <= lengths[of]
+    begins = (np.cumsum(lengths) - lengths)[of]
+    total = int(lengths.sum()) + 1
+    change = np.bincount((begins + first)[inside], minlength=total) - np.bincount((begins + until)[inside], minlength=total)
+    return np.cumsum(change)[:-1] > 0
+
+
+def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Remove the repeats of whole batches of documents at once."""
+    for batch in batches:
+        at = 0
+        for texts in chunks(_encoded(batch)):
+            part = batch.slice(at, len(texts))
+            at += len(texts)
+            lengths = np.array([len(t) for t in texts])
+            ends = np.cumsum(lengths)
+            gone = _covered(part.column("repeats"), lengths)
+            begins = np.diff(gone.astype(np.int8), prepend=np.int8(0)) == 1
+            inner = (ends - lengths)[lengths > 0]
+            begins[inner] = gone[inner]  # a run ends with its document
+
+            def per_text(flags: np.ndarray) -> np.ndarray:
+                sums = np.concatenate([[0], np.cumsum(flags)])
+                return sums[ends] - sums[ends - lengths]
+
+            removed = per_text(gone)
+            offsets = np.concatenate([[0], np.cumsum(lengths - removed)]).astype(np.int32)
+            kept = np.frombuffer(b"".join(texts), np.uint8)[~gone]
+            yield pa.RecordBatch.from_arrays([
+                part.column("id"), pa.array(lengths), pa.array(removed), pa.array(per_text(begins)),
+                pa.BinaryArray.from_buffers(pa.binary(), len(texts), [None, pa.py_buffer(offsets), pa.py_buffer(kept)]),
+            ], ["id", "n_bytes", "n_removed", "n_spans", "kept"])
 
 
 def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -242,31 +294,13 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     digest = F.xxhash64("segment").alias("digest")
     segments = shared.groupBy("name", "segment").agg(F.min("id").alias("id"), F.count("*").alias("n")).select("*", digest)
     group = F.shiftrightunsigned("name", 64 - bits)
-    owners = written(segments.groupBy(group).applyInPandas(
-        lambda frame: _owners(frame), "digest long, owners array<long>"), "owners")
+    owners = written(segments.groupBy(group).applyInArrow(_owners, "digest long, first long, owners array<long>"), "owners")
+    strings = F.octet_length("segment").cast("long") - (LENGTH - 1)
     removed = (
-        shared.select("id", "start", digest).join(owners, "digest")
-        .withColumn("owned", F.transform("owners", lambda x: x < F.col("id"))).where(F.exists("owned", lambda x: x))
-        .groupBy("id").agg(F.collect_list(F.struct("start", "owned")).alias("repeats"))  # at most the document's strings
+        shared.select("id", "start", strings.alias("strings"), digest).join(owners, "digest")
+        .withColumn("owned", F.transform("owners", lambda x: x < F.col("id")))
+        .where(F.coalesce(F.exists("owned", lambda x: x), F.col("first") < F.col("id")))
+        .groupBy("id").agg(F.collect_list(F.struct("start", "strings", "owned")).alias("repeats"))  # at most the document's strings
     )
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            out = []
-            for doc, text, repeats in zip(*(batch.column(c) for c in ("id", "text", "repeats"))):
-                data = (text.as_py() or "").encode()
-                change = np.zeros(len(data) + 1, np.int64)
-                for repeat in repeats.as_py() or []:
-                    at = repeat["start"] + np.flatnonzero(repeat["owned"])
-                    at = at[at + LENGTH <= len(data)]
-                    np.add.at(change, at, 1)
-                    np.add.at(change, at + LENGTH, -1)
-                gone = np.cumsum(change)[:-1] > 0
-                out.append({"id": doc.as_py(), "n_bytes": len(data), "n_removed": int(gone.sum()),
-                            "n_spans": int((np.diff(gone.astype(np.int8), prepend=0) == 1).sum()),
-                            "kept": np.frombuffer(data, np.uint8)[~gone].tobytes()})
-            yield pa.RecordBatch.from_pylist(out, pa.schema([
-                ("id", pa.int64()), ("n_bytes", pa.int64()), ("n_removed", pa.int64()), ("n_spans", pa.int64()), ("kept", pa.binary())]))
-
-    cleaned = rows.join(removed, "id", "left").mapInArrow(cut, "id long, n_bytes long, n_removed long, n_spans long, kept binary")
+    cleaned = rows.join(removed, "id", "left").mapInArrow(_cut, "id long, n_bytes long, n_removed long, n_spans long, kept binary")
     return cleaned.withColumnRenamed("id", id_col)
