@@ -25,6 +25,8 @@ from ledgerline.llm import (
     top_k,
 )
 
+BROADCAST_IDS = 5_000_000
+
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
@@ -99,9 +101,12 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 def domain_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How much more each document resembles the ones labelled good than all documents."""
     good = _table(spark, folder, "labels").where("quality = 1 AND toxic = 0").select("doc_id")
-    # Written, the ids have a known size, by which Spark may broadcast them instead of moving texts.
+    good = storage.written(good, "good-ids")
+    few = good.count() <= BROADCAST_IDS
     # Distinct, they cannot repeat a document, so Spark leaves the join out where only texts are read.
-    good = storage.written(good, "good-ids").distinct().withColumn("target", F.lit(True))
+    good = good.distinct().withColumn("target", F.lit(True))
+    if few:
+        good = F.broadcast(good)  # or the join would move all texts
     docs = _table(spark, folder, "documents").select("doc_id", "text")
     return domains.domain_scores(docs.join(good, "doc_id", "left"))
 

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import math
 import os
 import random
 import re
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -165,3 +167,28 @@ def test_learned_scores_on_held_out_rows(spark):
     assert min(scores[i].score for i in range(200, 400) if i % 5) > max(scores[i].score for i in range(200, 400, 5))
     domain = by_id(domain_scores.domain_scores(corpus.withColumn("target", F.col("lang") == "aa")))
     assert domain[900].score is None and domain[0].score < domain[1].score
+
+
+def test_domain_scores_count_every_word_and_pair(spark, docs, nothing, monkeypatch):
+    texts = {i: (text or "").lower().split() for i, text, *_ in made_up_rows()}
+    models = []
+    for chosen in ([i for i in texts if i % 3 == 0], list(texts)):
+        words = Counter(w for i in chosen for w in texts[i])
+        pairs = Counter(p for i in chosen for p in zip([None, *texts[i]], texts[i]))
+        models.append((words, pairs, sum(words.values()), sum(1 for i in chosen if texts[i])))
+    vocabulary = len(models[1][0])
+
+    def loss(text, words, pairs, total, begun):
+        return sum(-math.log2((pairs[a, b] + 2 * (words[b] + 1) / (total + vocabulary)) / ((begun if a is None else words[a]) + 2))
+                   for a, b in zip([None, *text], text)) / len(text)
+
+    marked = docs.withColumn("target", F.col("doc_id") % 3 == 0)
+    for often in (1, 40, 10**9):  # all counts sent to every task, some, and none
+        monkeypatch.setattr(domain_scores, "OFTEN", often)
+        found = by_id(domain_scores.domain_scores(marked))
+        assert found.keys() == texts.keys()
+        for i, text in texts.items():
+            expected = [loss(text, *m) for m in models] if text else [None, None]
+            assert found[i].n_words == len(text)
+            assert [found[i].target_loss, found[i].background_loss] == (pytest.approx(expected, abs=1e-4) if text else expected)
+    assert domain_scores.domain_scores(nothing.withColumn("target", F.lit(True))).count() == 0
