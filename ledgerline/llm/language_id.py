@@ -2,8 +2,9 @@
 
 Each language has an interpolated Kneser-Ney model over the characters of words, a space
 on either side. The language of a text is the one whose model gives its words the lowest
-cross-entropy per character. A text that even the best model finds less likely than
-almost all labelled texts of that language is rejected.
+cross-entropy per character. A text that even the best model finds far less likely than
+``TYPICAL`` of the labelled texts of that language is rejected; the few others, which may
+be labelled wrongly, have no say. The mean over a short text varies more, so it may be higher.
 
 Models are fitted on a bounded sample: at most ``sample`` labelled documents a language,
 half for counts and half to calibrate rejection. They are small, sorted arrays of hashed
@@ -29,6 +30,9 @@ from ledgerline.llm.words import MULTIPLIER, byte_classes, chunks, span_hashes,
 
 ORDER = 5
 SAMPLE = 1000
+TYPICAL = 0.95
+#: Three standard errors of a mean over one character; losses vary by about 4 bits.
+SHORT_MARGIN = 12.0
 UNKNOWN = "und"
 LETTER = re.compile(r"[^\W\d_]")
 #: Bytes of words in lower-case text: letters of ASCII and all parts of other characters.
@@ -48,7 +52,7 @@ class CharacterModels:
     grams: list[np.ndarray]
     seen: list[np.ndarray]
     back: list[np.ndarray]
-    limits: np.ndarray  # highest cross-entropy accepted, per language
+    limits: np.ndarray  # highest cross-entropy accepted for a long text, per language
 
 
 def _characters(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -145,15 +149,15 @@ def text_words(texts: list[bytes]) -> tuple[list[str], np.ndarray, np.ndarray, n
 
 
 def cross_entropies(models: CharacterModels, texts: list[bytes]) -> np.ndarray:
-    """Bits per character of each text under each model; nan for a text without words."""
+    """Bits per character of each text under each model, nan for a text without words; last, its characters."""
     words, of, _, offsets = text_words(texts)
     if not words:
-        return np.full((len(texts), len(models.languages)), np.nan)
+        return np.tile([*[np.nan] * len(models.languages), 0], (len(texts), 1))
     bits = np.concatenate([word_bits(models, words), [[len(w) + 1] for w in words]], axis=1)
     sums = np.concatenate([np.zeros((1, bits.shape[1])), np.cumsum(bits[of], axis=0, dtype=float)])
     sums = sums[offsets[1:]] - sums[offsets[:-1]]
     with np.errstate(invalid="ignore", divide="ignore"):
-        return sums[:, :-1] / sums[:, -1:]
+        return np.concatenate([sums[:, :-1] / sums[:, -1:], sums[:, -1:]], axis=1)
 
 
 def _lowered(texts: pa.Array) -> Iterator[bytes]:
@@ -162,7 +166,7 @@ def _lowered(texts: pa.Array) -> Iterator[bytes]:
 
 def _batch_entropies(models: CharacterModels, texts: pa.Array) -> np.ndarray:
     parts = [cross_entropies(models, part) for part in chunks(_lowered(texts), 2 << 20)]
-    return np.concatenate(parts or [np.zeros((0, len(models.languages)))])
+    return np.concatenate(parts or [np.zeros((0, len(models.languages) + 1))])
 
 
 def _sampled(docs: DataFrame, sample: int, id_col: str, text_col: str, lang_col: str) -> DataFrame:
@@ -202,8 +206,8 @@ def train(docs: DataFrame, sample: int = SAMPLE, id_col: str = "doc_id", text_co
             yield pa.RecordBatch.from_pydict({"lang": batch.column("lang"), "bits": bits[np.arange(len(own)), own]})
 
     seen = labels.mapInArrow(measure, "lang string, bits double").where("NOT isnan(bits)") \
-        .groupBy("lang").agg(F.max("bits").alias("most")).toPandas().set_index("lang")["most"]
-    # Half above the least likely labelled text; a language without one takes the highest limit.
+        .groupBy("lang").agg(F.percentile("bits", F.lit(TYPICAL)).alias("most")).toPandas().set_index("lang")["most"]
+    # Half above what is typical; a language without a labelled text left takes the highest limit.
     models.limits = np.array([1.5 * seen.get(x, seen.max() if len(seen) else np.inf) for x in models.languages])
     return models
 
@@ -223,8 +227,9 @@ def identify(docs: DataFrame, models: CharacterModels, text_col: str = "text") -
         for batch in batches:
             bits = _batch_entropies(model, batch.column(text_col))
             known = np.array([bool(LETTER.search(t.as_py() or "")) for t in batch.column(text_col)], bool)
-            best = np.where(known, np.argmin(np.nan_to_num(bits), axis=1), 0)
-            relative = np.where(known, bits[np.arange(len(best)), best] / model.limits[best], np.inf)
+            best = np.where(known, np.argmin(np.nan_to_num(bits[:, :-1]), axis=1), 0)
+            limits = model.limits[best] + SHORT_MARGIN / np.sqrt(np.maximum(bits[:, -1], 1))
+            relative = np.where(known, bits[np.arange(len(best)), best] / limits, np.inf)
             score = np.clip(1 - relative / 2, 0, 1)
             yield pa.RecordBatch.from_arrays([
                 *map(batch.column, kept),

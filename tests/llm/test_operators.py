@@ -192,3 +192,17 @@ def test_domain_scores_count_every_word_and_pair(spark, docs, nothing, monkeypat
             assert found[i].n_words == len(text)
             assert [found[i].target_loss, found[i].background_loss] == (pytest.approx(expected, abs=1e-4) if text else expected)
     assert domain_scores.domain_scores(nothing.withColumn("target", F.lit(True))).count() == 0
+
+
+def test_wrong_labels_do_not_let_other_languages_in(spark):
+    rng = random.Random(4)
+
+    def text(letters: str) -> str:
+        return " ".join("".join(rng.choices(letters, k=5)) for _ in range(40))
+
+    foreign = "абвгдежзийклмнопрстуфхцчшщъыьэюя"
+    # Made-up languages; a few texts of an unknown one are labelled wrongly on purpose.
+    rows = [(i, text(foreign if i % 50 == 0 else "abcdefgh"), "aa", None, True) for i in range(400)]
+    others = [(1000 + i, text(foreign if i % 2 else "abcdefgh"), None, None, True) for i in range(20)]
+    found = by_id(language_id.identify(spark.createDataFrame(others, SCHEMA), language_id.train(spark.createDataFrame(rows, SCHEMA))))
+    assert [found[1000 + i].accepted for i in range(20)] == [i % 2 == 0 for i in range(20)]
