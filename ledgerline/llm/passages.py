@@ -11,7 +11,8 @@ with a smaller id. Every such string is found, and compared byte for byte:
    have strings of one hash are split into shards, each sorted into its Burrows-Wheeler transform. The transforms
    are merged by refining how their rows interleave: each step sorts all rows by one more
    character without comparing suffixes, and after ``LENGTH`` steps the rows still together
-   are the equal strings.
+   are the equal strings. Segments of a name that occurs more than ``CROWD`` times may be too many
+   for one task; their strings are grouped one by one instead, over all tasks.
 4. Every segment, found by a 64-bit hash, learns the smallest document id of each of its
    strings, and the repeated bytes of a document follow.
 
@@ -39,6 +40,7 @@ STRINGS = 32  # at most so many strings in a segment
 TABLE_BITS = 28
 RANGE_BYTES = 16 << 20
 SHARDS = 4
+CROWD = 1 << 15
 
 
 def _segments(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -77,8 +79,11 @@ def _encoded(batch: pa.RecordBatch) -> Iterator[bytes]:
     return ((t.as_py() or "").encode() for t in batch.column("text"))
 
 
-def repeated_names(rows: DataFrame, bits: int) -> np.ndarray:
-    """A bit for every segment name that occurs more than once, by the first bits of its hash."""
+def repeated_names(rows: DataFrame, bits: int, crowd: int) -> tuple[np.ndarray, np.ndarray]:
+    """A bit for every segment name that occurs more than once, by the first bits of its hash.
+
+    Also the first ``bits`` + 32 bits of the names that occur more than ``crowd`` times, sorted.
+    """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for texts in chunks(_encoded(batch)):
@@ -97,17 +102,19 @@ def repeated_names(rows: DataFrame, bits: int) -> np.ndarray:
         names = np.sort(np.frombuffer(b"".join(frame["names"]), "<u4"))
         table = np.zeros(size, bool)
         table[names[1:][names[1:] == names[:-1]] >> np.uint32(32 - (TABLE_BITS - bits))] = True
-        return pd.DataFrame({"range": [key[0]], "bits": [np.packbits(table).tobytes()]})
+        crowded = np.unique(names[crowd:][names[crowd:] == names[:-crowd]])
+        return pd.DataFrame({"range": [key[0]], "bits": [np.packbits(table).tobytes()], "crowded": [crowded.tobytes()]})
 
-    found = np.zeros((1 << bits, size // 8), np.uint8)
+    found, often = np.zeros((1 << bits, size // 8), np.uint8), [np.array([], np.uint64)]
     counted = rows.select("text").mapInArrow(count, "range int, names binary")
-    for row in counted.groupBy("range").applyInPandas(combine, "range int, bits binary").toLocalIterator():
+    for row in counted.groupBy("range").applyInPandas(combine, "range int, bits binary, crowded binary").toLocalIterator():
         found[row["range"]] = np.frombuffer(row["bits"], np.uint8)
-    return found.ravel()
+        often.append((np.uint64(row["range"]) << np.uint64(32)) + np.frombuffer(row["crowded"], "<u4"))
+    return found.ravel(), np.sort(np.concatenate(often))
 
 
-def _shared_segments(rows: DataFrame, table: np.ndarray) -> DataFrame:
-    """Segments whose name occurs more than once: (name, id, start, segment)."""
+def _shared_segments(rows: DataFrame, table: np.ndarray, often: np.ndarray, bits: int) -> DataFrame:
+    """Segments whose name occurs more than once: (name, id, start, segment, crowded)."""
     shared = rows.sparkSession.sparkContext.broadcast(table)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -121,10 +128,11 @@ def _shared_segments(rows: DataFrame, table: np.ndarray) -> DataFrame:
                 ends = (start + strings + LENGTH - 1).tolist()
                 yield pa.RecordBatch.from_pydict({
                     "name": pa.array(names.view(np.int64)), "id": pa.array(ids[at + of], pa.int64()), "start": pa.array(start, pa.int64()),
-                    "segment": pa.array([texts[t][a:b] for t, a, b in zip(of.tolist(), start.tolist(), ends)], pa.binary())})
+                    "segment": pa.array([texts[t][a:b] for t, a, b in zip(of.tolist(), start.tolist(), ends)], pa.binary()),
+                    "crowded": np.isin(names >> np.uint64(32 - bits), often)})
                 at += len(texts)
 
-    return rows.where("id IS NOT NULL").mapInArrow(run, "name long, id long, start long, segment binary")
+    return rows.where("id IS NOT NULL").mapInArrow(run, "name long, id long, start long, segment binary, crowded boolean")
 
 
 def transform(segments: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -215,7 +223,12 @@ def may_share(segments: list[bytes]) -> np.ndarray:
 
 
 def _owners(group: pa.Table) -> pa.Table:
-    """Segments that something repeats: their smallest id, and the smallest of each string where these differ."""
+    """Segments that something repeats: their smallest id, and the smallest of each string where these differ.
+
+    Crowded segments stay as they are.
+    """
+    crowded = group.filter(group["crowded"])
+    group = group.filter(pc.invert(group["crowded"]))
     ids = group["id"].to_numpy()
     useful, owners = group["n"].to_numpy() > 1, {}
     _, name, count = np.unique(group["name"].to_numpy(), return_inverse=True, return_counts=True)
@@ -229,9 +242,26 @@ def _owners(group: pa.Table) -> pa.Table:
                 if (least < ids[i]).any():
                     owners[i], useful[i] = least, True
     rows = np.flatnonzero(useful)
-    return pa.table({
-        "digest": group["digest"].take(pa.array(rows)), "first": pa.array(ids[rows]),
-        "owners": pa.array([owners.get(i) for i in rows.tolist()], pa.list_(pa.int64()))})
+    found = pa.table({
+        "digest": group["digest"].take(pa.array(rows)), "first": pa.array(ids[rows], pa.int64()),
+        "owners": pa.array([owners.get(i) for i in rows.tolist()], pa.list_(pa.int64())),
+        "n": pa.nulls(len(rows), pa.int64()), "segment": pa.nulls(len(rows), pa.binary())})
+    return pa.concat_tables([found, pa.table({
+        "digest": crowded["digest"], "first": crowded["id"], "owners": pa.nulls(len(crowded), pa.list_(pa.int64())),
+        "n": crowded["n"], "segment": crowded["segment"].cast(pa.binary())})])
+
+
+def _crowd_owners(segments: DataFrame) -> DataFrame:
+    """What ``_owners`` finds, for crowded segments: each string is grouped on its own."""
+    count = F.octet_length("segment") - (LENGTH - 1)
+    each = F.transform(F.sequence(F.lit(1), count), lambda at: F.substring("segment", at, LENGTH))
+    strings = segments.select("digest", "first", F.posexplode(each).alias("place", "string"))
+    least = strings.groupBy("string").agg(F.min("first").alias("least"), F.max("first").alias("most")).where("least < most")
+    places = strings.join(least, "string").where("least < first").groupBy("digest").agg(
+        F.map_from_entries(F.collect_list(F.struct("place", "least"))).alias("places"))  # at most STRINGS
+    owner = F.transform(F.sequence(F.lit(0), count - 1), lambda at: F.coalesce(F.try_element_at("places", at), "first"))
+    return segments.join(places, "digest", "left").where("n > 1 OR places IS NOT NULL").select(
+        "digest", "first", F.when(F.col("places").isNotNull(), owner).alias("owners"))
 
 
 def _covered(repeats: pa.ListArray, lengths: np.ndarray) -> np.ndarray:
@@ -289,12 +319,16 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     size = rows.select(F.sum(F.octet_length("text"))).first()[0] or 0
     bits = min(max(6, (size // RANGE_BYTES).bit_length()), 16)
-    table = repeated_names(rows, bits)
-    shared = _shared_segments(rows, table)
+    table, often = repeated_names(rows, bits, CROWD)
+    shared = _shared_segments(rows, table, often, bits)
     digest = F.xxhash64("segment").alias("digest")
-    segments = shared.groupBy("name", "segment").agg(F.min("id").alias("id"), F.count("*").alias("n")).select("*", digest)
-    group = F.shiftrightunsigned("name", 64 - bits)
-    owners = written(segments.groupBy(group).applyInArrow(_owners, "digest long, first long, owners array<long>"), "owners")
+    segments = shared.groupBy("name", "segment").agg(F.min("id").alias("id"), F.count("*").alias("n"), F.first("crowded").alias("crowded")).select("*", digest)
+    group = F.shiftrightunsigned(F.when(F.col("crowded"), F.xxhash64("segment")).otherwise(F.col("name")), 64 - bits)
+    found = written(segments.groupBy(group).applyInArrow(
+        _owners, "digest long, first long, owners array<long>, n long, segment binary"), "owners")
+    owners = found.where("segment IS NULL").select("digest", "first", "owners")
+    if len(often):
+        owners = owners.unionByName(_crowd_owners(found.where("segment IS NOT NULL")))
     strings = F.octet_length("segment").cast("long") - (LENGTH - 1)
     removed = (
         shared.select("id", "start", strings.alias("strings"), digest).join(owners, "digest")

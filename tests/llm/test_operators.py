@@ -140,7 +140,9 @@ def test_near_duplicates(docs, nothing):
     assert jaccard_join.similar_documents(nothing).count() == 0
 
 
-def test_repeated_passages(docs, nothing):
+@pytest.mark.parametrize("crowd", [2, 1 << 15])  # with 2, most repeated names are split by their strings
+def test_repeated_passages(docs, nothing, monkeypatch, crowd):
+    monkeypatch.setattr(passages, "CROWD", crowd)
     first, found = {}, by_id(passages.remove_repeats(docs))
     for i, text, *_ in made_up_rows():
         data = (text or "").encode()
