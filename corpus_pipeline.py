@@ -34,8 +34,8 @@ def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def tokenise(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Encode every text; digests of the ids and of the decoded bytes prove the round trip."""
-    return queries.byte_bpe_digest(docs)
+    """The token ids of every text; digests of them and of the decoded bytes prove the round trip."""
+    return queries.byte_bpe_ids(docs)
 
 
 STAGES = [

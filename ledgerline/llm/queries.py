@@ -58,18 +58,18 @@ def token_files_digest(spark: SparkSession, folder: str) -> DataFrame:
     return read.withColumnRenamed("value", "ids_crc32")
 
 
-def byte_bpe_digest(docs: DataFrame) -> DataFrame:
-    """Digests of each text's token ids and of the bytes decoded from them."""
+def byte_bpe_ids(docs: DataFrame) -> DataFrame:
+    """Each text's token ids, with digests of them and of the bytes decoded from them."""
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
     coded = bpe.decode(bpe.encode(docs.select("doc_id", "text"), ranks).drop("text"), ranks)
     return coded.select(
         "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
-        F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+        F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"), "ids")
 
 
 def byte_bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
-    """Encode and decode every document."""
-    return byte_bpe_digest(_table(spark, folder, "documents"))
+    """Encode and decode every document; the digests of both."""
+    return byte_bpe_ids(_table(spark, folder, "documents")).drop("ids")
 
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:

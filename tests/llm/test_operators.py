@@ -13,6 +13,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from ledgerline.llm import (
     bpe, domain_scores, exact_dedup, jaccard_join, language_id, mixing, passages, quality, storage, token_files, top_k,
 )
@@ -106,6 +107,12 @@ def test_token_files_and_bpe_round_trip(spark, docs, nothing):
     assert bpe.encode(nothing, ranks).count() == 0
 
 
+def test_the_pipeline_ends_in_token_ids(spark, docs):
+    ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+    expected = by_id(bpe.encode(docs, ranks))
+    assert {i: r.ids for i, r in by_id(corpus_pipeline.tokenise(spark, docs, "")).items()} == {i: r.ids for i, r in expected.items()}
+
+
 def test_words_encode_like_whole_texts():
     tiktoken = pytest.importorskip("tiktoken")
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
