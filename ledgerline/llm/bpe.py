@@ -24,6 +24,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Regex, Tokenizer, decoders, models, pre_tokenizers
 
+from ledgerline.llm.words import slices
+
 # The split pattern published with byte-level BPE rank files.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 INSIDE_SPACE_RUN = re.compile(r"\s (?!\S)")
@@ -133,23 +135,44 @@ def token_bytes(path: str) -> list[bytes]:
     return table
 
 
-def encode(docs: DataFrame, path: str, text_col: str = "text", ids_col: str = "ids") -> DataFrame:
+def encode(docs: DataFrame, path: str, text_col: str = "text", ids_col: str = "ids", spans_col: str | None = None,
+           decoded_col: str | None = None) -> DataFrame:
     """Add the ids of each whole text as little-endian unsigned 32-bit integers.
 
-    ``path`` is a rank file or tokenizer JSON that every executor can read. A column
-    of the name ``ids_col`` is replaced.
+    ``path`` is a rank file or tokenizer JSON that every executor can read. On request,
+    and for rank files only, ``spans_col`` gets the characters [from, to) of every token,
+    and ``decoded_col`` the bytes that the ids stand for. Columns of the added names are
+    replaced.
     """
-    kept = [c for c in docs.columns if c != ids_col]
+    added = {ids_col: F.lit(b"")}
+    if spans_col:
+        added[spans_col] = F.array(F.struct(F.lit(0).alias("from"), F.lit(0).alias("to")))
+    if decoded_col:
+        added[decoded_col] = F.lit(b"")
+    kept = [c for c in docs.columns if c not in added]
+    source = docs.select(*[F.col(f"`{c}`") for c in kept])
+    schema = source.withColumns(added).schema
+    span_type = pa.list_(pa.struct([("from", pa.int32()), ("to", pa.int32())]))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         enc = encoder(path)
+        table = token_bytes(path) if spans_col or decoded_col else []
         for batch in batches:
-            texts = batch.column(text_col)
-            ids = pa.array((enc.encode(t.as_py() or "") for t in texts), pa.binary())
-            yield pa.RecordBatch.from_arrays([*map(batch.column, kept), ids], [*kept, ids_col])
+            for part in slices(batch, text_col):
+                ids = [enc.encode(t.as_py() or "") for t in part.column(text_col)]
+                columns = [*map(part.column, kept), pa.array(ids, pa.binary())]
+                if spans_col:
+                    spans = [[{"from": a, "to": b} for a, b in token_spans(i, table)] for i in ids]
+                    columns.append(pa.array(spans, span_type))
+                if decoded_col:
+                    columns.append(pa.array((_joined(i, table) for i in ids), pa.binary()))
+                yield pa.RecordBatch.from_arrays(columns, [*kept, *added])
 
-    source = docs.select(*[F.col(f"`{c}`") for c in kept])
-    return source.mapInArrow(run, source.withColumn(ids_col, F.lit(b"")).schema)
+    return source.mapInArrow(run, schema)
+
+
+def _joined(ids: bytes, table: list[bytes]) -> bytes:
+    return b"".join(map(table.__getitem__, np.frombuffer(ids, "<u4").tolist()))
 
 
 def decode(encoded: DataFrame, path: str, ids_col: str = "ids", bytes_col: str = "decoded") -> DataFrame:
@@ -163,11 +186,9 @@ def decode(encoded: DataFrame, path: str, ids_col: str = "ids", bytes_col: str =
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = token_bytes(path)
         for batch in batches:
-            out = (
-                b"".join(map(table.__getitem__, np.frombuffer(ids.as_py() or b"", "<u4").tolist()))
-                for ids in batch.column(ids_col)
-            )
-            yield pa.RecordBatch.from_arrays([*map(batch.column, kept), pa.array(out, pa.binary())], [*kept, bytes_col])
+            for part in slices(batch, ids_col):
+                out = pa.array((_joined(ids.as_py() or b"", table) for ids in part.column(ids_col)), pa.binary())
+                yield pa.RecordBatch.from_arrays([*map(part.column, kept), out], [*kept, bytes_col])
 
     source = encoded.select(*[F.col(f"`{c}`") for c in kept])
     return source.mapInArrow(run, source.withColumn(bytes_col, F.lit(b"")).schema)

@@ -12,12 +12,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.llm import (
+    alignment,
     bpe,
     domain_scores as domains,
     exact_dedup,
     jaccard_join,
     language_id,
     mixing,
+    packing,
     passages,
     quality,
     storage,
@@ -58,18 +60,24 @@ def token_files_digest(spark: SparkSession, folder: str) -> DataFrame:
     return read.withColumnRenamed("value", "ids_crc32")
 
 
+def _multilingual_ranks() -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+
+
+def _ids_digest() -> list[Column]:
+    return [(F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256")]
+
+
 def byte_bpe_ids(docs: DataFrame) -> DataFrame:
-    """Each text's token ids, with digests of them and of the bytes decoded from them."""
-    ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
-    coded = bpe.decode(bpe.encode(docs.select("doc_id", "text"), ranks).drop("text"), ranks)
-    return coded.select(
-        "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
-        F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"), "ids")
+    """Each text's token ids, their number and a digest of them."""
+    return bpe.encode(docs.select("doc_id", "text"), _multilingual_ranks()).select("doc_id", *_ids_digest(), "ids")
 
 
 def byte_bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Encode and decode every document; the digests of both."""
-    return byte_bpe_ids(_table(spark, folder, "documents")).drop("ids")
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    coded = bpe.encode(docs, _multilingual_ranks(), decoded_col="decoded")
+    return coded.select("doc_id", *_ids_digest(), F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
@@ -115,3 +123,18 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Each document without the passages that an earlier document has."""
     return passages.remove_repeats(_table(spark, folder, "documents")).select(
         "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each document's tokens go when all are packed into sequences of 4,096."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    pieces = packing.token_pieces(_table(spark, folder, "documents"), tokenizer, end_id=1, capacity=4096)
+    return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), capacity=4096)
+
+
+def aligned_tokenizers(spark: SparkSession, folder: str) -> DataFrame:
+    """How a byte-level and a sentencepiece tokenizer cut each document, group by group."""
+    tokenizers = [os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
+    aligned = alignment.align(_table(spark, folder, "documents"), *tokenizers)
+    digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("")
+    return aligned.select("*", digest.alias("groups_sha256")).drop("groups")

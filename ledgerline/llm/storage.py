@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import os
 import uuid
 
+import pyarrow.fs
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerline.sources.store import work_root
@@ -23,3 +25,10 @@ def written(df: DataFrame, name: str) -> DataFrame:
     path = new_folder(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def read_file(path: str) -> bytes:
+    """A whole file, such as a tokenizer, from a local path or any store that Arrow reads."""
+    filesystem, place = pyarrow.fs.FileSystem.from_uri(path if "://" in path else "file://" + os.path.abspath(path))
+    with filesystem.open_input_stream(place) as f:
+        return f.read()

@@ -9,6 +9,8 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 CHUNK_BYTES = 4 << 20
@@ -46,6 +48,17 @@ def chunks(texts: Iterable[bytes], limit: int = CHUNK_BYTES) -> Iterator[list[by
         yield held
 
 
+def slices(batch: pa.RecordBatch, column: str, limit: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
+    """Whole rows of ``batch`` with about ``limit`` bytes in ``column``; a longer value comes alone."""
+    sizes = np.cumsum(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(), dtype=np.int64)
+    at = 0
+    while at < len(sizes):
+        before = sizes[at - 1] if at else 0
+        until = max(at + 1, int(np.searchsorted(sizes, before + limit, side="right")))
+        yield batch.slice(at, until - at)
+        at = until
+
+
 def spans(texts: list[bytes], classes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Runs of bytes of one non-zero class.
 
