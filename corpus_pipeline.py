@@ -34,7 +34,7 @@ def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def tokenise(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The token ids of every text; digests of them and of the decoded bytes prove the round trip."""
+    """The token ids of every text."""
     return queries.byte_bpe_ids(docs)
 
 
