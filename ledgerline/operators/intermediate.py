@@ -432,11 +432,16 @@ def supplier_score(otd: Column, fill: Column, quoted: Column, quality: Column, v
 
 
 def supplier_performance(suppliers: DataFrame, purchase_orders: DataFrame, po_items: DataFrame,
-                         materials: DataFrame) -> DataFrame:
+                         materials: DataFrame, coverage: DataFrame) -> DataFrame:
+    """One row per supplier with its terms, deliveries, fill and cost rates, and score.
+
+    ``coverage`` has each supplier's ``materials_supplied`` and ``primary_material_count``.
+    """
     delivery = po_delivery(purchase_orders)
     fills = po_fill_rates(purchase_orders, po_items, materials)
     zero = F.lit(0).cast("bigint")
-    base = suppliers.join(delivery, "supplier_id", "left").join(fills, "supplier_id", "left")
+    covered = coverage.select("supplier_id", "materials_supplied", "primary_material_count")
+    base = suppliers.join(delivery, "supplier_id", "left").join(fills, "supplier_id", "left").join(covered, "supplier_id", "left")
     received = F.coalesce("received_pos", zero)
     ordered = F.coalesce("total_qty_ordered", zero)
     perf = base.select(
@@ -444,6 +449,10 @@ def supplier_performance(suppliers: DataFrame, purchase_orders: DataFrame, po_it
         "supplier_name",
         "supplier_type",
         "country",
+        "state",
+        "onboarded_at",
+        "materials_supplied",
+        "primary_material_count",
         "quoted_fill_rate",
         "quality_rating",
         "is_preferred",
@@ -535,6 +544,9 @@ def manufacturer_performance(manufacturers: DataFrame, runs: DataFrame, inputs:
         "manufacturer_id",
         "manufacturer_name",
         "country",
+        "state",
+        "onboarded_at",
+        "lead_time_days",
         "avg_yield_rate",
         "defect_rate",
         "cost_per_unit_labor",
@@ -565,10 +577,10 @@ def manufacturer_performance(manufacturers: DataFrame, runs: DataFrame, inputs:
     ).withColumn(
         "manufacturer_tier",
         manufacturer_tier(F.col("total_runs"), F.col("overall_yield_rate"), F.col("actual_defect_rate")),
-    )
+    ).withColumn("efficiency_score", efficiency_score())
 
 
-def efficiency_score(perf: DataFrame) -> DataFrame:
+def efficiency_score() -> Column:
     """Weighted 0-100 score against the manufacturer's quoted yield, defect rate and labour cost."""
     y, q = F.col("overall_yield_rate"), F.col("avg_yield_rate")
     d, r = F.col("actual_defect_rate"), F.col("defect_rate")
@@ -586,8 +598,7 @@ def efficiency_score(perf: DataFrame) -> DataFrame:
     completion = F.when(F.col("total_runs") == 0, F.lit(5.0)).otherwise(
         F.col("completed_runs").cast("double") / F.col("total_runs") * 10
     )
-    score = F.round((yield_part + defect_part + cost_part).cast("double") + completion, 1)
-    return perf.select("manufacturer_id", score.alias("efficiency_score"))
+    return F.round((yield_part + defect_part + cost_part).cast("double") + completion, 1)
 
 
 # ---------------------------------------------------------------------- true margin
@@ -736,7 +747,7 @@ def product_true_margin(products: DataFrame, revenue: DataFrame, runs: DataFrame
         F.col("cost").alias("catalog_cost"),
         "material_cost_per_unit",
         "avg_labor_cost_per_unit",
-        "logistics_cost_per_unit",
+        F.coalesce("logistics_cost_per_unit", F.lit(0.0)).alias("logistics_cost_per_unit"),
         landed.alias("true_landed_cost"),
         flag(F.col("material_cost_per_unit").isNotNull() & F.col("avg_labor_cost_per_unit").isNotNull())
         .alias("has_true_cost_data"),

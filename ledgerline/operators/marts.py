@@ -210,7 +210,8 @@ def supplier_flag_columns() -> list:
 
 
 def dim_suppliers(perf: DataFrame, with_extras: bool = False) -> DataFrame:
-    extras = [surrogate_key("supplier_id").alias("supplier_sk"), "supplier_name", "supplier_type", "country",
+    extras = [surrogate_key("supplier_id").alias("supplier_sk"), "supplier_name", "supplier_type", "country", "state",
+              "is_preferred", "onboarded_at", "quoted_fill_rate", "quality_rating", "materials_supplied", "primary_material_count",
               "payment_terms_days", "quoted_lead_time_days", "avg_actual_lead_time_days", "fulfilled_po_count",
               "cancelled_pos", "first_po_date", "most_recent_po_date", "total_po_spend", *supplier_flag_columns()]
     return _finish(perf, DIM_SUPPLIERS_COLUMNS, extras, with_extras)
@@ -231,7 +232,9 @@ def manufacturer_flag_columns() -> list:
 
 
 def dim_manufacturers(perf: DataFrame, with_extras: bool = False) -> DataFrame:
-    extras = [surrogate_key("manufacturer_id").alias("manufacturer_sk"), "manufacturer_name", "country",
+    extras = [surrogate_key("manufacturer_id").alias("manufacturer_sk"), "manufacturer_name", "country", "state",
+              "onboarded_at", "lead_time_days", F.col("avg_yield_rate").alias("quoted_yield_rate"),
+              F.col("defect_rate").alias("quoted_defect_rate"), "cost_per_unit_labor", "efficiency_score",
               "production_capacity_units", "quality_certification", "cancelled_runs", "in_progress_runs",
               "total_planned_units", "total_actual_units", "total_defects", "avg_run_duration_days",
               "avg_labor_cost_per_unit", "total_manufacturing_cost", "first_run_date", "most_recent_run_date",

@@ -363,7 +363,8 @@ logistics AS (
 margin_base AS (
   SELECT p.product_id, p.product_name, d.avg_selling_price, CAST(p.cost AS DECIMAL(18,2)) AS catalog_cost,
          CAST(p.price AS DECIMAL(18,2)) AS list_price,
-         ma.material_cost_per_unit, l.avg_labor_cost_per_unit, lg.logistics_cost_per_unit,
+         ma.material_cost_per_unit, l.avg_labor_cost_per_unit,
+         coalesce(lg.logistics_cost_per_unit, 0) AS logistics_cost_per_unit,
          coalesce(ma.material_cost_per_unit, 0) + coalesce(l.avg_labor_cost_per_unit, 0)
            + coalesce(lg.logistics_cost_per_unit, 0) AS true_landed_cost,
          CASE WHEN ma.material_cost_per_unit IS NOT NULL AND l.avg_labor_cost_per_unit IS NOT NULL

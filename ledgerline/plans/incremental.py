@@ -1,14 +1,16 @@
 """Incremental maintenance: merge arriving rows instead of rebuilding whole tables.
 
-A keyed target (current orders, order versions, enriched orders) is a folder with two
-published tables. Every batch writes its own rows as a version of ``deltas`` and reads
-nothing of the target. Once ``MAX_DELTAS`` of them wait, they are merged with the newest
-version of ``base`` into the next one. Readers merge ``base`` with the deltas after it.
+A ``KeyedTable`` (current orders, order versions, enriched orders, customer histories) is a
+folder with two published tables, both partitioned by a hash of the key. Every batch writes
+its own rows as a version of ``deltas`` and reads nothing of the table. Once ``MAX_DELTAS``
+of them wait, they are merged with the newest version of ``base`` into the next one. Readers
+merge ``base`` with the deltas after it; one that asks for some keys only reads the
+partitions those fall into.
 
 Merging keeps the newest row of a key, so batches may come in any order and more than
 once. A version counts only once its write is committed: after a stop the batch is
-either in the target or not, and applying it again gives the same table. One job at a
-time may write a target.
+either in the table or not, and applying it again gives the same table. One job at a
+time may write a table.
 
 The movements fact only grows. It is partitioned by month; a batch appends the ids that
 the months it touches do not have yet (a repeated movement is an identical row, so it
@@ -19,10 +21,13 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
+from ledgerline.functions.columns import MONEY, flag
 from ledgerline.operators import intermediate as im
 from ledgerline.operators import marts as mt
 from ledgerline.operators import staging as st
@@ -30,45 +35,96 @@ from ledgerline.sources import store
 
 MAX_DELTAS = 16
 Merge = Callable[[DataFrame], DataFrame]
+BUCKET = "bucket"
+#: Column that merge functions may order by: the version a row was written in, later ones sorting last.
+WRITTEN = "written_in"
 
 
-def _waiting(spark: SparkSession, path: str) -> tuple[str | None, list[str]]:
-    """Newest version of ``base``, and the versions of ``deltas`` that it does not hold."""
-    base = store.latest_version(spark, path, "base")
-    held = base.split("_")[0] if base else ""
-    return base, [v for v in store.versions(spark, path, "deltas") if v > held]
-
-
-def target_exists(spark: SparkSession, path: str) -> bool:
-    base, deltas = _waiting(spark, path)
-    return bool(base or deltas)
-
-
-def read_target(spark: SparkSession, path: str, merge: Merge) -> DataFrame:
-    """All rows applied so far, merged."""
-    base, deltas = _waiting(spark, path)
-    if not base and not deltas:
-        raise FileNotFoundError(f"nothing has been written to {path}")
-    folders = [store.version_path(path, "deltas", v) for v in deltas]
-    if base:
-        folders.insert(0, store.version_path(path, "base", base))
-    rows = spark.read.parquet(*folders)
-    return merge(rows) if len(folders) > 1 else rows
-
-
-def compact(spark: SparkSession, path: str, merge: Merge) -> None:
-    """Merge the waiting deltas into a new version of ``base``."""
-    _, deltas = _waiting(spark, path)
-    if deltas:
-        # The name says which deltas are in it, and is new for each attempt.
-        store.publish(read_target(spark, path, merge), path, "base", version=f"{deltas[-1]}_{store.new_version()}")
+@dataclass(frozen=True)
+class KeyedTable:
+    """A table at ``path`` with one merged row, or group of rows, per ``key``.
 
+    ``merge`` reduces rows of several versions to those that count. ``buckets`` is the
+    number of partitions of a new table; an existing one keeps its own. Choose it so that
+    a partition is read in seconds: a batch reads all of each that it touches.
+    """
 
-def apply_batch(batch: DataFrame, path: str, merge: Merge) -> None:
-    """Add ``batch``, which has the target's columns, to the target at ``path``."""
-    store.publish(merge(batch), path, "deltas")
-    if len(_waiting(batch.sparkSession, path)[1]) >= MAX_DELTAS:
-        compact(batch.sparkSession, path, merge)
+    path: str
+    key: str
+    merge: Merge
+    buckets: int = 16
+
+    def _waiting(self, spark: SparkSession) -> tuple[str | None, list[str]]:
+        """Newest version of ``base``, and the versions of ``deltas`` that it does not hold."""
+        base = store.latest_version(spark, self.path, "base")
+        held = base.split("_")[0] if base else ""
+        return base, [v for v in store.versions(spark, self.path, "deltas") if v > held]
+
+    def exists(self, spark: SparkSession) -> bool:
+        return store.exists(spark, self.path, "layout")
+
+    def _bucket(self, buckets: int) -> Column:
+        return F.pmod(F.xxhash64(self.key), F.lit(buckets)).cast("int")
+
+    def read(self, spark: SparkSession, keys: DataFrame | None = None) -> DataFrame:
+        """All rows applied so far, merged; with ``keys``, those of its keys, from their partitions alone."""
+        if not self.exists(spark):
+            raise FileNotFoundError(f"nothing has been written to {self.path}")
+        schema = store.read_table(spark, self.path, "layout").schema
+        base, deltas = self._waiting(spark)
+        rows = spark.createDataFrame([], schema).withColumn(WRITTEN, F.lit(""))
+        for name, labels in (("base", [base] if base else []), ("deltas", deltas)):
+            folders = [store.version_path(self.path, name, v) for v in labels]
+            folders = [f for f in folders if store.has_data_entries(spark, f)]
+            if folders:
+                # Versions are partitions themselves, so their label comes as a column.
+                reader = spark.read.schema(StructType([*schema.fields, StructField("v", StringType())]))
+                part = reader.option("basePath", store.table_path(self.path, name)).parquet(*folders)
+                rows = rows.unionByName(part.withColumnRenamed("v", WRITTEN))
+        if keys is not None:
+            keys = keys.select(self.key).distinct()
+            bucket = self._bucket(schema[BUCKET].metadata["buckets"])
+            touched = [r[0] for r in keys.select(bucket).distinct().collect()]  # at most one row per partition
+            rows = rows.where(F.col(BUCKET).isin(touched)).join(keys, self.key, "left_semi")
+        return self.merge(rows.drop(BUCKET)).drop(WRITTEN)
+
+    def _publish(self, rows: DataFrame, name: str, buckets: int, version: str | None = None) -> None:
+        rows = rows.withColumn(BUCKET, self._bucket(buckets))
+        # A partition's rows meet in few files; Spark splits large partitions and merges small ones.
+        store.publish(rows.hint("rebalance", BUCKET), self.path, name, partition_by=[BUCKET], version=version)
+
+    def _layout(self, rows: DataFrame) -> int:
+        """The number of partitions; a new table is laid out for ``rows`` first."""
+        spark = rows.sparkSession
+        if not self.exists(spark):
+            bucket = F.lit(0).alias(BUCKET, metadata={"buckets": self.buckets})
+            store.publish(spark.createDataFrame([], rows.schema).select("*", bucket), self.path, "layout")
+        return store.read_table(spark, self.path, "layout").schema[BUCKET].metadata["buckets"]
+
+    def apply(self, batch: DataFrame) -> None:
+        """Add the rows of ``batch``, which has the table's columns."""
+        rows = self.merge(batch.withColumn(WRITTEN, F.lit(""))).drop(WRITTEN)
+        self._publish(rows, "deltas", self._layout(rows))
+        if len(self._waiting(batch.sparkSession)[1]) >= MAX_DELTAS:
+            self.compact(batch.sparkSession)
+
+    def compact(self, spark: SparkSession) -> None:
+        """Merge the waiting deltas into a new version of ``base``."""
+        _, deltas = self._waiting(spark)
+        if deltas:
+            # The name says which deltas are in it, and is new for each attempt.
+            rows = self.read(spark)
+            self._publish(rows, "base", self._layout(rows), version=f"{deltas[-1]}_{store.new_version()}")
+
+
+def last_written(key: str) -> Merge:
+    """For rows that are computed whole each time: the ones written last count."""
+    def merge(rows: DataFrame) -> DataFrame:
+        others = [c for c in rows.columns if c not in (key, WRITTEN)]
+        last = F.max_by(F.struct(*others), WRITTEN).alias("row")
+        return rows.groupBy(key).agg(last, F.max(WRITTEN).alias(WRITTEN)).select(key, "row.*", WRITTEN)
+
+    return merge
 
 
 def load_periods(df: DataFrame, column: str = "_loaded_at", unit: str = "year") -> list[dt.date]:
@@ -98,13 +154,17 @@ def newest_orders(typed: DataFrame) -> DataFrame:
     return st.latest_order_versions(typed.select(*CURRENT_ORDER_COLUMNS)).select(*CURRENT_ORDER_COLUMNS)
 
 
+def current_orders(path: str) -> KeyedTable:
+    return KeyedTable(path, "order_id", newest_orders)
+
+
 def upsert_current_orders(batch: DataFrame, path: str) -> None:
     """Merge raw ``shop_orders`` rows into the current-orders table at ``path``."""
-    apply_batch(st.type_orders(batch), path, newest_orders)
+    current_orders(path).apply(st.type_orders(batch))
 
 
 def read_current_orders(spark: SparkSession, path: str) -> DataFrame:
-    return read_target(spark, path, newest_orders)
+    return current_orders(path).read(spark)
 
 
 def backfill_current_orders(shop_orders: DataFrame, path: str, unit: str = "year") -> DataFrame:
@@ -134,9 +194,13 @@ def with_validity(versions: DataFrame) -> DataFrame:
     )
 
 
+def order_versions(path: str) -> KeyedTable:
+    return KeyedTable(path, "order_id", with_validity)
+
+
 def add_order_versions(batch: DataFrame, path: str) -> None:
     """Fit raw ``shop_orders`` rows into the version history at ``path``, however late they come."""
-    apply_batch(st.type_orders(batch).drop("_loaded_at").withColumnRenamed("updated_at", "valid_from"), path, with_validity)
+    order_versions(path).apply(st.type_orders(batch).drop("_loaded_at").withColumnRenamed("updated_at", "valid_from"))
 
 
 def backfill_order_versions(shop_orders: DataFrame, path: str, unit: str = "year") -> DataFrame:
@@ -144,8 +208,8 @@ def backfill_order_versions(shop_orders: DataFrame, path: str, unit: str = "year
     spark = shop_orders.sparkSession
     for start in load_periods(shop_orders, unit=unit):
         add_order_versions(shop_orders.where(in_period("_loaded_at", start, unit)), path)
-    compact(spark, path, with_validity)
-    return read_target(spark, path, with_validity)
+    order_versions(path).compact(spark)
+    return order_versions(path).read(spark)
 
 
 # ------------------------------------------------------------- movements fact
@@ -189,48 +253,105 @@ INCREMENTAL_ENRICHED_COLUMNS = [
 ]
 
 
-def newest_enriched(rows: DataFrame) -> DataFrame:
-    """Per order the row that was computed from the most rows, i.e. up to the latest load."""
-    others = [c for c in INCREMENTAL_ENRICHED_COLUMNS if c != "order_id"]
-    newest = F.max(F.struct("loaded_until", *others)).alias("row")
-    return rows.groupBy("order_id").agg(newest).select("order_id", "row.*")
+def raw_lines(rows: DataFrame) -> DataFrame:
+    """Each order line once; repeated lines are identical rows."""
+    return rows.drop(WRITTEN).dropDuplicates(["order_id", "order_item_id"])
+
+
+def raw_orders(rows: DataFrame) -> DataFrame:
+    return st.latest_order_versions(rows.drop(WRITTEN))
 
 
-def refresh_orders_enriched(batch_orders: DataFrame, batch_items: DataFrame, loaded_orders: DataFrame,
-                            loaded_items: DataFrame, path: str) -> None:
-    """Recompute the enriched rows of every order the batch touches, from all rows loaded so far.
+def enriched_orders(path: str) -> KeyedTable:
+    return KeyedTable(f"{path}/enriched", "order_id", last_written("order_id"))
 
-    ``loaded_*`` are the raw tables as loaded up to and including this batch.
-    Orders touched only through a line are recomputed too; rows of untouched
-    orders stay as they are.
+
+def refresh_orders_enriched(batch_orders: DataFrame, batch_items: DataFrame, path: str) -> None:
+    """Recompute the enriched rows of every order the batch touches, from all rows applied so far.
+
+    Orders and lines are kept at ``path`` by order, so only the partitions that the batch's
+    orders fall into are read. Orders touched only through a line are recomputed too; rows
+    of untouched orders stay as they are.
     """
-    touched = (
-        batch_orders.select("order_id", "_loaded_at").unionByName(batch_items.select("order_id", "_loaded_at"))
-        .where("order_id IS NOT NULL").groupBy("order_id").agg(F.max("_loaded_at").alias("loaded_until"))
-    ).checkpoint()
-    orders = st.stg_orders(loaded_orders.join(touched, "order_id", "left_semi"))
-    lines = st.stg_order_items(loaded_items.join(touched, "order_id", "left_semi"))
-    fresh = im.orders_enriched(orders, lines).select(*INCREMENTAL_ENRICHED_COLUMNS)
-    apply_batch(fresh.join(touched, "order_id"), path, newest_enriched)
+    spark = batch_orders.sparkSession
+    orders, lines = KeyedTable(f"{path}/orders", "order_id", raw_orders), KeyedTable(f"{path}/lines", "order_id", raw_lines)
+    orders.apply(batch_orders.where("order_id IS NOT NULL"))
+    lines.apply(batch_items.where("order_id IS NOT NULL"))
+    touched = batch_orders.select("order_id").unionByName(batch_items.select("order_id")).where("order_id IS NOT NULL") \
+        .distinct().checkpoint()
+    fresh = im.orders_enriched(st.stg_orders(orders.read(spark, touched)), st.stg_order_items(lines.read(spark, touched)))
+    enriched_orders(path).apply(fresh.select(*INCREMENTAL_ENRICHED_COLUMNS))
 
 
 def read_orders_enriched(spark: SparkSession, path: str) -> DataFrame:
-    return read_target(spark, path, newest_enriched).select(*INCREMENTAL_ENRICHED_COLUMNS)
+    return enriched_orders(path).read(spark).select(*INCREMENTAL_ENRICHED_COLUMNS)
 
 
 def backfill_orders_enriched(shop_orders: DataFrame, order_items: DataFrame, path: str,
                              unit: str = "year") -> DataFrame:
-    periods = sorted(set(load_periods(shop_orders, unit=unit)) | set(load_periods(order_items, unit=unit)))
-    for start in periods:
-        loaded = F.col("_loaded_at") < _period_end(start, unit)
+    for start in sorted(set(load_periods(shop_orders, unit=unit)) | set(load_periods(order_items, unit=unit))):
         refresh_orders_enriched(
-            shop_orders.where(in_period("_loaded_at", start, unit)),
-            order_items.where(in_period("_loaded_at", start, unit)),
-            shop_orders.where(loaded), order_items.where(loaded), path,
-        )
+            shop_orders.where(in_period("_loaded_at", start, unit)), order_items.where(in_period("_loaded_at", start, unit)), path)
     return read_orders_enriched(shop_orders.sparkSession, path)
 
 
+# ------------------------------------------------------------ customer history
+
+def newest_of_customer(rows: DataFrame) -> DataFrame:
+    """The newest row of each order that a customer has or had."""
+    others = [c for c in rows.columns if c not in ("customer_id", "order_id", "updated_at", WRITTEN)]
+    newest = F.max(F.struct("updated_at", *others)).alias("row")
+    return rows.groupBy("customer_id", "order_id").agg(newest).select("customer_id", "order_id", "row.*")
+
+
+def customer_history(path: str) -> KeyedTable:
+    return KeyedTable(f"{path}/history", "customer_id", last_written("customer_id"))
+
+
+def refresh_customer_history(batch: DataFrame, customers: DataFrame, as_of: dt.date | str | None, path: str) -> None:
+    """Apply raw ``shop_orders`` rows to the order history of every customer they touch.
+
+    Orders are kept twice at ``path``: by order, to know which version a new one replaces,
+    and by customer, to recompute a history from that customer's orders alone. A version
+    that names another customer than the one before marks the order as moved with the old
+    one. Older versions than the current one change nothing. ``customers`` are staged; the
+    first batch also writes the rows of those without orders. After a stop, apply the same
+    batch again before the next.
+    """
+    spark = batch.sparkSession
+    current = current_orders(f"{path}/current")
+    placed = KeyedTable(f"{path}/by_customer", "customer_id", newest_of_customer)
+    history = customer_history(path)
+    incoming = newest_orders(st.type_orders(batch)).checkpoint()
+    if current.exists(spark):
+        replaced = current.read(spark, incoming).select("order_id", F.col("updated_at").alias("old_at"), F.col("customer_id").alias("old_id"))
+    else:
+        replaced = incoming.limit(0).select("order_id", F.col("updated_at").alias("old_at"), F.col("customer_id").alias("old_id"))
+    changed = incoming.join(replaced, "order_id", "left").where("old_at IS NULL OR updated_at > old_at").withColumn("moved", F.lit(False)).checkpoint()
+    moved = changed.where("old_id IS NOT NULL AND NOT old_id <=> customer_id").withColumns({"customer_id": F.col("old_id"), "moved": F.lit(True)})
+    orders = changed.unionByName(moved).drop("old_at", "old_id").where("customer_id IS NOT NULL").checkpoint()
+    placed.apply(orders)
+    touched = orders.select("customer_id").distinct() if history.exists(spark) else customers.select("customer_id")
+    kept = placed.read(spark, touched).where("NOT moved").select(
+        "*", flag(im.is_revenue_status("status")).alias("is_revenue_order"),
+        (F.col("total_amount") - F.col("shipping_amount")).cast(MONEY).alias("net_revenue"),
+        F.lit(None).cast("bigint").alias("distinct_product_count"))
+    fresh = im.customer_order_history(customers.join(touched, "customer_id", "left_semi"), kept, as_of)
+    history.apply(fresh.select(*im.CUSTOMER_HISTORY_COLUMNS))
+    current.apply(incoming)  # last, so that a batch stopped before is seen as new when applied again
+
+
+def read_customer_history(spark: SparkSession, path: str) -> DataFrame:
+    return customer_history(path).read(spark).select(*im.CUSTOMER_HISTORY_COLUMNS)
+
+
+def backfill_customer_history(shop_orders: DataFrame, customers: DataFrame, as_of: dt.date | str | None, path: str,
+                              unit: str = "year") -> DataFrame:
+    for start in load_periods(shop_orders, unit=unit):
+        refresh_customer_history(shop_orders.where(in_period("_loaded_at", start, unit)), customers, as_of, path)
+    return read_customer_history(shop_orders.sparkSession, path)
+
+
 def fresh_target(root: str, name: str) -> str:
     """A new, empty target location under ``root`` for one run."""
     return f"{root.rstrip('/')}/{name}/run={store.new_version()}"

@@ -9,6 +9,7 @@ just-written tables back (Parquet row counts come from file footers).
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
@@ -16,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, LongType, StringType, StructField, StructType
 
+from ledgerline.functions.columns import as_of_date
 from ledgerline.operators import marts as mt
 from ledgerline.operators import quality as dq
 from ledgerline.operators import staging as st
@@ -138,32 +140,94 @@ def stage_all_sources(tables: Tables, out_root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- marts
 
-INTERMEDIATE_TABLES = ["orders_enriched", "customer_history", "product_revenue"]
+#: The raw tables each mart is made of.
+MART_INPUTS = {
+    "fct_orders": ["shop_orders", "order_items", "customers"],
+    "dim_customers": ["shop_orders", "order_items", "customers"],
+    "dim_products": ["products", "order_items", "shop_orders"],
+    "dim_suppliers": ["suppliers", "purchase_orders", "purchase_order_items", "raw_materials", "supplier_materials"],
+    "dim_manufacturers": ["manufacturers", "production_runs", "production_run_inputs"],
+    "fct_true_margin": ["products", "order_items", "shop_orders", "production_runs", "production_run_inputs",
+                        "purchase_orders", "purchase_order_items"],
+    "fct_inventory_health": ["products", "inventory_movements", "production_runs"],
+    "fct_inventory_movements": ["inventory_movements", "products"],
+}
+
+#: Models that several marts share, and the marts made of each; enriched orders come first, as the others need them.
+SHARED_MODELS = {
+    "orders_enriched": ["fct_orders", "dim_customers", "dim_products", "fct_true_margin"],
+    "customer_history": ["fct_orders", "dim_customers"],
+    "product_revenue": ["dim_products", "fct_true_margin"],
+}
+
+
+def write_marts(tables: Tables, as_of: dt.date | str | None, out_root: str, notes: dict[str, str]) -> None:
+    """Publish the marts named in ``notes`` whole, each with its note in the version's label.
+
+    The models that several marts share are written once and read back, which cuts their
+    lineage: a lost executor re-reads a committed file instead of recomputing the chain,
+    and no shuffle is computed twice.
+    """
+    models = Models(tables, as_of)
+    spark = tables.spark
+    shared_root = f"{out_root}/_shared/{store.new_version()}"
+
+    def share(name: str) -> None:
+        models.__dict__[name] = spark.read.parquet(store.publish(getattr(models, name), shared_root, name))
+
+    first, *later = [name for name, marts in SHARED_MODELS.items() if not notes.keys().isdisjoint(marts)] or [None]
+    if first:
+        share(first)
+        run_concurrently({name: (lambda name=name: share(name)) for name in later})
+    marts = {name: models.mart(name, with_extras=True) for name in notes}
+    run_concurrently({name: (lambda name=name: store.publish(marts[name], out_root, name, note=notes[name])) for name in notes})
 
 
 def build_marts(tables: Tables, as_of: dt.date | str | None, out_root: str) -> DataFrame:
     """Rebuild the eight marts for ``as_of`` and publish each whole.
 
-    The models that several marts share (enriched orders, customer history,
-    product revenue) are written once and read back, which cuts their lineage:
-    a lost executor re-reads a committed file instead of recomputing the chain,
-    and no shuffle is computed twice. A run stopped midway leaves earlier
-    committed versions untouched; rerunning publishes a complete new set.
+    A run stopped midway leaves earlier committed versions untouched; rerunning publishes
+    a complete new set.
     """
-    models = Models(tables, as_of)
-    spark = tables.spark
-    build = store.new_version()
-    shared_root = f"{out_root}/_shared/{build}"
-    # orders_enriched first: the other shared models are built from it.
-    store.publish(models.orders_enriched, shared_root, "orders_enriched")
-    models.__dict__["orders_enriched"] = store.read_table(spark, shared_root, "orders_enriched")
-    later = [n for n in INTERMEDIATE_TABLES if n != "orders_enriched"]
-    run_concurrently({n: (lambda n=n: store.publish(getattr(models, n), shared_root, n)) for n in later})
-    for name in later:
-        models.__dict__[name] = store.read_table(spark, shared_root, name)
-    marts = {name: models.mart(name, with_extras=True) for name in MART_NAMES}
-    run_concurrently({name: (lambda name=name: store.publish(marts[name], out_root, name)) for name in MART_NAMES})
-    return mart_row_counts(spark, out_root)
+    write_marts(tables, as_of, out_root, dict.fromkeys(MART_NAMES, ""))
+    return mart_row_counts(tables.spark, out_root)
+
+
+def table_fingerprint(df: DataFrame) -> DataFrame:
+    """One row that changes when rows are added, removed or altered, whatever their order.
+
+    Sums of row hashes add up over partitions and, unlike an exclusive or, count repeated rows.
+    """
+    total = [F.sum(F.col(f"row.{h}").cast("decimal(20,0)")) for h in ("h1", "h2")]
+    return df.select(dq.row_fingerprint(df).alias("row")).agg(
+        F.md5(F.concat_ws("/", F.count("*").cast("string"), *[t.cast("string") for t in total])).alias("fingerprint"))
+
+
+def table_fingerprints(tables: Tables, names: list[str]) -> dict[str, str]:
+    """The fingerprint of each table: one short text a table reaches the driver."""
+    rows = _union([table_fingerprint(tables[n]).select(F.lit(n).alias("name"), "fingerprint") for n in names])
+    return dict(map(tuple, rows.collect()))
+
+
+def update_marts(tables: Tables, as_of: dt.date | str | None, out_root: str) -> DataFrame:
+    """Rebuild only the marts whose inputs changed since they were last built for ``as_of``.
+
+    What a mart was made of stands in the label of its version, as the as-of date and a
+    digest of its inputs' fingerprints. The label is committed with the data, so a build that
+    stops midway has finished the marts it committed, and the next run builds the others.
+    Returns per mart whether this run wrote it, and its rows.
+    """
+    day = as_of_date(as_of).strftime("%Y%m%d")
+    found = table_fingerprints(tables, sorted({t for inputs in MART_INPUTS.values() for t in inputs}))
+    notes = {}
+    for mart, inputs in MART_INPUTS.items():
+        digest = hashlib.md5("/".join(found[t] for t in inputs).encode()).hexdigest()
+        note = f"-{day}-{digest}"
+        if not (store.latest_version(tables.spark, out_root, mart) or "").endswith(note):
+            notes[mart] = note
+    if notes:
+        write_marts(tables, as_of, out_root, notes)
+    return mart_row_counts(tables.spark, out_root).select("mart", F.col("mart").isin(list(notes)).alias("rebuilt"), "row_count")
 
 
 def mart_row_counts(spark: SparkSession, out_root: str) -> DataFrame:

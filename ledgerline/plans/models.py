@@ -17,6 +17,7 @@ from ledgerline.functions.columns import as_of_date
 from ledgerline.operators import intermediate as im
 from ledgerline.operators import marts as mt
 from ledgerline.operators import staging as st
+from ledgerline.operators.purchasing import supplier_material_coverage
 from ledgerline.sources.tables import Tables
 
 
@@ -107,7 +108,7 @@ class Models:
     def supplier_performance(self) -> DataFrame:
         return im.supplier_performance(
             self.staged("stg_suppliers"), self.purchase_orders, self.po_items,
-            self.staged("stg_raw_materials"),
+            self.staged("stg_raw_materials"), supplier_material_coverage(self.tables["suppliers"], self.contracts),
         )
 
     @cached_property

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.operators import behaviour, histories, purchasing
 from ledgerline.operators import quality as dq
+from ledgerline.operators.marts import MART_COLUMNS
 from ledgerline.plans import jobs, metrics, reads, reports
 from ledgerline.plans.models import Models
 from ledgerline.sources import store
@@ -72,37 +73,38 @@ def customer_order_history(spark, folder):
     return models(spark, folder).customer_history.select(*CUSTOMER_HISTORY_COLUMNS)
 
 
-def _replaced(spark: SparkSession, mart: str, df: DataFrame) -> DataFrame:
-    """Write the mart as a new version, which replaces the last one whole, and read that version."""
-    return spark.read.parquet(store.publish(df, output_root(spark, "marts"), mart))
+def _replaced(spark: SparkSession, mart: str, folder: str) -> DataFrame:
+    """Write the whole mart as a new version, which replaces the last one, and read its main columns back."""
+    written = store.publish(models(spark, folder).mart(mart, with_extras=True), output_root(spark, "marts"), mart)
+    return spark.read.parquet(written).select(*MART_COLUMNS[mart][0])
 
 
 def fct_orders(spark, folder):
-    return _replaced(spark, "fct_orders", models(spark, folder).fct_orders())
+    return _replaced(spark, "fct_orders", folder)
 
 def dim_customers(spark, folder):
-    return _replaced(spark, "dim_customers", models(spark, folder).dim_customers())
+    return _replaced(spark, "dim_customers", folder)
 
 def dim_products(spark, folder):
-    return _replaced(spark, "dim_products", models(spark, folder).dim_products())
+    return _replaced(spark, "dim_products", folder)
 
 def dim_suppliers(spark, folder):
-    return _replaced(spark, "dim_suppliers", models(spark, folder).dim_suppliers())
+    return _replaced(spark, "dim_suppliers", folder)
 
 def dim_manufacturers(spark, folder):
-    return _replaced(spark, "dim_manufacturers", models(spark, folder).dim_manufacturers())
+    return _replaced(spark, "dim_manufacturers", folder)
 
 def fct_true_margin(spark, folder):
-    return _replaced(spark, "fct_true_margin", models(spark, folder).fct_true_margin())
+    return _replaced(spark, "fct_true_margin", folder)
 
 def fct_true_margin_run_grain(spark, folder):
     return models(spark, folder).fct_true_margin(grain="run")
 
 def fct_inventory_health(spark, folder):
-    return _replaced(spark, "fct_inventory_health", models(spark, folder).fct_inventory_health())
+    return _replaced(spark, "fct_inventory_health", folder)
 
 def fct_inventory_movements(spark, folder):
-    return _replaced(spark, "fct_inventory_movements", models(spark, folder).fct_inventory_movements())
+    return _replaced(spark, "fct_inventory_movements", folder)
 
 
 def product_list_margins(spark, folder):
@@ -131,8 +133,7 @@ def inventory_alert_flags(spark, folder):
 
 
 def manufacturer_efficiency_score(spark, folder):
-    from ledgerline.operators.intermediate import efficiency_score
-    return efficiency_score(models(spark, folder).manufacturer_performance)
+    return models(spark, folder).manufacturer_performance.select("manufacturer_id", "efficiency_score")
 
 
 # --------------------------------------------------------------- histories and purchasing
@@ -229,6 +230,10 @@ def build_marts(spark, folder):
     return jobs.build_marts(Tables.from_folder(spark, folder), AS_OF, output_root(spark, "marts"))
 
 
+def incremental_marts_by_as_of(spark, folder):
+    return jobs.update_marts(Tables.from_folder(spark, folder), AS_OF, output_root(spark, "updated_marts"))
+
+
 def mart_contract_check(spark, folder):
     root = output_root(spark, "marts")
     jobs.build_marts(Tables.from_folder(spark, folder), AS_OF, root)
@@ -424,6 +429,13 @@ def incremental_orders_enriched(spark, folder):
     return inc.backfill_orders_enriched(t["shop_orders"], t["order_items"], target)
 
 
+def incremental_customer_history(spark, folder):
+    from ledgerline.plans import incremental as inc
+    m = models(spark, folder)
+    target = inc.fresh_target(output_root(spark, "incremental"), "customer_history")
+    return inc.backfill_customer_history(m.tables["shop_orders"], m.customers, m.as_of, target)
+
+
 def _stream_root(spark, name):
     from ledgerline.plans import incremental as inc
     return inc.fresh_target(output_root(spark, "streaming"), name)

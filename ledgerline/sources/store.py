@@ -58,9 +58,10 @@ def _committed_versions(spark: SparkSession, table_path: str) -> list[str]:
     return sorted(names)
 
 
-def new_version() -> str:
-    """Sortable, unique version label."""
-    return f"{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
+def new_version(after: str | None = None) -> str:
+    """A unique version label that sorts after ``after``, even if the clock has stepped back since."""
+    earliest = int(after.split("-")[0]) + 1 if after else 0
+    return f"{max(int(time.time() * 1000), earliest):015d}-{uuid.uuid4().hex[:8]}"
 
 
 def table_path(root: str, name: str) -> str:
@@ -68,12 +69,14 @@ def table_path(root: str, name: str) -> str:
 
 
 def publish(df: DataFrame, root: str, name: str, partition_by: list[str] | None = None,
-            version: str | None = None) -> str:
+            version: str | None = None, note: str = "") -> str:
     """Write ``df`` as a new committed version of table ``name`` and return its path.
 
-    ``version`` overrides the generated label (labels must sort in commit order).
+    The generated label sorts after all committed ones. ``note`` is added to it, and so is
+    committed together with the data; ``version`` overrides the whole label.
     """
-    path = version_path(root, name, version or new_version())
+    label = version or new_version(latest_version(df.sparkSession, root, name)) + note
+    path = version_path(root, name, label)
     writer = df.write.mode("errorifexists").format("parquet")
     if partition_by:
         writer = writer.partitionBy(*partition_by)

@@ -122,8 +122,9 @@ def apply_order_batch(batch: DataFrame, batch_id: int, state_root: str) -> None:
     current_path = f"{state_root}/current_orders"
     if batch_id > _last_batch(spark, state_root, "daily"):
         incoming = inc.newest_orders(st.type_orders(batch)).checkpoint()
-        if inc.target_exists(spark, current_path):
-            old = inc.read_current_orders(spark, current_path).join(incoming, "order_id", "left_semi").checkpoint()
+        current = inc.current_orders(current_path)
+        if current.exists(spark):
+            old = current.read(spark, incoming).checkpoint()
             known = old.select("order_id", F.col("updated_at").alias("known_at"))
             changed = incoming.join(known, "order_id", "left").where("known_at IS NULL OR updated_at > known_at") \
                 .drop("known_at").checkpoint()

@@ -8,6 +8,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerline.operators import intermediate as im
 from ledgerline.operators import marts as mt
 from ledgerline.operators import staging as st
 from ledgerline.plans import incremental as inc
@@ -85,7 +86,7 @@ def test_late_versions_take_their_place_in_the_history(spark, tables, work):
     path = f"{work}/late"
     for start in [*reversed(inc.load_periods(orders)), inc.load_periods(orders)[0]]:
         inc.add_order_versions(orders.where(inc.in_period("_loaded_at", start)), path)
-    assert sorted(map(tuple, inc.read_target(spark, path, inc.with_validity).collect()), key=repr) == want
+    assert sorted(map(tuple, inc.order_versions(path).read(spark).collect()), key=repr) == want
 
 
 def test_load_periods_are_ranges_that_reach_the_scan(spark, tables):
@@ -115,6 +116,63 @@ def test_incremental_orders_enriched_matches_full_build(spark, tables, work):
     assert_same(got, expected, "order_id")
 
 
+def test_orders_enriched_reads_only_the_partitions_of_a_batch(spark, tables, work):
+    path, orders, lines = f"{work}/parts", tables["shop_orders"], tables["order_items"]
+    inc.refresh_orders_enriched(orders, lines, path)
+    one = orders.where("order_id IS NOT NULL").limit(1).checkpoint()
+    kept = inc.KeyedTable(f"{path}/lines", "order_id", inc.raw_lines)
+    spark.conf.set("spark.sql.maxMetadataStringLength", 1000)
+    plan = kept.read(spark, one)._jdf.queryExecution().toString()
+    spark.conf.unset("spark.sql.maxMetadataStringLength")
+    assert "PartitionFilters: [isnotnull(bucket" in plan or "PartitionFilters: [(bucket" in plan
+    # A batch of one order leaves all the others as they are.
+    inc.refresh_orders_enriched(one, lines.limit(0), path)
+    expected = Models(tables, AS_OF).orders_enriched.select(*inc.INCREMENTAL_ENRICHED_COLUMNS)
+    assert_same(inc.read_orders_enriched(spark, path), expected, "order_id")
+
+
+def test_no_batch_is_lost_when_the_clock_steps_back(spark, tables, work, monkeypatch):
+    orders = tables["shop_orders"]
+    expected = st.stg_orders(orders).select(*inc.CURRENT_ORDER_COLUMNS)
+    monkeypatch.setattr(inc, "MAX_DELTAS", 2)
+    now = [2_000_000_000.0]
+    monkeypatch.setattr(store.time, "time", lambda: now[0])
+    for start in inc.load_periods(orders):
+        inc.upsert_current_orders(orders.where(inc.in_period("_loaded_at", start)), f"{work}/clock")
+        now[0] -= 60
+    assert store.exists(spark, f"{work}/clock", "base")
+    assert_same(inc.read_current_orders(spark, f"{work}/clock"), expected, "order_id")
+
+
+def test_customer_history_equals_a_full_build_after_every_batch(spark, tables, work):
+    orders, customers = tables["shop_orders"], Models(tables, AS_OF).customers
+    applied, path = None, f"{work}/history"
+    periods = inc.load_periods(orders)
+    # The newest rows come first, so later batches bring older versions; the last batch comes twice.
+    for start in [*reversed(periods), periods[0]]:
+        batch = orders.where(inc.in_period("_loaded_at", start))
+        applied = batch if applied is None else applied.unionByName(batch)
+        inc.refresh_customer_history(batch, customers, AS_OF, path)
+        full = Models(tables.with_frames({"shop_orders": applied}), AS_OF).customer_history
+        assert_same(inc.read_customer_history(spark, path), full.select(*im.CUSTOMER_HISTORY_COLUMNS), "customer_id")
+
+
+def test_an_order_that_changes_its_customer_leaves_the_old_history(spark, tables, work):
+    day, columns = "DATE'2025-12-01'", "order_id, customer_id, order_date, status, total_amount, shipping_amount, discount_amount, updated_at, _loaded_at"
+    one, two = [r[0] for r in tables["customers"].select("customer_id").orderBy("customer_id").limit(2).collect()]
+
+    def version(customer, hour, amount):
+        time = f"TIMESTAMP'2025-12-01 {hour:02d}:00:00'"
+        return spark.sql(f"SELECT * FROM VALUES ('O1', '{customer}', {day}, 'delivered', {amount}D, 5D, 0D, {time}, {time}) AS t({columns})")
+
+    customers, path = Models(tables, AS_OF).customers, f"{work}/moved"
+    for batch in (version(one, 1, 100), version(two, 3, 80), version(one, 2, 999)):
+        inc.refresh_customer_history(batch, customers, AS_OF, path)
+    found = {r.customer_id: (r.total_orders, float(r.lifetime_value)) for r in inc.read_customer_history(spark, path).collect()}
+    assert (found[one], found[two]) == ((0, 0.0), (1, 75.0))
+    assert len(found) == customers.count()
+
+
 def _split_by_year(df, folder):
     """Write the table as one Parquet file per load year, in load order."""
     for i, start in enumerate(inc.load_periods(df)):

@@ -8,6 +8,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerline import queries
 from ledgerline.operators import marts as mt
 from ledgerline.plans import jobs
 from ledgerline.plans.models import Models
@@ -74,6 +75,52 @@ def test_build_marts_counts_contract_check_and_restart(spark, data_root, out):
     assert all(r["passed"] and r["missing_columns"] == [] for r in check.values())
 
 
+def test_update_marts_rebuilds_what_changed(spark, data_root, out, monkeypatch):
+    tables = Tables.from_folder(spark, os.path.join(data_root, "odd"))
+
+    def rebuilt(tables, as_of=AS_OF):
+        return {r.mart for r in jobs.update_marts(tables, as_of, out).collect() if r.rebuilt}
+
+    publish = store.publish
+
+    def stop(df, root, name, *args, **more):
+        written = publish(df, root, name, *args, **more)
+        if name == "dim_products":
+            os.remove(f"{written}/_SUCCESS")  # as if the job had stopped before its commit
+            raise InterruptedError
+        return written
+
+    monkeypatch.setattr(store, "publish", stop)
+    with pytest.raises(InterruptedError):
+        rebuilt(tables)
+    monkeypatch.setattr(store, "publish", publish)
+    assert "dim_products" in rebuilt(tables)
+    full = tempfile.mkdtemp(prefix="ledgerline-full-")
+    jobs.build_marts(tables, AS_OF, full)
+    for name, mart in jobs.read_marts(spark, full).items():
+        assert mart.exceptAll(store.read_table(spark, out, name)).count() == 0, name
+    # Row order and layout don't matter, a changed material concerns the suppliers alone.
+    same = tables.with_frames({"shop_orders": tables["shop_orders"].repartition(3).orderBy(F.desc("order_id"))})
+    assert rebuilt(same) == set()
+    materials = tables["raw_materials"]
+    dearer = materials.withColumn("standard_cost", F.col("standard_cost") + 1)
+    assert rebuilt(tables.with_frames({"raw_materials": dearer})) == {"dim_suppliers"}
+    assert rebuilt(tables.with_frames({"raw_materials": materials.unionByName(materials.limit(1))})) == {"dim_suppliers"}
+    assert rebuilt(tables) == {"dim_suppliers"}
+    assert len(rebuilt(tables, "2025-06-01")) == 8
+
+
+def test_a_changed_mart_query_keeps_the_columns_of_the_build(spark, data_root):
+    folder = os.path.join(data_root, "sf0.001")
+    queries.build_marts(spark, folder)
+    root = queries.output_root(spark, "marts")
+    before = {name: mart.columns for name, mart in jobs.read_marts(spark, root).items()}
+    queries.dim_suppliers(spark, folder)
+    assert {name: mart.columns for name, mart in jobs.read_marts(spark, root).items()} == before
+    assert {"materials_supplied", "quoted_fill_rate", "state", "onboarded_at"} <= set(before["dim_suppliers"])
+    assert {"efficiency_score", "quoted_yield_rate", "lead_time_days", "state"} <= set(before["dim_manufacturers"])
+
+
 def test_mart_contract_check_reports_missing_mart_and_columns(spark, out):
     thin = spark.createDataFrame([("O1",)], "ORDER_ID string")
     store.publish(thin, out, "fct_orders")
