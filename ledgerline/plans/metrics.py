@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -39,6 +40,7 @@ class Measure:
     label: str
     build: Callable[[], Column]
     description: str = ""
+    empty: object = None  # its value for a group that its mart does not have
 
 
 @dataclass
@@ -62,27 +64,30 @@ def _dim(name: str) -> Callable[[], Column]:
 
 ORDERS = SemanticTable(
     "orders", "order_id",
-    {d: _dim(d) for d in ["order_month", "order_year", "status", "order_size_segment", "customer_segment",
+    {d: _dim(d) for d in ["order_date", "order_month", "order_year", "status", "order_size_segment", "customer_segment",
                           "acquisition_channel", "customer_state", "customer_country", "is_revenue_order"]},
 ).add(
     Measure("total_revenue", "Total Revenue",
             lambda: F.coalesce(sum_if(revenue_order(), "net_revenue"), F.lit(0)).cast(MONEY),
-            "Net revenue of revenue orders"),
-    Measure("order_count", "Order Count", lambda: F.count("order_id"), "All orders"),
+            "Net revenue of revenue orders", empty=0),
+    Measure("order_count", "Order Count", lambda: F.count("order_id"), "All orders", empty=0),
     Measure("avg_order_value", "Average Order Value", lambda: mean4(F.when(revenue_order(), F.col("net_revenue"))),
             "Mean net revenue of revenue orders"),
     Measure("total_units_sold", "Units Sold",
-            lambda: F.coalesce(F.sum("total_units"), F.lit(0)).cast("bigint"), "Units over all orders"),
+            lambda: F.coalesce(F.sum("total_units"), F.lit(0)).cast("bigint"), "Units over all orders", empty=0),
 )
 
 CUSTOMERS = SemanticTable(
     "customers", "customer_id",
     {d: _dim(d) for d in ["customer_segment", "acquisition_channel", "country", "state", "account_tenure",
-                          "is_repeat_customer", "is_high_value"]},
+                          "is_repeat_customer", "is_high_value"]}
+    | {"customer_country": _dim("country"), "customer_state": _dim("state")},  # as orders name them
 ).add(
-    Measure("customer_count", "Customer Count", lambda: F.count("customer_id"), "All customers"),
+    Measure("customer_count", "Customer Count", lambda: F.count("customer_id"), "All customers", empty=0),
     Measure("avg_lifetime_value", "Average Lifetime Value", lambda: mean4("lifetime_value"),
             "Mean lifetime value, customers without revenue included"),
+    Measure("purchasing_customers", "Purchasing Customers", lambda: count_if(F.col("total_orders") > 0),
+            "Customers with an order", empty=0),
 )
 
 PRODUCTS = SemanticTable(
@@ -90,30 +95,45 @@ PRODUCTS = SemanticTable(
     {d: _dim(d) for d in ["category", "subcategory", "status", "performance_tier", "is_available",
                           "is_in_stock"]},
 ).add(
-    Measure("product_count", "Product Count", lambda: F.count("product_id"), "All products"),
+    Measure("product_count", "Product Count", lambda: F.count("product_id"), "All products", empty=0),
     Measure("avg_list_price", "Average List Price", lambda: mean4("list_price"), "All statuses"),
     Measure("avg_gross_margin", "Average Gross Margin", lambda: mean4("gross_margin_rate"),
             "Mean of non-null margins"),
     Measure("total_product_revenue", "Product Revenue",
-            lambda: F.coalesce(F.sum("total_revenue"), F.lit(0)).cast(MONEY), "Sum of product revenue"),
+            lambda: F.coalesce(F.sum("total_revenue"), F.lit(0)).cast(MONEY), "Sum of product revenue", empty=0),
 )
 
 SEMANTIC_TABLES = {t.name: t for t in (ORDERS, CUSTOMERS, PRODUCTS)}
 
-# Customer dimensions that orders only reach through the customer relationship.
-CUSTOMER_ONLY_DIMENSIONS = ["account_tenure", "is_repeat_customer", "is_high_value", "country", "state"]
+#: Measures that divide one measure by another, 0 where there is nothing to divide by.
+RATIOS = {"revenue_per_customer": ("total_revenue", "purchasing_customers")}
 
 
 def metric_query(frames: Mapping[str, DataFrame], measures: Sequence[str], by: Sequence[str] = (),
                  where: Column | None = None, table: str | None = None) -> DataFrame:
-    """Evaluate declared measures of one semantic table, grouped by declared dimensions.
+    """Evaluate declared measures, grouped by declared dimensions.
 
     ``frames`` maps semantic table names ("orders", "customers", "products") to
     their marts. When an orders query asks for a dimension that only the
     customer table has, customers are left-joined on customer_id (many orders
     to one customer; every order is kept).
+
+    Measures of several tables may be asked for at once if all have the dimensions. Each
+    table is aggregated on its own, so nothing is counted twice, and the groups are then put
+    side by side; a null is a group like any other. ``where`` applies to every table.
     """
-    owner = table or _owner(measures)
+    parts = [m for name in measures for m in RATIOS.get(name, (name,))]
+    owners: dict[str, list[str]] = {}
+    for m in dict.fromkeys(parts):
+        owners.setdefault(table or _owner([m]), []).append(m)
+    grouped = [_table_measures(frames, owner, own, by, where) for owner, own in owners.items()]
+    found = grouped[0] if len(grouped) == 1 else _side_by_side(grouped, owners, by)
+    return found.select(*by, *[
+        ratio_or_zero(*RATIOS[m], 4).alias(m) if m in RATIOS else F.col(m) for m in measures])
+
+
+def _table_measures(frames: Mapping[str, DataFrame], owner: str, measures: Sequence[str], by: Sequence[str],
+                    where: Column | None) -> DataFrame:
     sem = SEMANTIC_TABLES[owner]
     unknown = [m for m in measures if m not in sem.measures]
     if unknown:
@@ -128,7 +148,16 @@ def metric_query(frames: Mapping[str, DataFrame], measures: Sequence[str], by: S
     if where is not None:
         df = df.where(where)
     aggs = [sem.measures[m].build().alias(m) for m in measures]
-    return df.groupBy(*[F.col(d) for d in by]).agg(*aggs) if by else df.agg(*aggs)
+    return df.groupBy(*[sem.dimensions.get(d, _dim(d))().alias(d) for d in by]).agg(*aggs)
+
+
+def _side_by_side(grouped: Sequence[DataFrame], owners: Mapping[str, Sequence[str]], by: Sequence[str]) -> DataFrame:
+    """Join aggregates on their groups, nulls included: stacked, each group has one value of every measure."""
+    stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), grouped)
+    types = dict(stacked.dtypes)
+    return stacked.groupBy(*by).agg(*[
+        F.coalesce(F.max(m), F.lit(SEMANTIC_TABLES[owner].measures[m].empty)).cast(types[m]).alias(m)
+        for owner, own in owners.items() for m in own])
 
 
 def _owner(measures: Sequence[str]) -> str:
@@ -354,6 +383,41 @@ def revenue_ytd(fct: DataFrame) -> DataFrame:
     ).orderBy("order_month")
 
 
+TREND_DIMENSIONS = ["customer_segment", "acquisition_channel", "order_size_segment", "customer_state", "customer_country", "status"]
+
+
+def revenue_trends_by_group(fct: DataFrame, by: str) -> DataFrame:
+    """Monthly revenue of every value of ``by`` with the month and year before, growth and year to date.
+
+    All groups have all months from the first to the last with an order, so the row before
+    is the month before. Everything after the first aggregate works on one row per group
+    and month.
+    """
+    if by not in TREND_DIMENSIONS:
+        raise ValueError(f"choose one of {TREND_DIMENSIONS}, not {by!r}")
+    zero = F.lit(0).cast(MONEY)
+    monthly = fct.where("order_month IS NOT NULL").groupBy(F.col(by).alias("group_value"), "order_month") \
+        .agg(F.coalesce(sum_if(revenue_order(), "net_revenue"), zero).alias("revenue"))
+    groups = monthly.groupBy("group_value").agg(F.min("order_month").alias("first"), F.max("order_month").alias("last"))
+    all_groups = Window.partitionBy()
+    months = F.sequence(F.min("first").over(all_groups), F.max("last").over(all_groups), F.expr("INTERVAL 1 MONTH"))
+    grid = groups.select("group_value", months.alias("months")).select("group_value", F.explode("months").alias("order_month"), zero.alias("revenue"))
+    filled = monthly.unionByName(grid).groupBy("group_value", "order_month").agg(F.sum("revenue").cast(MONEY).alias("total_revenue"))
+    in_order = Window.partitionBy("group_value").orderBy("order_month")
+    year_so_far = Window.partitionBy("group_value", F.year("order_month")).orderBy("order_month") \
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    found = filled.select(
+        "*", *[F.coalesce(F.lag("total_revenue", n).over(in_order), zero).alias(f"revenue_prior_{unit}") for n, unit in ((1, "month"), (12, "year"))],
+        F.sum("total_revenue").over(year_so_far).cast(MONEY).alias("revenue_ytd"))
+
+    def growth(prior: str) -> Column:
+        return ratio_or_zero(F.col("total_revenue") - F.col(prior), prior, 4)
+
+    return found.select(
+        "group_value", "order_month", "total_revenue", "revenue_prior_month", growth("revenue_prior_month").alias("mom_growth"),
+        "revenue_prior_year", growth("revenue_prior_year").alias("yoy_growth"), "revenue_ytd")
+
+
 def revenue_running_total(fct: DataFrame, by_segment: bool = False) -> DataFrame:
     """Cumulative revenue by order date, optionally per customer segment.
 

@@ -13,7 +13,7 @@ import datetime as dt
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions.columns import MONEY, count_if, ratio_or_zero
@@ -80,6 +80,46 @@ def orders_list(fct: DataFrame, filters: Mapping | None = None, limit: int | Non
     return _page(df, [F.col("order_date").desc(), F.col("order_id").asc()], limit, offset)
 
 
+def orders_page_after(fct: DataFrame, order_date: dt.date | None = None, order_id: str | None = None,
+                      filters: Mapping | None = None, limit: int | None = None) -> DataFrame:
+    """The page of the orders list that follows a given order; the first page without ``order_id``.
+
+    Rows before the start are filtered out, so a page deep in the list costs no more than
+    the first one, and orders added before it don't shift it. Orders without a date come last.
+    """
+    if order_id is not None:
+        later = F.col("order_id") > F.lit(order_id)
+        if order_date is None:
+            fct = fct.where(F.col("order_date").isNull() & later)
+        else:
+            day = F.lit(order_date).cast("date")
+            fct = fct.where((F.col("order_date") < day) | ((F.col("order_date") == day) & later) | F.col("order_date").isNull())
+    return orders_list(fct, filters, limit)
+
+
+def number_pages(fct: DataFrame, page_size: int = MAX_LIMIT, filters: Mapping | None = None) -> DataFrame:
+    """Every order of the list with its ``page_number`` and ``position`` on the page, both from 1.
+
+    The list is sorted once over all tasks; each task numbers its range from the number of
+    rows in the ranges before it. The last row of a page is the start of the next one for
+    ``orders_page_after``, so all pages can be fetched side by side.
+    """
+    if not 1 <= page_size <= MAX_LIMIT:
+        raise ValueError(f"a page has 1 to {MAX_LIMIT} rows, not {page_size}")
+    order = [F.col("order_date").desc(), F.col("order_id").asc()]
+    listed = _apply_filters(fct, filters, ORDER_FILTERS).select(*ORDERS_LIST_COLUMNS)
+    # Written out, so that the ranges stay as they are; ids count up from 0 in each range.
+    placed = listed.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("place", F.monotonically_increasing_id()).checkpoint()
+    part, row = F.shiftright("place", 33), F.col("place").bitwiseAND(F.lit((1 << 33) - 1))
+    before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = placed.groupBy(part.alias("part")).agg(F.count("*").alias("rows")) \
+        .select("part", F.coalesce(F.sum("rows").over(before), F.lit(0)).alias("start"))  # one row per task
+    number = F.col("start") + row
+    return placed.withColumn("part", part).join(F.broadcast(starts), "part").select(
+        (F.floor(number / page_size) + 1).cast("bigint").alias("page_number"), (number % page_size + 1).cast("int").alias("position"),
+        *ORDERS_LIST_COLUMNS)
+
+
 def order_summary(fct: DataFrame) -> DataFrame:
     """One KPI row; zeros (not nulls) when nothing qualifies, also on an empty input."""
     rev = F.col("is_revenue_order") == 1

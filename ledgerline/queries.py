@@ -244,6 +244,10 @@ def mart_contract_check(spark, folder):
 def orders_list(spark, folder):
     return reads.orders_list(models(spark, folder).fct_orders())
 
+def page_through_orders(spark, folder):
+    return reads.number_pages(models(spark, folder).fct_orders()).select(
+        "page_number", "position", "order_id", "order_date", "customer_id", "status", "net_revenue")
+
 def order_summary(spark, folder):
     return reads.order_summary(models(spark, folder).orders_enriched)
 
@@ -321,6 +325,18 @@ def metric_query(spark, folder):
     )
 
 
+def metrics_across_marts(spark, folder):
+    m = models(spark, folder)
+    return metrics.metric_query(
+        {"orders": m.fct_orders(), "customers": m.customer_dimension},
+        ["order_count", "total_revenue", "customer_count", "avg_lifetime_value", "revenue_per_customer"],
+        ["customer_segment", "acquisition_channel"])
+
+
+def revenue_trends_by_group(spark, folder):
+    return metrics.revenue_trends_by_group(models(spark, folder).fct_orders(), "customer_state")
+
+
 def semantic_order_measures(spark, folder):
     return metrics.semantic_order_measures(models(spark, folder).fct_orders(), "customer_segment")
 
