@@ -24,7 +24,7 @@ from ledgerline.operators import staging as st
 from ledgerline.plans.models import MART_NAMES, Models
 from ledgerline.sources import store
 from ledgerline.sources.schemas import RAW_SCHEMAS, REQUIRED_REFERENCES, SOURCES, key_column
-from ledgerline.sources.tables import Tables, read_source
+from ledgerline.sources.tables import MALFORMED, Tables, malformed_reason, read_csv_records, read_source
 
 
 def _union(frames: list[DataFrame]) -> DataFrame:
@@ -64,6 +64,7 @@ def rejection_reason(source: str):
 
 
 QUARANTINE = "raw_quarantine"
+CSV_QUARANTINE = "csv_quarantine"
 
 
 def load_raw_sources(spark: SparkSession, folder: str, out_root: str, fmt: str = "parquet") -> DataFrame:
@@ -113,6 +114,36 @@ def raw_load_summary(spark: SparkSession, out_root: str) -> DataFrame:
         rows_rejected.alias("rows_rejected"), "distinct_keys")
 
 
+CSV_ERRORS = {"too_few_fields": "too_few_fields", "too_many_fields": "too_many_fields", "bad_value": "bad_values"}
+
+
+def load_csv_extracts(spark: SparkSession, folder: str, out_root: str) -> DataFrame:
+    """Load the CSV extracts ``<source>.csv`` of all thirteen sources with their declared types.
+
+    Good records go to one table ``csv_<source>`` each. Malformed ones cost no good one:
+    their text goes to ``csv_quarantine`` with source and reason. Returns the number of
+    records of either kind per source.
+    """
+    records = {}
+
+    def load(name: str, schema: StructType) -> None:
+        # Parsed once, as all fields have to be read to find the malformed records.
+        records[name] = read_csv_records(spark, f"{folder.rstrip('/')}/{name}.csv", schema).checkpoint()
+        store.publish(records[name].where(F.col(MALFORMED).isNull()).drop(MALFORMED), out_root, f"csv_{name}")
+
+    run_concurrently({name: (lambda name=name, schema=schema: load(name, schema)) for name, schema in RAW_SCHEMAS.items()})
+    store.publish(_union([
+        records[name].where(F.col(MALFORMED).isNotNull())
+        .select(F.lit(name).alias("source"), malformed_reason(len(schema)).alias("reason"), MALFORMED)
+        for name, schema in RAW_SCHEMAS.items()]), out_root, CSV_QUARANTINE)
+    loaded = _union([store.read_table(spark, out_root, f"csv_{name}").agg(F.count("*").alias("n"))
+                     .select(F.lit(name).alias("source"), F.lit("rows_loaded").alias("kind"), "n") for name in RAW_SCHEMAS])
+    set_aside = store.read_table(spark, out_root, CSV_QUARANTINE).groupBy("source", F.col("reason").alias("kind")).agg(F.count("*").alias("n"))
+    kinds = {"rows_loaded": "rows_loaded"} | CSV_ERRORS
+    counts = [F.coalesce(F.sum(F.when(F.col("kind") == kind, F.col("n"))), F.lit(0)).cast("bigint").alias(c) for kind, c in kinds.items()]
+    return loaded.unionByName(set_aside).groupBy("source").agg(F.sum("n").alias("records_read"), *counts)
+
+
 def raw_tables(spark: SparkSession, out_root: str) -> Tables:
     """The loaded raw tables as a ``Tables`` mapping (newest committed versions)."""
     return Tables(spark, {name: read_raw(spark, out_root, name) for name in SOURCES})
@@ -242,6 +273,32 @@ def read_marts(spark: SparkSession, out_root: str) -> dict[str, DataFrame]:
     return {name: store.read_table(spark, out_root, name) for name in MART_NAMES}
 
 
+# ---------------------------------------------------------------- named tables
+
+def publish_named_tables(tables: Tables, as_of: dt.date | str | None, out_root: str, staging: str = "staging",
+                         marts: str = "marts") -> DataFrame:
+    """Publish all staged datasets and marts as tables of Spark's catalog; return their rows, read by name.
+
+    The data is written first, as new versions under ``out_root``. Only then do the names
+    move to them, one after the other; a job that stops before leaves all tables as they
+    were. Missing schemas are created, other tables in them stay.
+    """
+    spark = tables.spark
+    models = Models(tables, as_of)
+    staged = {name: models.staged(name) for name in st.STAGING} | {"stg_supplier_materials": models.contracts}
+    run_concurrently({name: (lambda name=name: store.publish(staged[name], f"{out_root}/{staging}", name)) for name in staged})
+    write_marts(tables, as_of, f"{out_root}/{marts}", dict.fromkeys(MART_NAMES, ""))
+    named = [(staging, name) for name in staged] + [(marts, name) for name in MART_NAMES]
+    for schema in (staging, marts):
+        spark.sql(f"CREATE SCHEMA IF NOT EXISTS `{schema}` LOCATION '{out_root}/{schema}.db'")
+    for schema, name in named:
+        spark.sql(f"DROP TABLE IF EXISTS `{schema}`.`{name}`")
+        spark.catalog.createTable(f"`{schema}`.`{name}`", store.latest_path(spark, f"{out_root}/{schema}", name), "parquet")
+    return _union([
+        spark.table(f"`{schema}`.`{name}`").agg(F.count("*").alias("row_count"))
+        .select(F.lit(schema).alias("schema_name"), F.lit(name).alias("table_name"), "row_count") for schema, name in named])
+
+
 # ---------------------------------------------------------------- data tests
 
 def run_data_tests(models: Models) -> DataFrame:

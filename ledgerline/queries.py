@@ -234,6 +234,10 @@ def incremental_marts_by_as_of(spark, folder):
     return jobs.update_marts(Tables.from_folder(spark, folder), AS_OF, output_root(spark, "updated_marts"))
 
 
+def publish_warehouse_tables(spark, folder):
+    return jobs.publish_named_tables(Tables.from_folder(spark, folder), AS_OF, output_root(spark, "warehouse"))
+
+
 def mart_contract_check(spark, folder):
     root = output_root(spark, "marts")
     jobs.build_marts(Tables.from_folder(spark, folder), AS_OF, root)

@@ -10,7 +10,9 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from ledgerline.sources.schemas import RAW_SCHEMAS, SOURCES
 
@@ -44,8 +46,11 @@ def read_source(spark: SparkSession, folder: str, name: str, fmt: str = "parquet
 
     Parquet carries its own schema, which is checked against the declaration
     (metadata only, no data is read). CSV is read with the declared schema and a
-    header row, never with inference.
+    header row, never with inference; a malformed record stops the job (see
+    ``read_csv_records``). With ``fmt="table"``, ``folder`` is a schema of Spark's catalog.
     """
+    if fmt == "table":
+        return _check_schema(name, spark.table(f"{folder}.{name}"))
     path = f"{folder.rstrip('/')}/{name}.{fmt}"
     if fmt == "csv":
         return (
@@ -58,6 +63,28 @@ def read_source(spark: SparkSession, folder: str, name: str, fmt: str = "parquet
     return _check_schema(name, spark.read.parquet(path))
 
 
+MALFORMED = "malformed_record"
+
+
+def read_csv_records(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Every record of a CSV extract, with the text of those that don't fit ``schema`` in ``MALFORMED``.
+
+    Fields may be quoted, with quotes inside doubled, and then hold commas and line breaks.
+    A file is therefore read by one task; large extracts should come in several files.
+    """
+    fields = StructType([*schema.fields, StructField(MALFORMED, StringType())])
+    return spark.read.schema(fields).options(
+        header=True, enforceSchema=False, mode="PERMISSIVE", columnNameOfCorruptRecord=MALFORMED, multiLine=True, lineSep="\n", escape='"',
+    ).csv(path)
+
+
+def malformed_reason(fields: int) -> Column:
+    """Why a record of an extract with so many fields was set aside, from its text."""
+    unquoted = F.regexp_replace(MALFORMED, '"(?:[^"]|"")*"', "")
+    found = F.length(unquoted) - F.length(F.replace(unquoted, F.lit(","))) + 1
+    return F.when(found < fields, "too_few_fields").when(found > fields, "too_many_fields").otherwise("bad_value")
+
+
 class Tables(Mapping):
     """Lazy mapping of source name to DataFrame.
 

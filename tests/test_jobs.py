@@ -13,7 +13,7 @@ from ledgerline.operators import marts as mt
 from ledgerline.plans import jobs
 from ledgerline.plans.models import Models
 from ledgerline.sources import store
-from ledgerline.sources.schemas import SOURCES
+from ledgerline.sources.schemas import RAW_SCHEMAS, SOURCES
 from ledgerline.sources.tables import SchemaMismatch, Tables, read_source
 from tests.conftest import AS_OF
 
@@ -152,3 +152,46 @@ def test_quarantine_partitions_movements(spark, data_root, out):
     total = spark.read.parquet(f"{folder}/inventory_movements.parquet").select("movement_id").distinct().count()
     assert quarantined.count() + clean.count() == total
     assert quarantined.where(F.col("reason").isNull()).count() == 0
+
+
+def test_csv_records_keep_odd_fields_and_set_malformed_ones_aside(spark, out):
+    header = "material_id,material_name,material_category,unit_of_measure,standard_cost,reorder_point,current_stock,lead_time_days,created_at,_loaded_at"
+    lines = [  # made-up records; the last four are malformed on purpose
+        'M1," steel, ""flat""\nrolled ",Metal,kg,1.5,1,2,3,2024-01-01 10:00:00.123456,2024-01-02 00:00:00',
+        "M2,Öl ,,l,,,,,,2024-01-02 00:00:00",
+        "M3,short,Metal,kg,1.5,1,2,3,2024-01-01 10:00:00",
+        'M4,"long, too",Metal,kg,1.5,1,2,3,2024-01-01 10:00:00,2024-01-02 00:00:00,extra',
+        "M5,bad,Metal,kg,cheap,1,2,3,2024-01-01 10:00:00,2024-01-02 00:00:00",
+        "M6,bad,Metal,kg,1.5,1,2,3,2024-01-01 10:00:00,n/a",
+    ]
+    os.makedirs(f"{out}/in")
+    for name, schema in RAW_SCHEMAS.items():
+        text = "\n".join([header, *lines]) if name == "raw_materials" else ",".join(schema.fieldNames())
+        with open(f"{out}/in/{name}.csv", "w") as f:
+            f.write(text + "\n")
+    for _ in range(2):  # a rerun replaces what was loaded
+        found = {r.source: tuple(r)[1:] for r in jobs.load_csv_extracts(spark, f"{out}/in", out).collect()}
+        assert found.pop("raw_materials") == (6, 2, 1, 1, 2)
+        assert len(found) == 12 and set(found.values()) == {(0, 0, 0, 0, 0)}
+    first, second = store.read_table(spark, out, "csv_raw_materials").orderBy("material_id").collect()
+    assert (first.material_name, first.standard_cost, first.created_at.microsecond) == (' steel, "flat"\nrolled ', 1.5, 123456)
+    assert (second.material_name, second.standard_cost) == ("Öl ", None)
+    aside = {r.malformed_record[:2]: (r.source, r.reason) for r in store.read_table(spark, out, "csv_quarantine").collect()}
+    assert aside == {"M3": ("raw_materials", "too_few_fields"), "M4": ("raw_materials", "too_many_fields"),
+                     "M5": ("raw_materials", "bad_value"), "M6": ("raw_materials", "bad_value")}
+
+
+def test_named_tables_are_replaced_and_others_stay(spark, data_root, out):
+    tables = Tables.from_folder(spark, os.path.join(data_root, "odd"))
+    spark.sql(f"CREATE SCHEMA IF NOT EXISTS shelf LOCATION '{out}/shelf.db'")
+    spark.range(3).write.saveAsTable("shelf.own")
+    for _ in range(2):
+        rows = jobs.publish_named_tables(tables, AS_OF, out, staging="shelf", marts="shop").collect()
+        assert len({(r.schema_name, r.table_name) for r in rows}) == len(rows) == 21
+    models = Models(tables, AS_OF)
+    assert spark.table("shelf.own").count() == 3
+    assert spark.table("shelf.stg_supplier_materials").exceptAll(models.contracts).count() == 0
+    assert spark.table("shop.fct_orders").schema.simpleString() == models.fct_orders(with_extras=True).schema.simpleString()
+    assert {r.table_name: r.row_count for r in rows}["stg_orders"] == models.orders.count()
+    tables["suppliers"].write.saveAsTable("shelf.suppliers")
+    assert read_source(spark, "shelf", "suppliers", "table").count() == tables["suppliers"].count()
