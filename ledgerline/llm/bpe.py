@@ -150,6 +150,7 @@ def encode(docs: DataFrame, path: str, text_col: str = "text", ids_col: str = "i
     if decoded_col:
         added[decoded_col] = F.lit(b"")
     kept = [c for c in docs.columns if c not in added]
+    names = [*kept, *added]
     source = docs.select(*[F.col(f"`{c}`") for c in kept])
     schema = source.withColumns(added).schema
     span_type = pa.list_(pa.struct([("from", pa.int32()), ("to", pa.int32())]))
@@ -166,7 +167,7 @@ def encode(docs: DataFrame, path: str, text_col: str = "text", ids_col: str = "i
                     columns.append(pa.array(spans, span_type))
                 if decoded_col:
                     columns.append(pa.array((_joined(i, table) for i in ids), pa.binary()))
-                yield pa.RecordBatch.from_arrays(columns, [*kept, *added])
+                yield pa.RecordBatch.from_arrays(columns, names)
 
     return source.mapInArrow(run, schema)
 

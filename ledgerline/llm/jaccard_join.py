@@ -32,7 +32,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.llm.components import connected_components
-from ledgerline.llm.storage import written
+from ledgerline.llm.storage import has_repeated_ids, written
 from ledgerline.llm.words import chunks, mixed, shingle_sets
 
 PERCENT = 80
@@ -177,14 +177,30 @@ def _ordered(x: Column, y: Column) -> list[Column]:
     return [F.least(x, y).alias("a"), F.greatest(x, y).alias("b")]
 
 
+def _numbered(docs: DataFrame, id_col: str) -> DataFrame:
+    """The documents with a ``row`` number of their own; none where the id is null."""
+    return written(docs.withColumn("row", F.when(F.col(id_col).isNotNull(), F.monotonically_increasing_id())), "numbered")
+
+
 def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per document with ``n_shingles`` and ``component_id``.
 
     ``component_id`` is the smallest id reachable over links, the document's own included.
     Rows without an id keep a null component and link with nothing; rows that share an id
-    are in one component.
+    are documents of their own.
     """
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
+    if not has_repeated_ids(rows, "id"):
+        return _components(rows).withColumnsRenamed({"id": id_col, "component": "component_id"})
+    rows = _numbered(rows, "id")
+    found = _components(rows.select(F.col("row").alias("id"), "text")).withColumnRenamed("id", "row")
+    found = written(found.join(rows.select("row", "id").where("row IS NOT NULL"), "row", "left"), "components-by-row")
+    least = found.where("id IS NOT NULL").groupBy("component").agg(F.min("id").alias("component_id"))
+    return found.join(least, "component", "left").select(F.col("id").alias(id_col), "n_shingles", "component_id")
+
+
+def _components(rows: DataFrame) -> DataFrame:
+    """(id, n_shingles, component) for rows of distinct ids, or none, and texts."""
     documents = written(_prefixes(rows, shingle_levels(rows)), "prefixes")
     usable = documents.where("n > 0 AND id IS NOT NULL")
     nodes = written(
@@ -232,11 +248,15 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
         nodes.join(components, "node", "left").where("component IS NOT NULL OR copies > 1")
         .select("digest", "digest2", "n", F.coalesce("component", "node").alias("component")), "components")
     return documents.join(found, ["digest", "digest2", "n"], "left").select(
-        F.col("id").alias(id_col), F.col("n").alias("n_shingles"),
-        F.when(F.col("n") > 0, F.coalesce("component", "id")).otherwise(F.col("id")).alias("component_id"))
+        "id", F.col("n").alias("n_shingles"),
+        F.when(F.col("id").isNull(), None).when(F.col("n") > 0, F.coalesce("component", "id")).otherwise(F.col("id")).alias("component"))
 
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The documents with one left of each group, the one of smallest id; all columns kept."""
+    if has_repeated_ids(docs, id_col):
+        # Rows that share an id stay or go on their own; they are numbered in the order of ids.
+        ordered = _numbered(docs.repartitionByRange(id_col).sortWithinPartitions(id_col), id_col)
+        return drop_near_duplicates(ordered, "row", text_col).drop("row")
     dropped = similar_documents(docs, id_col, text_col).where(F.col(id_col) != F.col("component_id")).select(id_col)
     return docs.join(dropped, id_col, "left_anti")

@@ -11,18 +11,19 @@ half for counts and half to calibrate rejection. They are small, sorted arrays o
 n-grams, with one column of values per language, and are sent to every worker. Prediction
 reads every whole text; each distinct word of a batch is scored once.
 
-A null text, or one without a letter, has the language ``und`` and score 0.
+A null text, or one without a letter, has the language ``und`` and score 0. So has every
+text if there was no labelled one to learn from; an empty table has an empty result.
 """
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,7 +35,7 @@ TYPICAL = 0.95
 #: Three standard errors of a mean over one character; losses vary by about 4 bits.
 SHORT_MARGIN = 12.0
 UNKNOWN = "und"
-LETTER = re.compile(r"[^\W\d_]")
+LETTER = regex.compile(r"\p{L}")
 #: Bytes of words in lower-case text: letters of ASCII and all parts of other characters.
 LETTERS = byte_classes(letters=bytes(range(ord("a"), ord("z") + 1)) + bytes(range(0x80, 0x100)))
 
@@ -195,7 +196,7 @@ def train(docs: DataFrame, sample: int = SAMPLE, id_col: str = "doc_id", text_co
     counted = sampled.where(even).select("lang", "text").mapInArrow(count, "lang string, word string, n long")
     words = counted.groupBy("lang", "word").agg(F.sum("n").alias("n")).toPandas()
     if words.empty:
-        raise ValueError("no labelled text with a letter to learn languages from")
+        return CharacterModels([], [], [], [], np.array([]))
     models = build_models(words)
     labels = sampled.where(~even).select("lang", "text")
 
@@ -237,6 +238,9 @@ def identify(docs: DataFrame, models: CharacterModels, text_col: str = "text") -
                 pa.array(score), pa.array(score >= 0.5)], [*kept, *added])
 
     source = docs.select(*[F.col(f"`{c}`") for c in kept])
-    schema = source.withColumns({"lang_pred": F.lit(""), "score": F.lit(0.0), "accepted": F.lit(True)}).schema
+    unknown = source.withColumns({"lang_pred": F.lit(UNKNOWN), "score": F.lit(0.0), "accepted": F.lit(False)})
+    if not models.languages:
+        return unknown
+    schema = unknown.schema
     return source.mapInArrow(run, schema)
 

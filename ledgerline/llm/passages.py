@@ -31,7 +31,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.llm.storage import written
+from ledgerline.llm.storage import has_repeated_ids, written
 from ledgerline.llm.words import MULTIPLIER, chunks, mixed
 
 LENGTH = 50
@@ -41,6 +41,7 @@ TABLE_BITS = 28
 RANGE_BYTES = 16 << 20
 SHARDS = 4
 CROWD = 1 << 15
+PLACE_BITS = 36  # of a byte in its text; the bits above may hold part of the text's hash
 
 
 def _segments(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -120,6 +121,7 @@ def _shared_segments(rows: DataFrame, table: np.ndarray, often: np.ndarray, bits
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, at = batch.column("id").to_numpy(zero_copy_only=False), 0
+            texts_tags = batch.column("tag").to_numpy()
             for texts in chunks(_encoded(batch)):
                 names, of, start, strings = _segments(texts)
                 bit = names >> np.uint64(64 - TABLE_BITS)
@@ -127,7 +129,8 @@ def _shared_segments(rows: DataFrame, table: np.ndarray, often: np.ndarray, bits
                 names, of, start, strings = (x[kept] for x in (names, of, start, strings))
                 ends = (start + strings + LENGTH - 1).tolist()
                 yield pa.RecordBatch.from_pydict({
-                    "name": pa.array(names.view(np.int64)), "id": pa.array(ids[at + of], pa.int64()), "start": pa.array(start, pa.int64()),
+                    "name": pa.array(names.view(np.int64)), "id": pa.array(ids[at + of], pa.int64()),
+                    "start": pa.array(start + texts_tags[at + of], pa.int64()),
                     "segment": pa.array([texts[t][a:b] for t, a, b in zip(of.tolist(), start.tolist(), ends)], pa.binary()),
                     "crowded": np.isin(names >> np.uint64(32 - bits), often)})
                 at += len(texts)
@@ -317,6 +320,10 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     the bytes left.
     """
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
+    # Repeats are brought back to their documents by id; a tag tells texts that share one apart.
+    tagged = has_repeated_ids(rows, "id")
+    tag = F.shiftleft(F.shiftrightunsigned(F.xxhash64("text"), PLACE_BITS + 1), PLACE_BITS) if tagged else F.lit(0).cast("long")
+    rows = rows.withColumn("tag", tag)
     size = rows.select(F.sum(F.octet_length("text"))).first()[0] or 0
     bits = min(max(6, (size // RANGE_BYTES).bit_length()), 16)
     table, often = repeated_names(rows, bits, CROWD)
@@ -336,5 +343,10 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         .where(F.coalesce(F.exists("owned", lambda x: x), F.col("first") < F.col("id")))
         .groupBy("id").agg(F.collect_list(F.struct("start", "strings", "owned")).alias("repeats"))  # at most the document's strings
     )
-    cleaned = rows.join(removed, "id", "left").mapInArrow(_cut, "id long, n_bytes long, n_removed long, n_spans long, kept binary")
+    found = rows.join(removed, "id", "left")
+    if tagged:
+        own = F.filter("repeats", lambda r: F.shiftright(r.start, PLACE_BITS) == F.shiftright("tag", PLACE_BITS))
+        place = F.lit((1 << PLACE_BITS) - 1)
+        found = found.withColumn("repeats", F.transform(own, lambda r: r.withField("start", r.start.bitwiseAND(place))))
+    cleaned = found.mapInArrow(_cut, "id long, n_bytes long, n_removed long, n_spans long, kept binary")
     return cleaned.withColumnRenamed("id", id_col)

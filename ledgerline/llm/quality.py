@@ -7,7 +7,8 @@ as logarithms, scaled to unit length. Logistic regression learns the weights wit
 leader updates, in several shards whose weights are averaged.
 
 The model is fitted on a bounded sample of ``sample`` labelled documents, a quarter of which
-turns its sums into probabilities; scoring reads every whole text. A null or empty text has no features and gets the score of the bias.
+turns its sums into probabilities; scoring reads every whole text. A null or empty text has no features and gets the score of the bias. Without any labelled document every score is 0.5; an empty table has
+an empty result.
 """
 
 from __future__ import annotations
@@ -90,7 +91,7 @@ def train(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE, id_col: str
     shard = F.pmod(F.shiftright("hash", 8), F.lit(-(-min(sample, labelled) // SHARD_ROWS) or 1))
     shards = rows.where(fold > 0).groupBy(shard).applyInPandas(fit, "rows long, weights binary").toPandas()
     if shards.empty:
-        raise ValueError("no labelled document to learn quality from")
+        return np.zeros(DIMENSIONS + 1, "f4")
     fitted = np.stack([np.frombuffer(w, "<f4") for w in shards["weights"]])
     weights = np.average(fitted, axis=0, weights=shards["rows"])
     held = score(rows.where(fold == 0).select("label", "text"), weights).select("label", "score").toPandas()

@@ -7,6 +7,7 @@ import uuid
 
 import pyarrow.fs
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerline.sources.store import work_root
 
@@ -27,6 +28,12 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def has_repeated_ids(rows: DataFrame, id_col: str) -> bool:
+    """Whether two rows share an id; only ids are shuffled for it, and only the answer is returned."""
+    ids = rows.select(F.col(id_col).alias("id")).where("id IS NOT NULL")
+    return not ids.groupBy("id").count().where("count > 1").isEmpty()
+
+
 def read_file(path: str) -> bytes:
     """A whole file, such as a tokenizer, from a local path or any store that Arrow reads."""
     filesystem, place = pyarrow.fs.FileSystem.from_uri(path if "://" in path else "file://" + os.path.abspath(path))

@@ -215,3 +215,58 @@ def test_wrong_labels_do_not_let_other_languages_in(spark):
     others = [(1000 + i, text(foreign if i % 2 else "abcdefgh"), None, None, True) for i in range(20)]
     found = by_id(language_id.identify(spark.createDataFrame(others, SCHEMA), language_id.train(spark.createDataFrame(rows, SCHEMA))))
     assert [found[1000 + i].accepted for i in range(20)] == [i % 2 == 0 for i in range(20)]
+
+
+def test_numerals_are_not_letters_and_nothing_can_be_learnt_from_an_empty_table(spark, nothing):
+    rows = [(i, " ".join(["abc", "bcd", "cab"] * 5), "aa", None, True) for i in range(40)] + [(50, "½ ² ①", None, None, True)]
+    corpus = spark.createDataFrame(rows, SCHEMA).withColumn("score", F.lit("clash"))
+    found = by_id(language_id.identify(corpus, language_id.train(corpus)))
+    assert (found[50].lang_pred, found[50].accepted, found[50].score) == ("und", False, 0)
+    assert found[1].lang_pred == "aa" and found[1].accepted
+    unlearnt = language_id.train(nothing)
+    assert {r.lang_pred for r in language_id.identify(corpus, unlearnt).collect()} == {"und"}
+    assert language_id.identify(nothing, unlearnt).count() == 0
+    weights = quality.train(nothing, spark.createDataFrame([], "doc_id long, quality int"))
+    assert {r.score for r in quality.score(corpus, weights).collect()} == {0.5}
+    assert quality.score(nothing, weights).count() == 0
+
+
+def test_rows_that_share_an_id_are_documents_of_their_own(spark):
+    rng = random.Random(9)
+
+    def text(n: int = 60) -> str:
+        return " ".join("".join(rng.choices("abcdefgh", k=6)) for _ in range(n))  # made-up words
+
+    shared, one, other = text(), text(), text(15)
+    rows = [(0, shared), (7, one), (7, shared + " end"), (8, one + " end"), (9, other + " " + one[:100]), (9, text()), (None, shared)]
+    corpus = spark.createDataFrame(rows, "doc_id long, text string")
+    found = sorted((-1 if r.doc_id is None else r.doc_id, r.n_shingles, r.component_id) for r in jaccard_join.similar_documents(corpus).collect())
+    assert found[:5] == [(-1, 56, None), (0, 56, 0), (7, 56, 7), (7, 57, 0), (8, 57, 7)]
+    assert [component for _, _, component in found[5:]] == [9, 9]
+    kept = {(r.doc_id, r.text) for r in jaccard_join.drop_near_duplicates(corpus).collect()}
+    assert kept == {rows[0], rows[1], rows[4], rows[5], rows[6]}
+    removed = sorted((r.doc_id, r.n_bytes, r.n_removed) for r in passages.remove_repeats(corpus).where("doc_id IS NOT NULL").collect())
+    size = {i: len(t) for i, (_, t) in enumerate(rows)}
+    assert removed == sorted([(0, size[0], 0), (7, size[1], 0), (7, size[2], size[0]), (8, size[3], size[1]), (9, size[4], 100), (9, size[5], 0)])
+
+
+def test_all_stages_of_the_pipeline(spark, docs, nothing):
+    ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+    for table in (docs, nothing):
+        now = table
+        for name, stage in corpus_pipeline.STAGES:
+            now = storage.written(stage(spark, now, ""), "test-stage")
+            if name != "tokens":
+                assert now.columns == table.columns
+        texts = {i: t for i, t, *_ in made_up_rows()}
+        decoded = by_id(bpe.decode(now, ranks))
+        assert all(bytes(r.decoded).decode() == (texts[i] or "") for i, r in decoded.items())
+        assert bool(decoded) == (table is docs)
+
+
+def test_spans_of_tokens_cover_the_text(spark, docs):
+    ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+    for r in bpe.encode(docs, ranks, spans_col="spans", decoded_col="decoded").collect():
+        assert len(r.spans) == len(r.ids) // 4 and bytes(r.decoded).decode() == (r.text or "")
+        assert not r.spans or (r.spans[0]["from"], r.spans[-1]["to"]) == (0, len(r.text))
+        assert all(a["to"] >= b["from"] for a, b in zip(r.spans, r.spans[1:]))
