@@ -13,9 +13,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.operators import behaviour, histories, purchasing
+from ledgerline.operators import behaviour, histories, planning, purchasing
 from ledgerline.operators import quality as dq
 from ledgerline.operators.marts import MART_COLUMNS
+from ledgerline.operators.staging import type_orders
 from ledgerline.plans import jobs, metrics, reads, reports
 from ledgerline.plans.models import Models
 from ledgerline.sources import store
@@ -152,6 +153,25 @@ def month_end_inventory_value(spark, folder):
     return histories.month_end_inventory_value(m.products, m.movements, m.as_of)
 
 
+def revenue_as_reported(spark, folder):
+    return histories.revenue_as_reported(type_orders(models(spark, folder).tables["shop_orders"]))
+
+
+def customer_segment_migration(spark, folder):
+    m = models(spark, folder)
+    return histories.customer_segment_migration(m.customers, m.orders, m.tables["shop_orders"])
+
+
+def plan_material_purchases(spark, folder):
+    m = models(spark, folder)
+    return planning.plan_material_purchases(m.staged("stg_raw_materials"), m.runs, m.run_inputs, m.purchase_orders, m.po_items)
+
+
+def reconcile_stock_with_orders(spark, folder):
+    m = models(spark, folder)
+    return planning.reconcile_stock_with_orders(m.orders, m.lines, m.movements)
+
+
 def supplier_material_coverage(spark, folder):
     m = models(spark, folder)
     return purchasing.supplier_material_coverage(m.tables["suppliers"], m.contracts)
