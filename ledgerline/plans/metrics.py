@@ -138,6 +138,8 @@ def _table_measures(frames: Mapping[str, DataFrame], owner: str, measures: Seque
     unknown = [m for m in measures if m not in sem.measures]
     if unknown:
         raise ValueError(f"{owner} has no measures {unknown}")
+    if owner not in frames:
+        raise ValueError(f"{measures} need the mart of {owner}")
     df = frames[owner]
     extra = [d for d in by if d not in sem.dimensions]
     if extra:
