@@ -13,8 +13,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.operators import behaviour, histories, planning, purchasing
+from ledgerline.operators import behaviour, costing, histories, planning, purchasing
 from ledgerline.operators import quality as dq
+from ledgerline.operators.intermediate import revenue_order_lines
 from ledgerline.operators.marts import MART_COLUMNS
 from ledgerline.operators.staging import type_orders
 from ledgerline.plans import jobs, metrics, reads, reports
@@ -172,6 +173,19 @@ def reconcile_stock_with_orders(spark, folder):
     return planning.reconcile_stock_with_orders(m.orders, m.lines, m.movements)
 
 
+def fifo_cost_of_sales(spark, folder):
+    m = models(spark, folder)
+    return costing.fifo_cost_of_sales(m.products, m.movements, m.runs, m.run_inputs)
+
+
+def forecast_product_demand(spark, folder):
+    """The forecast for the last 30 days of the extracts, which can be held against what was sold then."""
+    m = models(spark, folder)
+    newest = m.tables["shop_orders"].agg(F.max("order_date")).first()[0]
+    as_of = newest - dt.timedelta(days=30) if newest else m.as_of
+    return planning.forecast_product_demand(m.products, revenue_order_lines(m.lines, m.orders_enriched), as_of)
+
+
 def supplier_material_coverage(spark, folder):
     m = models(spark, folder)
     return purchasing.supplier_material_coverage(m.tables["suppliers"], m.contracts)
