@@ -57,14 +57,14 @@ def fifo_cost_of_sales(products: DataFrame, movements: DataFrame, runs: DataFram
         (F.col("quantity_change") > 0).alias("incoming"), F.abs(F.col("quantity_change").cast("bigint")).alias("units"),
         F.when((F.col("movement_type") == "production_receipt") & (F.col("quantity_change") > 0), F.col("reference_id")).alias("production_run_id"))
     costs = run_unit_costs(runs, inputs).withColumn("from_run", F.lit(True))
-    moves = left_join_spreading_null_keys(moves, costs, "production_run_id", spread_by="movement_id")
+    moves = left_join_spreading_null_keys(_number_units(moves), costs, "production_run_id", spread_by="movement_id")
     sold = (F.col("movement_type") == "sale") & ~F.col("incoming")
     moves = moves.select(
-        "product_id", "movement_id", "movement_date", "incoming", "units", F.when(sold, month_start("movement_date")).alias("sale_month"),
+        "product_id", "incoming", "start", "end", "width", F.when(sold, month_start("movement_date")).alias("sale_month"),
         F.when(F.col("from_run"), F.col("run_cost")).otherwise(F.col("unit_cost").cast("double")).alias("cost"))
 
     covered = F.sequence(F.expr("start div width"), F.expr("(end - 1) div width"))
-    parts = _number_units(moves).withColumn("stretch", F.explode(covered)) \
+    parts = moves.withColumn("stretch", F.explode(covered)) \
         .withColumn("start", F.greatest("start", F.col("stretch") * F.col("width"))) \
         .withColumn("end", F.least("end", (F.col("stretch") + 1) * F.col("width")))
     in_order = Window.partitionBy("product_id", "stretch").orderBy("start")
