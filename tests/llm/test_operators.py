@@ -77,7 +77,51 @@ def test_mix_comes_near_its_targets_and_reruns_agree(spark, nothing):
     assert mixing.mix_sources(nothing).count() == 0
 
 
-def test_top_k_is_exact(spark):
+def shared_by_weight(sizes: dict, weights: dict, cap: float) -> dict:
+    """All words by weight; what is above a source's cap is shared again until nothing is."""
+    capped = {s: 0.0 for s in sizes if not weights.get(s)}
+    while True:
+        left = sum(sizes.values()) - sum(capped.values())
+        free = {s: w for s, w in weights.items() if s in sizes and s not in capped}
+        targets = capped | {s: left * w / sum(free.values()) for s, w in free.items()}
+        over = [s for s in free if targets[s] > cap * sizes[s] + 1e-9]
+        if not over:
+            return targets
+        capped |= {s: cap * sizes[s] for s in over}
+
+
+def test_targets_share_what_capped_sources_leave(spark):
+    rng = random.Random(8)
+    for case in range(4):
+        # Some sources are far too small for their weight, one is without words, one without a weight.
+        sizes = {s: rng.choice([1, 5, 40, 3000]) for s in "abcdefg"} | {None: 700, "h": 0, "i": 50_000}
+        weights = {s: float(rng.randint(1, 9)) for s in sizes if s != "g"}
+        rows = spark.createDataFrame([(s, n, 1) for s, n in sizes.items()], "source string, size long, rows long")
+        found = mixing.source_targets(rows, spark.createDataFrame(list(weights.items()), "source string, weight double"))
+        assert {r.source: r.target for r in found.collect()} == pytest.approx(shared_by_weight(sizes, weights, 3.0)), case
+
+
+def test_mix_of_odd_rows(spark):
+    rows = [(i, "w " * 10, None, "big", True) for i in range(400)] + [(1000 + i, "w " * (i % 5), None, "small", True) for i in range(50)]
+    rows += [(2000, None, None, "small", True), (2001, "", None, None, True), (1003, "w " * 3, None, "small", True), (7, "w " * 10, None, "big", True)]
+    mix = mixing.mix_sources(spark.createDataFrame(rows, SCHEMA)).collect()
+    sizes = Counter()
+    for i, text, _, source, _ in rows:
+        sizes[source] += len((text or "").split())
+    assert sorted(r.doc_id for r in mix) == sorted(r[0] for r in rows)
+    assert all(r.source_size == sizes[r.source] and r.taken == r.size * r.copies and r.copies <= 3 for r in mix)
+    targets = shared_by_weight(dict(sizes), {"big": 1.0, "small": 2.0, None: 3.0}, 3.0)  # by code point, null last
+    taken = Counter()
+    for r in mix:
+        taken[r.source] += r.taken
+        assert r.target == pytest.approx(targets[r.source])
+    assert all(taken[s] == pytest.approx(targets[s], rel=0.03) for s in targets)
+    assert len({r.copies for r in mix if r.doc_id == 7}) == 1
+
+
+@pytest.mark.parametrize("block", [32768, 7])  # with 7, the lists of many tiles are merged in two steps
+def test_top_k_is_exact(spark, monkeypatch, block):
+    monkeypatch.setattr(top_k, "BLOCK", block)
     rng = np.random.default_rng(3)
     rows = [(i, rng.integers(-3, 3, 8).astype(float).tolist()) for i in range(300)]
     rows += [(300, None), (301, [None] * 8), (302, [float("nan")] * 8), (303, rows[0][1]), (304, rows[0][1])]
@@ -89,9 +133,19 @@ def test_top_k_is_exact(spark):
         best = sorted((-int(usable[q] @ v), i) for i, v in usable.items() if i != q)[:5]
         want += [(q, rank, i, -score) for rank, (score, i) in enumerate(best, 1)]
     assert sorted(map(tuple, found)) == sorted(want)
+    assert top_k.top_k(vectors.limit(0), vectors).count() == top_k.top_k(vectors, vectors.limit(0)).count() == 0
 
 
-def test_token_files_and_bpe_round_trip(spark, docs, nothing):
+def test_top_k_compares_vectors_of_one_length_and_keeps_rows_that_share_an_id(spark):
+    vectors = spark.createDataFrame([(0, [1.0, 0.0]), (1, [2.0]), (2, [0.5, 9.0]), (2, [0.25, 0.0]), (3, [3.0, 0.0]), (None, [9.0, 9.0])],
+                                    "vec_id long, embedding array<double>")
+    found = top_k.top_k(vectors.where("vec_id < 2"), vectors).collect()
+    assert sorted(map(tuple, found)) == [(0, 1, 3, 64 * 192), (0, 2, 2, 64 * 32), (0, 3, 2, 64 * 16)]
+
+
+@pytest.mark.parametrize("shard_bytes", [32 << 20, 9000])
+def test_token_files_and_bpe_round_trip(spark, docs, nothing, monkeypatch, shard_bytes):
+    monkeypatch.setattr(token_files, "SHARD_TEXT_BYTES", shard_bytes)
     folder = os.environ["TOKENIZER_DIR"]
     tokenizer, ranks = os.path.join(folder, "byte_bpe_50k.json"), os.path.join(folder, "byte_bpe_multi_50k.tiktoken")
     out = storage.new_folder(spark, "tokens")
@@ -102,6 +156,10 @@ def test_token_files_and_bpe_round_trip(spark, docs, nothing):
         ids = library.encode(text or "", add_special_tokens=False).ids + [0]
         assert tuple(found[i]) == (i, start, len(ids), zlib.crc32(np.array(ids, "<u4").tobytes()))
         start += len(ids)
+    assert (token_files.shard_index(spark, out).count() > 3) == (shard_bytes < 10_000)
+    empty = storage.new_folder(spark, "no-tokens")
+    token_files.write_tokens(nothing, empty, tokenizer)
+    assert token_files.read_documents(spark, empty, token_files.ids_crc32, "long").count() == 0
     decoded = by_id(bpe.decode(bpe.encode(docs, ranks), ranks))
     assert all(bytes(decoded[i].decoded).decode() == (text or "") for i, text, *_ in made_up_rows())
     assert bpe.encode(nothing, ranks).count() == 0
