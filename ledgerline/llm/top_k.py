@@ -7,7 +7,7 @@ merged in a tree: first those of a group of tiles, then those of all groups.
 
 Vectors that are null or hold a null or non-finite component take no part. Equal scores
 go to the smaller id. Rows that repeat an id are candidates of their own, except for a
-query with that id.
+query with that id. Repeated query rows count once; different queries of one id share a list.
 """
 
 from __future__ import annotations
@@ -17,8 +17,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-QUERY_BLOCK = 2048
-CANDIDATE_BLOCK = 8192
+BLOCK = 32768  # vectors on either side of a tile; every vector is sent once per block of the other side
+SMALLEST_BLOCK = 1024
 MERGED_TILES = 32
 
 
@@ -31,7 +31,8 @@ def quantise(vector: Column, scale: int = 64) -> Column:
 
 def _tile(k: int):
     def best(queries: pd.DataFrame, candidates: pd.DataFrame) -> pd.DataFrame:
-        found = []
+        none = np.array([], np.int64)
+        asked, lengths, found, reached = [none], [none], [none], [none]
         for width, qs in queries.groupby(queries["vector"].str.len()):
             cs = candidates[candidates["vector"].str.len() == width].sort_values("id")
             if cs.empty:
@@ -52,8 +53,12 @@ def _tile(k: int):
                         kept = np.flatnonzero(row >= np.partition(row, -k)[-k])
                         row, own = row[kept], own[kept]
                     order = np.argsort(-row, kind="stable")[:k]
-                    found.append(pd.DataFrame({"query_id": query, "vec_id": own[order], "score": row[order].astype("int64")}))
-        return pd.concat(found) if found else pd.DataFrame({"query_id": [], "vec_id": [], "score": []}, dtype="int64")
+                    found.append(own[order])
+                    reached.append(row[order].astype(np.int64))
+                    lengths.append([len(order)])
+                asked.append(qs["id"].to_numpy()[at:at + 256])
+        return pd.DataFrame({"query_id": np.repeat(np.concatenate(asked), np.concatenate(lengths).astype(int)),
+                             "vec_id": np.concatenate(found), "score": np.concatenate(reached)})
 
     return best
 
@@ -69,8 +74,10 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int = 20, scale: int = 6
         rows = df.select(F.col(id_col).cast("long").alias("id"), quantise(F.col(vector_col), scale).alias("vector"))
         return rows.where("id IS NOT NULL AND vector IS NOT NULL")
 
-    qs, cs = prepared(queries), prepared(candidates)
-    n_q, n_c = -(-qs.count() // QUERY_BLOCK) or 1, -(-cs.count() // CANDIDATE_BLOCK) or 1
+    qs, cs = prepared(queries).distinct(), prepared(candidates)
+    n_q, n = -(-qs.count() // BLOCK) or 1, cs.count()
+    # Few vectors are dealt into smaller blocks, so that all cores have a tile.
+    n_c = max(-(-n // BLOCK), min(-(-n // SMALLEST_BLOCK), cs.sparkSession.sparkContext.defaultParallelism), 1)
 
     def dealt(df: DataFrame, own: str, n_own: int, other: str, n_other: int) -> DataFrame:
         block = F.pmod(F.xxhash64("id", "vector"), F.lit(n_own))
