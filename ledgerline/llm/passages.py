@@ -47,15 +47,17 @@ PLACE_BITS = 36  # of a byte in its text; the bits above may hold part of the te
 def _segments(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Name, text number, first byte in the text and number of strings of each segment."""
     joined = np.frombuffer(b"".join(texts) + b"\0" * 16, np.uint8)
-    ends = np.cumsum([len(t) for t in texts])
+    lengths = np.array([len(t) for t in texts])
+    ends = np.cumsum(lengths)
     strings = int(ends[-1]) - LENGTH + 1
     if strings <= 0:
         return (np.array([], np.uint64), *(np.array([], int),) * 3)
     eights = np.ndarray((len(joined) - 7,), "<u8", joined, strides=(1,))
     pieces = strings + LENGTH - PIECE
-    least = np.zeros(pieces, np.uint64)
-    for at in range(0, PIECE, 8):
-        least = (least + eights[at:at + pieces]) * MULTIPLIER
+    least = eights[:pieces] * MULTIPLIER
+    for at in range(8, PIECE, 8):
+        least += eights[at:at + pieces]
+        least *= MULTIPLIER
     least = mixed(least)
     span = 1
     while 2 * span <= LENGTH - PIECE + 1:
@@ -63,17 +65,18 @@ def _segments(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, n
         span *= 2
     rest = LENGTH - PIECE + 1 - span
     least = np.minimum(least[:len(least) - rest], least[rest:])[:strings]
-    of = np.searchsorted(ends, np.arange(strings), side="right")
-    inside = np.arange(strings) + LENGTH <= ends[of]
     change = np.ones(strings, bool)
-    change[1:] = (least[1:] != least[:-1]) | (of[1:] != of[:-1])
-    runs = np.flatnonzero(change)
-    place = np.arange(strings) - np.repeat(runs, np.diff(runs, append=strings))
-    first = np.flatnonzero((place % STRINGS == 0) & inside)
-    following = np.flatnonzero((place % STRINGS == 0) | ~inside)
-    until = np.append(following, strings)[np.searchsorted(following, first, side="right")]
+    change[1:] = least[1:] != least[:-1]
+    begins = ends - lengths
+    change[begins[begins < strings]] = True
+    first = np.flatnonzero(change)
+    of = np.searchsorted(ends, first, side="right")
+    count = np.minimum(np.append(first[1:], strings), ends[of] - LENGTH + 1) - first  # within the text
+    parts = np.maximum(-(-count // STRINGS), 0)
+    at = STRINGS * (np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts))
+    first, of, count = np.repeat(first, parts) + at, np.repeat(of, parts), np.minimum(np.repeat(count, parts) - at, STRINGS)
     # Least hashes are small numbers; hashed again they fill all ranges evenly.
-    return mixed(least[first] + MULTIPLIER), of[first], first - (ends - [len(t) for t in texts])[of[first]], until - first
+    return mixed(least[first] + MULTIPLIER), of, first - begins[of], count
 
 
 def _encoded(batch: pa.RecordBatch) -> Iterator[bytes]:
