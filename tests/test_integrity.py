@@ -10,7 +10,7 @@ import pytest
 from ledgerline import queries
 from ledgerline.operators import quality
 from ledgerline.plans import jobs
-from ledgerline.sources.schemas import RAW_SCHEMAS
+from ledgerline.sources.schemas import RAW_SCHEMAS, SOURCES
 from ledgerline.sources.tables import read_source
 
 
@@ -21,6 +21,18 @@ def test_rows_that_differ_in_where_a_null_is_count_apart(spark):
     assert df.select(quality.row_fingerprint(df)).distinct().count() == 2
 
 
+def test_keys_are_counted_in_many_small_parts(spark):
+    # Made-up rows: O1 three times, twice the same; O2 once; one row without a key.
+    schema = RAW_SCHEMAS["shop_orders"]
+    row = dict.fromkeys(schema.fieldNames())
+    orders = [row | {"order_id": "O1"}, row | {"order_id": "O1"}, row | {"order_id": "O1", "status": "shipped"}, row | {"order_id": "O2"}, row]
+    tables = {name: spark.createDataFrame(orders if name == "shop_orders" else [], RAW_SCHEMAS[name]) for name in SOURCES}
+    found = quality.duplicate_keys(tables)
+    assert [tuple(r) for r in found.collect()] == [("shop_orders", "O1", 3, 2)]
+    # Adaptive execution must not merge the parts, or a task's memory grows with the tables.
+    assert found.rdd.getNumPartitions() >= 200
+
+
 def test_csv_with_reordered_header_fails(spark):
     folder = tempfile.mkdtemp(prefix="ledgerline-csv-")
     names = RAW_SCHEMAS["products"].fieldNames()
