@@ -195,3 +195,17 @@ def test_named_tables_are_replaced_and_others_stay(spark, data_root, out):
     assert {r.table_name: r.row_count for r in rows}["stg_orders"] == models.orders.count()
     tables["suppliers"].write.saveAsTable("shelf.suppliers")
     assert read_source(spark, "shelf", "suppliers", "table").count() == tables["suppliers"].count()
+
+
+def test_published_marts_are_made_of_the_written_staged_datasets(spark, small_dir, out, monkeypatch):
+    made_of = {}
+
+    def publish(df, root, name, *args, _publish=store.publish, **kwargs):
+        made_of[name] = {source for source in SOURCES for f in df.inputFiles() if f.endswith(f"/{source}.parquet")}
+        return _publish(df, root, name, *args, **kwargs)
+
+    monkeypatch.setattr(store, "publish", publish)
+    jobs.publish_named_tables(Tables.from_folder(spark, small_dir), AS_OF, out, staging="shelf_once", marts="shop_once")
+    repeats = {"shop_orders": "stg_orders", "order_items": "stg_order_items", "inventory_movements": "stg_inventory_movements"}
+    for source, staged in repeats.items():
+        assert [name for name, sources in made_of.items() if source in sources] == [staged]
